@@ -9,8 +9,12 @@ models) publish it to the table store first and return the stored copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardscope.plans import enrichment, frames, marts, staging
+from cardscope.operators import isolation, outliers, profiling, quality, stats
+from cardscope.operators.joins import broadcast_if_small
+from cardscope.operators.ranks import dense_codes
+from cardscope.plans import analyses, chargebacks, enrichment, frames, marts, staging
 from cardscope.session import configure
 from cardscope.sources.calendar import validate_calendar
 from cardscope.sources.store import TableStore
@@ -111,3 +115,349 @@ def chargeback_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payments_without_chargeback_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = reports(spark, tables_dir)
     return frames.payments_without_record(r.acceptance, r.chargebacks)
+
+
+# ---------------------------------------------------------------- analyses
+
+TEXT_COLUMNS = ["external_ref", "status", "source", "ref", "state", "cvv_provided",
+                "country", "currency", "rates"]
+
+
+def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frames.notebook_frame(reports(spark, tables_dir).acceptance)
+
+
+def _cb_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = reports(spark, tables_dir)
+    return frames.chargeback_frame(frames.notebook_frame(r.acceptance), r.chargebacks)
+
+
+def _usd_series(frame: DataFrame) -> DataFrame:
+    """USD and log USD amounts as (series, value) rows."""
+    usd = F.col("amount_usd")
+    entries = F.array(
+        F.struct(F.lit("amount_usd").alias("series"), usd.alias("value")),
+        F.struct(F.lit("log_amount_usd").alias("series"),
+                 F.when(usd > -1, F.log1p(usd)).alias("value")),
+    )
+    return frame.select(F.explode(entries).alias("e")).select("e.*").where("value IS NOT NULL")
+
+
+def table_profile(spark, tables_dir):
+    r = reports(spark, tables_dir)
+    return profiling.table_profile(spark, {"acceptance_report": r.acceptance,
+                                           "chargeback_report": r.chargebacks})
+
+
+def missing_values(spark, tables_dir):
+    return profiling.missing_values(reports(spark, tables_dir).acceptance)
+
+
+def missing_patterns(spark, tables_dir):
+    return profiling.missing_patterns(reports(spark, tables_dir).acceptance)
+
+
+def missing_correlation(spark, tables_dir):
+    return profiling.missing_correlation(reports(spark, tables_dir).acceptance)
+
+
+def missing_by_country(spark, tables_dir):
+    return profiling.missing_by_group(reports(spark, tables_dir).acceptance, "country")
+
+
+def describe_numeric_columns(spark, tables_dir):
+    return profiling.describe_numeric(_frame(spark, tables_dir), ["amount", "amount_usd"])
+
+
+def describe_text_columns(spark, tables_dir):
+    return profiling.describe_text(reports(spark, tables_dir).acceptance, TEXT_COLUMNS)
+
+
+def column_cardinality(spark, tables_dir):
+    return profiling.column_cardinality(reports(spark, tables_dir).acceptance, TEXT_COLUMNS)
+
+
+def column_cardinality_approx(spark, tables_dir):
+    return profiling.column_cardinality(reports(spark, tables_dir).acceptance, TEXT_COLUMNS,
+                                        approximate=True)
+
+
+def categorical_frequencies(spark, tables_dir):
+    freq = profiling.value_frequencies(reports(spark, tables_dir).acceptance,
+                                       ["state", "currency", "country"])
+    return freq.select("column_name", "value", F.col("row_count").cast("bigint"), "share")
+
+
+def exact_duplicates(spark, tables_dir):
+    return quality.duplicate_rows(reports(spark, tables_dir).acceptance)
+
+
+def business_duplicates(spark, tables_dir):
+    return quality.duplicate_rows(reports(spark, tables_dir).acceptance, ignore=["external_ref"])
+
+
+def conflicting_states(spark, tables_dir):
+    return quality.conflicting_values(reports(spark, tables_dir).acceptance, "external_ref", "state")
+
+
+def value_anomalies(spark, tables_dir):
+    return quality.value_anomalies(_frame(spark, tables_dir))
+
+
+def invalid_currency_codes(spark, tables_dir):
+    return quality.invalid_codes(reports(spark, tables_dir).acceptance, "currency")
+
+
+def distribution_summary(spark, tables_dir):
+    return stats.distribution_summary(_frame(spark, tables_dir), "amount_usd")
+
+
+def amount_histogram(spark, tables_dir):
+    frame = _frame(spark, tables_dir)
+    usd = F.col("amount_usd")
+    series = frame.select(F.explode(F.array(
+        F.struct(F.lit("amount").alias("series"), F.col("amount").alias("value")),
+        F.struct(F.lit("amount_usd").alias("series"), usd.alias("value")),
+        F.struct(F.lit("log_amount_usd").alias("series"), F.when(usd > -1, F.log1p(usd)).alias("value")),
+    )).alias("e")).select("e.*")
+    return stats.histogram(series, bins=50)
+
+
+def kernel_density(spark, tables_dir):
+    return stats.kernel_density(_frame(spark, tables_dir), "amount_usd")
+
+
+def normality_test(spark, tables_dir):
+    return stats.normality_test(_frame(spark, tables_dir), "amount_usd")
+
+
+def qq_points(spark, tables_dir):
+    return stats.qq_points(_usd_series(_frame(spark, tables_dir)))
+
+
+def box_stats(spark, tables_dir):
+    frame = _frame(spark, tables_dir).where(F.col("amount_usd").isNotNull())
+    groups = F.filter(F.array(F.lit("ALL"), F.col("state")), lambda g: g.isNotNull())
+    long = frame.select(F.explode(groups).alias("group_name"), F.col("amount_usd").alias("value"))
+    return stats.box_stats(long)
+
+
+def iqr_outliers(spark, tables_dir):
+    return outliers.iqr_outliers(_frame(spark, tables_dir), "amount").select(
+        "external_ref", "amount", "lower_bound", "upper_bound")
+
+
+def zscore_outliers(spark, tables_dir):
+    return outliers.zscore_outliers(_frame(spark, tables_dir), "amount").select(
+        "external_ref", "amount", "z")
+
+
+def outliers_by_country(spark, tables_dir, k: int = 10):
+    flagged = outliers.iqr_outliers(_frame(spark, tables_dir), "amount")
+    return (flagged.where(F.col("country").isNotNull()).groupBy("country")
+            .agg(F.count(F.lit(1)).alias("outlier_count"))
+            .orderBy(F.desc("outlier_count"), F.asc("country")).limit(k))
+
+
+def outlier_impact(spark, tables_dir):
+    return outliers.outlier_impact(_frame(spark, tables_dir), "amount")
+
+
+def isolation_outliers(spark, tables_dir, seed: int = 42):
+    return isolation.isolation_outliers(_frame(spark, tables_dir), "amount", "external_ref", seed=seed)
+
+
+def correlation_matrix(spark, tables_dir):
+    return _correlations(_frame(spark, tables_dir))
+
+
+CORRELATION_VARIABLES = ["amount", "amount_usd", "state_encoded", "country_encoded", "currency_encoded"]
+
+
+def _correlations(frame):
+    encoded = frame
+    for name in ("state", "country", "currency"):
+        filled = F.coalesce(F.col(name), F.lit("Unknown"))
+        encoded = encoded.withColumn(f"__{name}", filled)
+        codes = dense_codes(encoded, f"__{name}", f"{name}_encoded")
+        encoded = encoded.join(broadcast_if_small(codes), f"__{name}", "left")
+    return stats.correlation_long(encoded, CORRELATION_VARIABLES)
+
+
+def strong_correlations(spark, tables_dir, threshold: float = 0.5):
+    order = {name: i for i, name in enumerate(CORRELATION_VARIABLES)}
+    pos = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
+    m = _correlations(_frame(spark, tables_dir))
+    return m.where((pos[F.col("column_a")] < pos[F.col("column_b")])
+                   & (F.abs(F.col("correlation")) > threshold))
+
+
+def weekend_state_chi_square(spark, tables_dir):
+    raw = reports(spark, tables_dir).acceptance
+    rows = raw.where(F.col("date_time").isNotNull() & F.col("state").isNotNull()).select(
+        (F.weekday("date_time") >= 5).alias("weekend"), "state")
+    return stats.chi_square_test(rows, "weekend", "state")
+
+
+def hour_state_chi_square(spark, tables_dir):
+    raw = reports(spark, tables_dir).acceptance
+    rows = raw.where(F.col("date_time").isNotNull() & F.col("state").isNotNull()).select(
+        F.hour("date_time").alias("hour"), "state")
+    return stats.chi_square_test(rows, "hour", "state")
+
+
+def chargeback_amount_mann_whitney(spark, tables_dir):
+    cbf = _cb_frame(spark, tables_dir).where(F.col("amount_usd").isNotNull())
+    return stats.mann_whitney_test(cbf, "amount_usd", "has_chargeback")
+
+
+# time, country, currency
+
+def acceptance_trend(spark, tables_dir):
+    return analyses.acceptance_trend(reports(spark, tables_dir).acceptance)
+
+
+def acceptance_trend_stats(spark, tables_dir):
+    return analyses.acceptance_trend_stats(analyses.acceptance_trend(reports(spark, tables_dir).acceptance))
+
+
+def hourly_pattern(spark, tables_dir):
+    return analyses.hourly_pattern(reports(spark, tables_dir).acceptance)
+
+
+def weekday_pattern(spark, tables_dir):
+    return analyses.weekday_pattern(reports(spark, tables_dir).acceptance)
+
+
+def weekend_split(spark, tables_dir):
+    return analyses.weekend_split(reports(spark, tables_dir).acceptance)
+
+
+def hour_state_crosstab(spark, tables_dir):
+    return analyses.hour_state_crosstab(reports(spark, tables_dir).acceptance)
+
+
+def monthly_pattern(spark, tables_dir):
+    return analyses.monthly_pattern(_frame(spark, tables_dir))
+
+
+def daily_moving_average(spark, tables_dir):
+    return analyses.daily_moving_average(_frame(spark, tables_dir))
+
+
+def daily_volume_correlation(spark, tables_dir):
+    return analyses.daily_volume_correlation(_frame(spark, tables_dir))
+
+
+def peak_hours(spark, tables_dir):
+    return analyses.peak_hours(analyses.hourly_pattern(reports(spark, tables_dir).acceptance))
+
+
+def country_metrics(spark, tables_dir):
+    return analyses.country_metrics(_frame(spark, tables_dir))
+
+
+def high_risk_countries(spark, tables_dir):
+    return analyses.high_risk_countries(analyses.country_metrics(_frame(spark, tables_dir)))
+
+
+def multi_currency_countries(spark, tables_dir):
+    return analyses.multi_currency_countries(reports(spark, tables_dir).acceptance)
+
+
+def revenue_loss(spark, tables_dir):
+    return analyses.revenue_loss(_frame(spark, tables_dir))
+
+
+def country_summary(spark, tables_dir):
+    r = reports(spark, tables_dir)
+    return analyses.country_summary(r.acceptance, analyses.country_metrics(frames.notebook_frame(r.acceptance)))
+
+
+def declined_ranking(spark, tables_dir):
+    return analyses.declined_ranking(_frame(spark, tables_dir))
+
+
+def country_state_pivot(spark, tables_dir):
+    return analyses.country_state_pivot(_frame(spark, tables_dir))
+
+
+def usd_amount_percentiles_approx(spark, tables_dir):
+    return analyses.usd_percentiles_approx(_frame(spark, tables_dir))
+
+
+def currency_performance(spark, tables_dir):
+    return analyses.currency_performance(_frame(spark, tables_dir))
+
+
+def fx_rate_stability(spark, tables_dir):
+    return analyses.fx_rate_stability(reports(spark, tables_dir).acceptance)
+
+
+def currency_concentration(spark, tables_dir):
+    return analyses.currency_concentration(reports(spark, tables_dir).acceptance)
+
+
+def currency_share_top8(spark, tables_dir):
+    return analyses.currency_share_top(reports(spark, tables_dir).acceptance, 8)
+
+
+# chargebacks
+
+def chargeback_overview(spark, tables_dir):
+    r = reports(spark, tables_dir)
+    return chargebacks.chargeback_overview(r.acceptance, r.chargebacks)
+
+
+def chargeback_age_profile(spark, tables_dir):
+    return chargebacks.chargeback_age_profile(chargebacks.with_age(_cb_frame(spark, tables_dir)))
+
+
+def chargeback_age_cohorts(spark, tables_dir):
+    return chargebacks.chargeback_age_cohorts(chargebacks.with_age(_cb_frame(spark, tables_dir)))
+
+
+def _projection(r: Reports, aged: DataFrame) -> DataFrame:
+    return chargebacks.chargeback_projection(aged, chargebacks.chargeback_overview(r.acceptance, r.chargebacks))
+
+
+def chargeback_projection(spark, tables_dir):
+    r = reports(spark, tables_dir)
+    aged = chargebacks.with_age(frames.chargeback_frame(frames.notebook_frame(r.acceptance), r.chargebacks))
+    return _projection(r, aged)
+
+
+def chargeback_by_country(spark, tables_dir):
+    return chargebacks.chargeback_by_key(_cb_frame(spark, tables_dir), "country", 50, 10)
+
+
+def chargeback_by_currency(spark, tables_dir):
+    return chargebacks.chargeback_by_key(_cb_frame(spark, tables_dir), "currency", 50, 8)
+
+
+def chargeback_amounts(spark, tables_dir):
+    return chargebacks.chargeback_amounts(_cb_frame(spark, tables_dir))
+
+
+def daily_chargeback_trend(spark, tables_dir):
+    r = reports(spark, tables_dir)
+    cbf = frames.chargeback_frame(frames.notebook_frame(r.acceptance), r.chargebacks)
+    return chargebacks.daily_chargeback_trend(cbf, _projection(r, chargebacks.with_age(cbf)))
+
+
+def monthly_chargeback_trend(spark, tables_dir):
+    r = reports(spark, tables_dir)
+    aged = chargebacks.with_age(frames.chargeback_frame(frames.notebook_frame(r.acceptance), r.chargebacks))
+    return chargebacks.monthly_chargeback_trend(aged, _projection(r, aged))
+
+
+def acceptance_chargeback_correlation(spark, tables_dir):
+    r = reports(spark, tables_dir)
+    frame = frames.notebook_frame(r.acceptance)
+    cbf = frames.chargeback_frame(frame, r.chargebacks)
+    return chargebacks.acceptance_chargeback_correlation(frame, cbf, analyses.country_metrics(frame))
+
+
+def chargeback_key_duplicates(spark, tables_dir):
+    return chargebacks.chargeback_key_duplicates(
+        staging.stage_chargebacks(reports(spark, tables_dir).chargebacks))
