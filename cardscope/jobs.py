@@ -8,13 +8,11 @@ models) publish it to the table store first and return the stored copy.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardscope.operators import isolation, outliers, profiling, quality, stats
-from cardscope.operators.joins import broadcast_if_small
-from cardscope.operators.ranks import dense_codes
-from cardscope.plans import analyses, chargebacks, enrichment, frames, marts, staging
+from cardscope.plans import data_tests, enrichment, frames, marts, notebook, pipeline, staging
 from cardscope.session import configure
 from cardscope.sources.calendar import validate_calendar
 from cardscope.sources.store import TableStore
@@ -117,347 +115,255 @@ def payments_without_chargeback_record(spark: SparkSession, tables_dir: str) ->
     return frames.payments_without_record(r.acceptance, r.chargebacks)
 
 
-# ---------------------------------------------------------------- analyses
-
-TEXT_COLUMNS = ["external_ref", "status", "source", "ref", "state", "cvv_provided",
-                "country", "currency", "rates"]
-
-
-def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frames.notebook_frame(reports(spark, tables_dir).acceptance)
-
-
-def _cb_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = reports(spark, tables_dir)
-    return frames.chargeback_frame(frames.notebook_frame(r.acceptance), r.chargebacks)
-
 
-def _usd_series(frame: DataFrame) -> DataFrame:
-    """USD and log USD amounts as (series, value) rows."""
-    usd = F.col("amount_usd")
-    entries = F.array(
-        F.struct(F.lit("amount_usd").alias("series"), usd.alias("value")),
-        F.struct(F.lit("log_amount_usd").alias("series"),
-                 F.when(usd > -1, F.log1p(usd)).alias("value")),
-    )
-    return frame.select(F.explode(entries).alias("e")).select("e.*").where("value IS NOT NULL")
 
+# ---------------------------------------------------------------- analyses
 
-def table_profile(spark, tables_dir):
+def analysis_inputs(spark: SparkSession, tables_dir: str) -> notebook.Inputs:
     r = reports(spark, tables_dir)
-    return profiling.table_profile(spark, {"acceptance_report": r.acceptance,
-                                           "chargeback_report": r.chargebacks})
-
-
-def missing_values(spark, tables_dir):
-    return profiling.missing_values(reports(spark, tables_dir).acceptance)
-
-
-def missing_patterns(spark, tables_dir):
-    return profiling.missing_patterns(reports(spark, tables_dir).acceptance)
-
-
-def missing_correlation(spark, tables_dir):
-    return profiling.missing_correlation(reports(spark, tables_dir).acceptance)
-
-
-def missing_by_country(spark, tables_dir):
-    return profiling.missing_by_group(reports(spark, tables_dir).acceptance, "country")
-
-
-def describe_numeric_columns(spark, tables_dir):
-    return profiling.describe_numeric(_frame(spark, tables_dir), ["amount", "amount_usd"])
-
-
-def describe_text_columns(spark, tables_dir):
-    return profiling.describe_text(reports(spark, tables_dir).acceptance, TEXT_COLUMNS)
-
-
-def column_cardinality(spark, tables_dir):
-    return profiling.column_cardinality(reports(spark, tables_dir).acceptance, TEXT_COLUMNS)
-
-
-def column_cardinality_approx(spark, tables_dir):
-    return profiling.column_cardinality(reports(spark, tables_dir).acceptance, TEXT_COLUMNS,
-                                        approximate=True)
-
-
-def categorical_frequencies(spark, tables_dir):
-    freq = profiling.value_frequencies(reports(spark, tables_dir).acceptance,
-                                       ["state", "currency", "country"])
-    return freq.select("column_name", "value", F.col("row_count").cast("bigint"), "share")
-
-
-def exact_duplicates(spark, tables_dir):
-    return quality.duplicate_rows(reports(spark, tables_dir).acceptance)
-
-
-def business_duplicates(spark, tables_dir):
-    return quality.duplicate_rows(reports(spark, tables_dir).acceptance, ignore=["external_ref"])
-
-
-def conflicting_states(spark, tables_dir):
-    return quality.conflicting_values(reports(spark, tables_dir).acceptance, "external_ref", "state")
-
-
-def value_anomalies(spark, tables_dir):
-    return quality.value_anomalies(_frame(spark, tables_dir))
-
-
-def invalid_currency_codes(spark, tables_dir):
-    return quality.invalid_codes(reports(spark, tables_dir).acceptance, "currency")
+    return notebook.Inputs(acceptance=r.acceptance, chargebacks=r.chargebacks)
 
 
-def distribution_summary(spark, tables_dir):
-    return stats.distribution_summary(_frame(spark, tables_dir), "amount_usd")
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("table_profile", analysis_inputs(spark, tables_dir))
 
+def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("missing_values", analysis_inputs(spark, tables_dir))
 
-def amount_histogram(spark, tables_dir):
-    frame = _frame(spark, tables_dir)
-    usd = F.col("amount_usd")
-    series = frame.select(F.explode(F.array(
-        F.struct(F.lit("amount").alias("series"), F.col("amount").alias("value")),
-        F.struct(F.lit("amount_usd").alias("series"), usd.alias("value")),
-        F.struct(F.lit("log_amount_usd").alias("series"), F.when(usd > -1, F.log1p(usd)).alias("value")),
-    )).alias("e")).select("e.*")
-    return stats.histogram(series, bins=50)
+def missing_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("missing_patterns", analysis_inputs(spark, tables_dir))
 
+def missing_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("missing_correlation", analysis_inputs(spark, tables_dir))
 
-def kernel_density(spark, tables_dir):
-    return stats.kernel_density(_frame(spark, tables_dir), "amount_usd")
+def missing_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("missing_by_country", analysis_inputs(spark, tables_dir))
 
+def describe_numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("describe_numeric_columns", analysis_inputs(spark, tables_dir))
 
-def normality_test(spark, tables_dir):
-    return stats.normality_test(_frame(spark, tables_dir), "amount_usd")
+def describe_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("describe_text_columns", analysis_inputs(spark, tables_dir))
 
+def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("column_cardinality", analysis_inputs(spark, tables_dir))
 
-def qq_points(spark, tables_dir):
-    return stats.qq_points(_usd_series(_frame(spark, tables_dir)))
+def column_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("column_cardinality_approx", analysis_inputs(spark, tables_dir))
 
+def categorical_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("categorical_frequencies", analysis_inputs(spark, tables_dir))
 
-def box_stats(spark, tables_dir):
-    frame = _frame(spark, tables_dir).where(F.col("amount_usd").isNotNull())
-    groups = F.filter(F.array(F.lit("ALL"), F.col("state")), lambda g: g.isNotNull())
-    long = frame.select(F.explode(groups).alias("group_name"), F.col("amount_usd").alias("value"))
-    return stats.box_stats(long)
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("exact_duplicates", analysis_inputs(spark, tables_dir))
 
+def business_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("business_duplicates", analysis_inputs(spark, tables_dir))
 
-def iqr_outliers(spark, tables_dir):
-    return outliers.iqr_outliers(_frame(spark, tables_dir), "amount").select(
-        "external_ref", "amount", "lower_bound", "upper_bound")
+def conflicting_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("conflicting_states", analysis_inputs(spark, tables_dir))
 
+def value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("value_anomalies", analysis_inputs(spark, tables_dir))
 
-def zscore_outliers(spark, tables_dir):
-    return outliers.zscore_outliers(_frame(spark, tables_dir), "amount").select(
-        "external_ref", "amount", "z")
+def invalid_currency_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("invalid_currency_codes", analysis_inputs(spark, tables_dir))
 
+def chargeback_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("chargeback_key_duplicates", analysis_inputs(spark, tables_dir))
 
-def outliers_by_country(spark, tables_dir, k: int = 10):
-    flagged = outliers.iqr_outliers(_frame(spark, tables_dir), "amount")
-    return (flagged.where(F.col("country").isNotNull()).groupBy("country")
-            .agg(F.count(F.lit(1)).alias("outlier_count"))
-            .orderBy(F.desc("outlier_count"), F.asc("country")).limit(k))
+def distribution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("distribution_summary", analysis_inputs(spark, tables_dir))
 
+def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("amount_histogram", analysis_inputs(spark, tables_dir))
 
-def outlier_impact(spark, tables_dir):
-    return outliers.outlier_impact(_frame(spark, tables_dir), "amount")
+def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("kernel_density", analysis_inputs(spark, tables_dir))
 
+def normality_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("normality_test", analysis_inputs(spark, tables_dir))
 
-def isolation_outliers(spark, tables_dir, seed: int = 42):
-    return isolation.isolation_outliers(_frame(spark, tables_dir), "amount", "external_ref", seed=seed)
+def qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("qq_points", analysis_inputs(spark, tables_dir))
 
+def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("box_stats", analysis_inputs(spark, tables_dir))
 
-def correlation_matrix(spark, tables_dir):
-    return _correlations(_frame(spark, tables_dir))
+def iqr_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("iqr_outliers", analysis_inputs(spark, tables_dir))
 
+def zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("zscore_outliers", analysis_inputs(spark, tables_dir))
 
-CORRELATION_VARIABLES = ["amount", "amount_usd", "state_encoded", "country_encoded", "currency_encoded"]
+def outliers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("outliers_by_country", analysis_inputs(spark, tables_dir))
 
+def outlier_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("outlier_impact", analysis_inputs(spark, tables_dir))
 
-def _correlations(frame):
-    encoded = frame
-    for name in ("state", "country", "currency"):
-        filled = F.coalesce(F.col(name), F.lit("Unknown"))
-        encoded = encoded.withColumn(f"__{name}", filled)
-        codes = dense_codes(encoded, f"__{name}", f"{name}_encoded")
-        encoded = encoded.join(broadcast_if_small(codes), f"__{name}", "left")
-    return stats.correlation_long(encoded, CORRELATION_VARIABLES)
+def isolation_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("isolation_outliers", analysis_inputs(spark, tables_dir))
 
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("correlation_matrix", analysis_inputs(spark, tables_dir))
 
-def strong_correlations(spark, tables_dir, threshold: float = 0.5):
-    order = {name: i for i, name in enumerate(CORRELATION_VARIABLES)}
-    pos = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
-    m = _correlations(_frame(spark, tables_dir))
-    return m.where((pos[F.col("column_a")] < pos[F.col("column_b")])
-                   & (F.abs(F.col("correlation")) > threshold))
+def strong_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("strong_correlations", analysis_inputs(spark, tables_dir))
 
+def weekend_state_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("weekend_state_chi_square", analysis_inputs(spark, tables_dir))
 
-def weekend_state_chi_square(spark, tables_dir):
-    raw = reports(spark, tables_dir).acceptance
-    rows = raw.where(F.col("date_time").isNotNull() & F.col("state").isNotNull()).select(
-        (F.weekday("date_time") >= 5).alias("weekend"), "state")
-    return stats.chi_square_test(rows, "weekend", "state")
+def hour_state_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("hour_state_chi_square", analysis_inputs(spark, tables_dir))
 
+def chargeback_amount_mann_whitney(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("chargeback_amount_mann_whitney", analysis_inputs(spark, tables_dir))
 
-def hour_state_chi_square(spark, tables_dir):
-    raw = reports(spark, tables_dir).acceptance
-    rows = raw.where(F.col("date_time").isNotNull() & F.col("state").isNotNull()).select(
-        F.hour("date_time").alias("hour"), "state")
-    return stats.chi_square_test(rows, "hour", "state")
+def hour_state_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("hour_state_crosstab", analysis_inputs(spark, tables_dir))
 
+def country_state_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("country_state_pivot", analysis_inputs(spark, tables_dir))
 
-def chargeback_amount_mann_whitney(spark, tables_dir):
-    cbf = _cb_frame(spark, tables_dir).where(F.col("amount_usd").isNotNull())
-    return stats.mann_whitney_test(cbf, "amount_usd", "has_chargeback")
+def currency_share_top8(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("currency_share_top8", analysis_inputs(spark, tables_dir))
 
+def usd_amount_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("usd_amount_percentiles_approx", analysis_inputs(spark, tables_dir))
 
-# time, country, currency
+def acceptance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("acceptance_trend", analysis_inputs(spark, tables_dir))
 
-def acceptance_trend(spark, tables_dir):
-    return analyses.acceptance_trend(reports(spark, tables_dir).acceptance)
+def acceptance_trend_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("acceptance_trend_stats", analysis_inputs(spark, tables_dir))
 
+def declined_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("declined_ranking", analysis_inputs(spark, tables_dir))
 
-def acceptance_trend_stats(spark, tables_dir):
-    return analyses.acceptance_trend_stats(analyses.acceptance_trend(reports(spark, tables_dir).acceptance))
+def daily_volume_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("daily_volume_correlation", analysis_inputs(spark, tables_dir))
 
+def hourly_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("hourly_pattern", analysis_inputs(spark, tables_dir))
 
-def hourly_pattern(spark, tables_dir):
-    return analyses.hourly_pattern(reports(spark, tables_dir).acceptance)
+def weekday_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("weekday_pattern", analysis_inputs(spark, tables_dir))
 
+def weekend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("weekend_split", analysis_inputs(spark, tables_dir))
 
-def weekday_pattern(spark, tables_dir):
-    return analyses.weekday_pattern(reports(spark, tables_dir).acceptance)
+def monthly_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("monthly_pattern", analysis_inputs(spark, tables_dir))
 
+def daily_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("daily_moving_average", analysis_inputs(spark, tables_dir))
 
-def weekend_split(spark, tables_dir):
-    return analyses.weekend_split(reports(spark, tables_dir).acceptance)
+def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("peak_hours", analysis_inputs(spark, tables_dir))
 
+def country_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("country_metrics", analysis_inputs(spark, tables_dir))
 
-def hour_state_crosstab(spark, tables_dir):
-    return analyses.hour_state_crosstab(reports(spark, tables_dir).acceptance)
+def high_risk_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("high_risk_countries", analysis_inputs(spark, tables_dir))
 
+def multi_currency_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("multi_currency_countries", analysis_inputs(spark, tables_dir))
 
-def monthly_pattern(spark, tables_dir):
-    return analyses.monthly_pattern(_frame(spark, tables_dir))
+def revenue_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("revenue_loss", analysis_inputs(spark, tables_dir))
 
+def country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("country_summary", analysis_inputs(spark, tables_dir))
 
-def daily_moving_average(spark, tables_dir):
-    return analyses.daily_moving_average(_frame(spark, tables_dir))
+def currency_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("currency_performance", analysis_inputs(spark, tables_dir))
 
+def fx_rate_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("fx_rate_stability", analysis_inputs(spark, tables_dir))
 
-def daily_volume_correlation(spark, tables_dir):
-    return analyses.daily_volume_correlation(_frame(spark, tables_dir))
+def currency_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("currency_concentration", analysis_inputs(spark, tables_dir))
 
+def chargeback_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("chargeback_overview", analysis_inputs(spark, tables_dir))
 
-def peak_hours(spark, tables_dir):
-    return analyses.peak_hours(analyses.hourly_pattern(reports(spark, tables_dir).acceptance))
+def chargeback_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("chargeback_age_profile", analysis_inputs(spark, tables_dir))
 
+def chargeback_age_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("chargeback_age_cohorts", analysis_inputs(spark, tables_dir))
 
-def country_metrics(spark, tables_dir):
-    return analyses.country_metrics(_frame(spark, tables_dir))
+def chargeback_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("chargeback_projection", analysis_inputs(spark, tables_dir))
 
+def chargeback_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("chargeback_by_country", analysis_inputs(spark, tables_dir))
 
-def high_risk_countries(spark, tables_dir):
-    return analyses.high_risk_countries(analyses.country_metrics(_frame(spark, tables_dir)))
+def chargeback_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("chargeback_by_currency", analysis_inputs(spark, tables_dir))
 
+def chargeback_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("chargeback_amounts", analysis_inputs(spark, tables_dir))
 
-def multi_currency_countries(spark, tables_dir):
-    return analyses.multi_currency_countries(reports(spark, tables_dir).acceptance)
+def daily_chargeback_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("daily_chargeback_trend", analysis_inputs(spark, tables_dir))
 
+def monthly_chargeback_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("monthly_chargeback_trend", analysis_inputs(spark, tables_dir))
 
-def revenue_loss(spark, tables_dir):
-    return analyses.revenue_loss(_frame(spark, tables_dir))
+def acceptance_chargeback_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("acceptance_chargeback_correlation", analysis_inputs(spark, tables_dir))
 
 
-def country_summary(spark, tables_dir):
-    r = reports(spark, tables_dir)
-    return analyses.country_summary(r.acceptance, analyses.country_metrics(frames.notebook_frame(r.acceptance)))
-
-
-def declined_ranking(spark, tables_dir):
-    return analyses.declined_ranking(_frame(spark, tables_dir))
-
-
-def country_state_pivot(spark, tables_dir):
-    return analyses.country_state_pivot(_frame(spark, tables_dir))
-
-
-def usd_amount_percentiles_approx(spark, tables_dir):
-    return analyses.usd_percentiles_approx(_frame(spark, tables_dir))
-
-
-def currency_performance(spark, tables_dir):
-    return analyses.currency_performance(_frame(spark, tables_dir))
-
-
-def fx_rate_stability(spark, tables_dir):
-    return analyses.fx_rate_stability(reports(spark, tables_dir).acceptance)
-
-
-def currency_concentration(spark, tables_dir):
-    return analyses.currency_concentration(reports(spark, tables_dir).acceptance)
-
-
-def currency_share_top8(spark, tables_dir):
-    return analyses.currency_share_top(reports(spark, tables_dir).acceptance, 8)
-
-
-# chargebacks
-
-def chargeback_overview(spark, tables_dir):
-    r = reports(spark, tables_dir)
-    return chargebacks.chargeback_overview(r.acceptance, r.chargebacks)
-
+# ---------------------------------------------------------------- pipelines and tests
 
-def chargeback_age_profile(spark, tables_dir):
-    return chargebacks.chargeback_age_profile(chargebacks.with_age(_cb_frame(spark, tables_dir)))
+def run_models(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build and publish every model in dependency order; one row per model."""
+    return pipeline.run_models(spark, reports(spark, tables_dir), store or TableStore(spark))
 
 
-def chargeback_age_cohorts(spark, tables_dir):
-    return chargebacks.chargeback_age_cohorts(chargebacks.with_age(_cb_frame(spark, tables_dir)))
-
-
-def _projection(r: Reports, aged: DataFrame) -> DataFrame:
-    return chargebacks.chargeback_projection(aged, chargebacks.chargeback_overview(r.acceptance, r.chargebacks))
-
-
-def chargeback_projection(spark, tables_dir):
-    r = reports(spark, tables_dir)
-    aged = chargebacks.with_age(frames.chargeback_frame(frames.notebook_frame(r.acceptance), r.chargebacks))
-    return _projection(r, aged)
-
-
-def chargeback_by_country(spark, tables_dir):
-    return chargebacks.chargeback_by_key(_cb_frame(spark, tables_dir), "country", 50, 10)
-
-
-def chargeback_by_currency(spark, tables_dir):
-    return chargebacks.chargeback_by_key(_cb_frame(spark, tables_dir), "currency", 50, 8)
-
-
-def chargeback_amounts(spark, tables_dir):
-    return chargebacks.chargeback_amounts(_cb_frame(spark, tables_dir))
-
-
-def daily_chargeback_trend(spark, tables_dir):
+def source_column_tests(spark: SparkSession, tables_dir: str,
+                        store: TableStore | None = None) -> DataFrame:
+    """Column tests of the raw reports, storing each test's failing rows."""
     r = reports(spark, tables_dir)
-    cbf = frames.chargeback_frame(frames.notebook_frame(r.acceptance), r.chargebacks)
-    return chargebacks.daily_chargeback_trend(cbf, _projection(r, chargebacks.with_age(cbf)))
-
-
-def monthly_chargeback_trend(spark, tables_dir):
+    return data_tests.run_tests(spark, data_tests.source_tests(r.acceptance, r.chargebacks),
+                                store or TableStore(spark))
+
+
+def performance_consistency_tests(spark: SparkSession, tables_dir: str,
+                                  store: TableStore | None = None) -> DataFrame:
+    """Violations of the four consistency tests on the performance table."""
+    store = store or TableStore(spark)
+    perf = marts.acceptance_performance(enriched_plan(reports(spark, tables_dir)))
+    tests = data_tests.performance_tests(perf)
+    data_tests.run_tests(spark, tests, store)
+    stored = [data_tests.DataTest(t.name, t.layer, t.table, store.read("test_failures", t.name))
+              for t in tests]
+    return data_tests.violations(stored)
+
+
+def run_data_tests(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                   as_of: dt.date | None = None) -> DataFrame:
+    """Build the models, then run all 30 data tests over every layer."""
+    store = store or TableStore(spark)
     r = reports(spark, tables_dir)
-    aged = chargebacks.with_age(frames.chargeback_frame(frames.notebook_frame(r.acceptance), r.chargebacks))
-    return chargebacks.monthly_chargeback_trend(aged, _projection(r, aged))
-
-
-def acceptance_chargeback_correlation(spark, tables_dir):
+    pipeline.run_models(spark, r, store)
+    tables = {model: store.read(*where) for model, where in pipeline.MODEL_TABLES.items()}
+    perf, dash = tables["acceptance_performance"], tables["dashboard_master"]
+    tests = (data_tests.source_tests(r.acceptance, r.chargebacks)
+             + data_tests.model_column_tests(tables["stage_acceptance_report"],
+                                             tables["stage_chargeback_report"],
+                                             tables["enrich_transactions"])
+             + data_tests.performance_tests(perf)
+             + data_tests.dashboard_tests(dash, tables["load_calendar"])
+             + [data_tests.freshness_test(perf, dash, as_of or dt.date.today())])
+    return data_tests.run_tests(spark, tests, store, detail=True)
+
+
+def run_notebook_analyses(spark: SparkSession, tables_dir: str,
+                          store: TableStore | None = None) -> DataFrame:
+    """Run every exploratory analysis over frames built once; one row per stored result."""
     r = reports(spark, tables_dir)
-    frame = frames.notebook_frame(r.acceptance)
-    cbf = frames.chargeback_frame(frame, r.chargebacks)
-    return chargebacks.acceptance_chargeback_correlation(frame, cbf, analyses.country_metrics(frame))
-
-
-def chargeback_key_duplicates(spark, tables_dir):
-    return chargebacks.chargeback_key_duplicates(
-        staging.stage_chargebacks(reports(spark, tables_dir).chargebacks))
+    return notebook.run_notebook_analyses(spark, r.acceptance, r.chargebacks, store or TableStore(spark))
