@@ -100,3 +100,76 @@ def conversion_failure_reasons(raw: DataFrame) -> DataFrame:
     return (staged.where(F.col("usd").isNull())
             .groupBy(reason.alias("reason"))
             .agg(F.count(F.lit(1)).alias("row_count")))
+
+
+# Staged rows in DuckDB SQL over the raw ``acceptance_report`` table: an
+# independent statement of the staging rules, used to test the job.  The rate
+# is the last value under the currency key of a valid JSON object.
+STAGED_ACCEPTANCE_SQL = """
+WITH raw AS (
+    SELECT *,
+           CASE WHEN json_valid(rates) THEN json_type(rates) = 'OBJECT' ELSE false END AS rates_ok
+    FROM acceptance_report
+    WHERE trim(external_ref) IS NOT NULL
+), cleaned AS (
+    SELECT trim(external_ref) AS transaction_ref,
+           trim(ref) AS processor_ref,
+           date_time AS transaction_datetime,
+           CAST(date_time AS DATE) AS txn_date,
+           lower(trim(source)) AS transaction_source,
+           upper(trim(state)) AS transaction_state,
+           CAST(amount AS FLOAT) AS transaction_amount,
+           upper(trim(currency)) AS transaction_currency,
+           upper(trim(country)) AS card_country,
+           lower(trim(cvv_provided)) = 'true' AS cvv_provided,
+           lower(trim(status)) = 'true' AS status,
+           rates, rates_ok,
+           (SELECT arg_max(json_extract_string(j.value, '$'), j.id)
+              FROM json_each(CASE WHEN rates_ok THEN rates ELSE '{}' END) AS j
+             WHERE j.key = upper(trim(currency))) AS rate_text
+    FROM raw
+), rated AS (
+    SELECT *, COALESCE(TRY_CAST(rate_text AS DECIMAL(28,18)),
+                       TRY_CAST(TRY_CAST(rate_text AS DOUBLE) AS DECIMAL(28,18))) AS transaction_fx_rate
+    FROM cleaned
+)
+SELECT transaction_ref, processor_ref, transaction_datetime, txn_date, transaction_source,
+       transaction_state, transaction_amount, transaction_currency, card_country, cvv_provided,
+       status, transaction_fx_rate,
+       CASE WHEN transaction_fx_rate > 0 THEN
+            TRY_CAST(ROUND(CAST(CAST(transaction_amount AS DOUBLE) / CAST(transaction_fx_rate AS DOUBLE)
+                                 AS DECIMAL(38,10)), 2) AS DECIMAL(10,2))
+       END AS transaction_amount_usd,
+       rates, rates_ok, rate_text
+FROM rated
+"""
+
+# Staged chargeback records in DuckDB SQL over the raw ``chargeback_report`` table.
+STAGED_CHARGEBACKS_SQL = """
+SELECT trim(external_ref) AS transaction_ref,
+       lower(trim(source)) AS transaction_source,
+       lower(trim(chargeback)) = 'true' AS chargeback,
+       lower(trim(status)) = 'true' AS status
+FROM chargeback_report
+WHERE trim(external_ref) IS NOT NULL
+"""
+
+# Counts of staged payments without a USD amount per first failure reason (DuckDB SQL).
+CONVERSION_FAILURE_REASONS_SQL = f"""
+WITH staged AS ({STAGED_ACCEPTANCE_SQL})
+SELECT CASE
+         WHEN transaction_amount IS NULL THEN 'null_amount'
+         WHEN transaction_currency IS NULL THEN 'null_currency'
+         WHEN rates IS NULL THEN 'null_rates'
+         WHEN NOT rates_ok THEN 'invalid_rates'
+         WHEN NOT EXISTS (SELECT 1 FROM json_each(rates) AS j WHERE j.key = transaction_currency)
+              THEN 'currency_not_in_rates'
+         WHEN transaction_fx_rate IS NULL THEN 'non_numeric_rate'
+         WHEN transaction_fx_rate <= 0 THEN 'non_positive_rate'
+         ELSE 'usd_overflow'
+       END AS reason,
+       COUNT(*) AS row_count
+FROM staged
+WHERE transaction_amount_usd IS NULL
+GROUP BY 1
+"""
