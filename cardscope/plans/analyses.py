@@ -18,6 +18,7 @@ from cardscope.functions.numeric import round_half_even
 from cardscope.operators.aggregates import flag_share, rolling_mean, safe_corr, zero_filled_grid
 from cardscope.operators.joins import attach_scalars
 from cardscope.operators.ranks import exact_percentiles, sorted_array_percentile
+from cardscope.plans.frames import NOTEBOOK_FRAME_SQL
 
 
 
@@ -334,3 +335,198 @@ def currency_share_top(raw: DataFrame, n: int = 8) -> DataFrame:
     return labelled.groupBy("currency").agg(
         F.sum("row_count").cast("bigint").alias("row_count"),
         (F.sum("row_count") * 100.0 / F.first("total")).alias("share_pct"))
+
+
+# DuckDB statements of the analyses over the raw tables, used to test them.
+_FRAME = f"WITH frame AS ({NOTEBOOK_FRAME_SQL})"
+_ACC = "CASE WHEN state = 'ACCEPTED' THEN 1.0 ELSE 0.0 END"
+_DEC = "CASE WHEN state = 'DECLINED' THEN 1.0 ELSE 0.0 END"
+
+HOURLY_PATTERN_SQL = f"""
+SELECT CAST(hour(date_time) AS INTEGER) AS hour, COUNT(*) AS txn_count, AVG({_ACC}) AS acceptance_rate
+FROM acceptance_report WHERE date_time IS NOT NULL GROUP BY 1
+"""
+
+WEEKDAY_PATTERN_SQL = f"""
+SELECT CAST(isodow(date_time) - 1 AS INTEGER) AS weekday_number,
+       ['Mon','Tue','Wed','Thu','Fri','Sat','Sun'][isodow(date_time)] AS weekday,
+       COUNT(*) AS txn_count, AVG({_ACC}) AS acceptance_rate
+FROM acceptance_report WHERE date_time IS NOT NULL GROUP BY 1, 2
+"""
+
+ACCEPTANCE_TREND_SQL = """
+WITH rows AS (SELECT state, CAST(date_time AS DATE) AS d FROM acceptance_report
+              WHERE date_time IS NOT NULL AND state IS NOT NULL),
+grains AS (
+    SELECT 'day' AS grain, d AS period, state FROM rows
+    UNION ALL SELECT 'week', CAST(date_trunc('week', d) AS DATE), state FROM rows
+    UNION ALL SELECT 'month', CAST(date_trunc('month', d) AS DATE), state FROM rows)
+SELECT grain, period, COUNT(*) FILTER (WHERE state = 'ACCEPTED') AS accepted,
+       COUNT(*) FILTER (WHERE state = 'DECLINED') AS declined, COUNT(*) AS total,
+       COUNT(*) FILTER (WHERE state = 'ACCEPTED') / COUNT(*) AS acceptance_rate
+FROM grains GROUP BY 1, 2
+"""
+
+ACCEPTANCE_TREND_STATS_SQL = f"""
+SELECT grain, COUNT(*) AS periods, AVG(acceptance_rate) AS mean_rate, MIN(acceptance_rate) AS min_rate,
+       MAX(acceptance_rate) AS max_rate, STDDEV_SAMP(acceptance_rate) AS std_rate
+FROM ({ACCEPTANCE_TREND_SQL}) GROUP BY grain
+"""
+
+WEEKEND_SPLIT_SQL = """
+WITH rows AS (SELECT isodow(date_time) >= 6 AS is_weekend, state FROM acceptance_report
+              WHERE date_time IS NOT NULL AND state IS NOT NULL)
+SELECT w.is_weekend, s.state, COUNT(r.state) AS row_count
+FROM (SELECT DISTINCT is_weekend FROM rows) w CROSS JOIN (SELECT DISTINCT state FROM rows) s
+LEFT JOIN rows r ON r.is_weekend = w.is_weekend AND r.state = s.state
+GROUP BY 1, 2
+"""
+
+HOUR_STATE_CROSSTAB_SQL = """
+WITH rows AS (SELECT CAST(hour(date_time) AS INTEGER) AS hour, state FROM acceptance_report
+              WHERE date_time IS NOT NULL AND state IS NOT NULL)
+SELECT h.hour, s.state, COUNT(r.state) AS row_count
+FROM (SELECT DISTINCT hour FROM rows) h CROSS JOIN (SELECT DISTINCT state FROM rows) s
+LEFT JOIN rows r ON r.hour = h.hour AND r.state = s.state
+GROUP BY 1, 2
+"""
+
+MONTHLY_PATTERN_SQL = _FRAME + f"""
+SELECT CAST(month(date_time) AS INTEGER) AS month, round_even(AVG({_ACC}), 3) AS acceptance_rate,
+       COUNT(amount_usd) AS txn_count, round_even(AVG(amount_usd), 3) AS mean_usd,
+       round_even(COALESCE(SUM(amount_usd), 0), 3) AS total_usd
+FROM frame WHERE date_time IS NOT NULL GROUP BY 1
+"""
+
+DAILY_MOVING_AVERAGE_SQL = _FRAME + f"""
+, daily AS (
+    SELECT CAST(date_time AS DATE) AS date, COUNT(*) AS txn_count,
+           round_even(AVG({_ACC}), 3) AS acceptance_rate,
+           round_even(COALESCE(SUM(amount_usd), 0), 3) AS total_usd
+    FROM frame WHERE date_time IS NOT NULL GROUP BY 1)
+SELECT date, txn_count, acceptance_rate, total_usd,
+       CASE WHEN COUNT(*) OVER w = 7 THEN AVG(txn_count) OVER w END AS ma7_count,
+       CASE WHEN COUNT(*) OVER w = 7 THEN AVG(acceptance_rate) OVER w END AS ma7_rate
+FROM daily WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+DAILY_VOLUME_CORRELATION_SQL = _FRAME + """
+, daily AS (
+    SELECT CAST(date_time AS DATE) AS date, COUNT(amount_usd) AS txn_count, AVG(amount_usd) AS mean_usd,
+           COALESCE(SUM(amount_usd), 0) AS total_usd
+    FROM frame WHERE date_time IS NOT NULL GROUP BY 1)
+SELECT daily.*, (SELECT CASE WHEN stddev_samp(txn_count) > 0 AND stddev_samp(mean_usd) > 0
+                             THEN corr(txn_count, mean_usd) END
+                 FROM daily WHERE mean_usd IS NOT NULL) AS count_mean_correlation
+FROM daily
+"""
+
+PEAK_HOURS_SQL = f"""
+WITH hourly AS ({HOURLY_PATTERN_SQL}),
+ranked AS (SELECT *, row_number() OVER (ORDER BY txn_count DESC, hour) AS b,
+                     row_number() OVER (ORDER BY txn_count, hour) AS q FROM hourly)
+SELECT 'peak' AS kind, hour, txn_count, acceptance_rate FROM ranked WHERE b <= 3
+UNION ALL
+SELECT 'quiet', hour, txn_count, acceptance_rate FROM ranked WHERE q <= 3
+"""
+
+COUNTRY_METRICS_SQL = _FRAME + f"""
+SELECT country, COUNT(*) AS txn_count, round_even(AVG({_ACC}), 3) AS acceptance_rate,
+       round_even(AVG({_DEC}), 3) AS decline_rate, round_even(COALESCE(SUM(amount_usd), 0), 3) AS usd_sum,
+       round_even(AVG(amount_usd), 3) AS usd_mean, round_even(quantile_cont(amount_usd, 0.5), 3) AS usd_median
+FROM frame WHERE country IS NOT NULL GROUP BY country HAVING COUNT(*) >= 100
+"""
+
+HIGH_RISK_COUNTRIES_SQL = f"""
+WITH m AS ({COUNTRY_METRICS_SQL}),
+cut AS (SELECT quantile_cont(txn_count, 0.6) AS v, quantile_cont(acceptance_rate, 0.4) AS a FROM m)
+SELECT country, txn_count, acceptance_rate FROM m, cut WHERE txn_count >= v AND acceptance_rate <= a
+"""
+
+MULTI_CURRENCY_COUNTRIES_SQL = """
+WITH pairs AS (SELECT country, currency, COUNT(*) AS row_count FROM acceptance_report
+               WHERE country IS NOT NULL AND currency IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM pairs WHERE country IN (SELECT country FROM pairs GROUP BY country HAVING COUNT(*) > 1)
+"""
+
+REVENUE_LOSS_SQL = _FRAME + """
+, per AS (SELECT country,
+                 COALESCE(SUM(amount_usd) FILTER (WHERE state = 'ACCEPTED'), 0) AS accepted_usd,
+                 COALESCE(SUM(amount_usd) FILTER (WHERE state = 'DECLINED'), 0) AS declined_usd
+          FROM frame WHERE country IS NOT NULL GROUP BY 1)
+SELECT country, accepted_usd, declined_usd, accepted_usd + declined_usd AS total_usd,
+       COALESCE(declined_usd * 100 / NULLIF(accepted_usd + declined_usd, 0), 0) AS loss_pct
+FROM per ORDER BY declined_usd DESC, country LIMIT 10
+"""
+
+COUNTRY_SUMMARY_SQL = f"""
+WITH m AS ({COUNTRY_METRICS_SQL})
+SELECT (SELECT COUNT(DISTINCT country) FROM acceptance_report) AS country_count,
+       COUNT(*) AS significant_count, AVG(acceptance_rate) AS mean_rate, STDDEV_SAMP(acceptance_rate) AS std_rate,
+       arg_min(country, (-acceptance_rate, country)) AS best_country, MAX(acceptance_rate) AS best_rate,
+       arg_min(country, (acceptance_rate, country)) AS worst_country, MIN(acceptance_rate) AS worst_rate
+FROM m
+"""
+
+DECLINED_RANKING_SQL = _FRAME + """
+, per AS (SELECT country, SUM(amount_usd) AS declined_usd FROM frame
+          WHERE state = 'DECLINED' AND amount_usd IS NOT NULL AND country IS NOT NULL GROUP BY 1)
+SELECT country, declined_usd, CAST(row_number() OVER (ORDER BY declined_usd DESC, country) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY declined_usd DESC, country) <= 10 AS is_top10,
+       declined_usd > 25000000 AS over_threshold,
+       '$' || printf('%.2f', declined_usd / 1e6) || 'M' AS formatted_amount
+FROM per
+"""
+
+COUNTRY_STATE_PIVOT_SQL = _FRAME + """
+, rows AS (SELECT country, state, amount_usd FROM frame WHERE country IS NOT NULL AND state IS NOT NULL)
+SELECT c.country, s.state, COALESCE(SUM(r.amount_usd), 0) AS usd_sum,
+       COALESCE(AVG(r.amount_usd), 0) AS usd_mean, COUNT(r.amount_usd) AS usd_count
+FROM (SELECT DISTINCT country FROM rows) c CROSS JOIN (SELECT DISTINCT state FROM rows) s
+LEFT JOIN rows r ON r.country = c.country AND r.state = s.state
+GROUP BY 1, 2
+"""
+
+CURRENCY_PERFORMANCE_SQL = _FRAME + f"""
+, per AS (SELECT currency, COUNT(*) AS txn_count, round_even(AVG({_ACC}), 3) AS acceptance_rate,
+                 round_even(COALESCE(SUM(amount_usd), 0), 3) AS usd_sum, round_even(AVG(amount_usd), 3) AS usd_mean
+          FROM frame WHERE currency IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 50),
+ranked AS (SELECT *, row_number() OVER (ORDER BY acceptance_rate DESC, currency) AS b,
+                     row_number() OVER (ORDER BY acceptance_rate, currency) AS w FROM per)
+SELECT currency, txn_count, acceptance_rate, usd_sum, usd_mean,
+       CAST(CASE WHEN b <= 3 THEN b END AS INTEGER) AS best_rank,
+       CAST(CASE WHEN w <= 3 THEN w END AS INTEGER) AS worst_rank
+FROM ranked
+"""
+
+CURRENCY_CONCENTRATION_SQL = """
+WITH c AS (SELECT currency, COUNT(*) AS n FROM acceptance_report WHERE currency IS NOT NULL GROUP BY 1),
+s AS (SELECT currency, n / SUM(n) OVER () AS share,
+             row_number() OVER (ORDER BY n DESC, currency) AS rk FROM c)
+SELECT COUNT(*) AS currency_count, 100 * COALESCE(SUM(share) FILTER (WHERE rk <= 5), 0) AS top5_share_pct,
+       100 * COALESCE(SUM(share) FILTER (WHERE rk <= 10), 0) AS top10_share_pct, SUM(share * share) AS hhi
+FROM s
+"""
+
+CURRENCY_SHARE_TOP8_SQL = """
+WITH c AS (SELECT currency, COUNT(*) AS n FROM acceptance_report WHERE currency IS NOT NULL GROUP BY 1),
+r AS (SELECT CASE WHEN row_number() OVER (ORDER BY n DESC, currency) <= 8 THEN currency ELSE 'Others' END AS cur,
+             n, SUM(n) OVER () AS total FROM c)
+SELECT cur AS currency, SUM(n) AS row_count, SUM(n) * 100.0 / ANY_VALUE(total) AS share_pct FROM r GROUP BY 1
+"""
+
+FX_RATE_STABILITY_SQL = """
+WITH top AS (SELECT currency FROM acceptance_report WHERE currency IS NOT NULL
+             GROUP BY 1 ORDER BY COUNT(*) DESC, currency LIMIT 5),
+raw AS (SELECT a.*, CASE WHEN json_valid(rates) THEN json_type(rates) = 'OBJECT' ELSE false END AS ok
+        FROM acceptance_report a WHERE currency IN (SELECT currency FROM top)),
+r AS (SELECT currency, TRY_CAST((SELECT arg_max(json_extract_string(j.value, '$'), j.id)
+                                   FROM json_each(CASE WHEN ok THEN rates ELSE '{}' END) AS j
+                                  WHERE j.key = currency) AS DOUBLE) AS r FROM raw),
+s AS (SELECT currency, COUNT(r) AS rate_count, AVG(r) AS mean_rate, quantile_cont(r, 0.5) AS median_rate,
+             STDDEV_SAMP(r) AS std_rate, COUNT(DISTINCT r) AS distinct_rates FROM r GROUP BY 1)
+SELECT top.currency, COALESCE(rate_count, 0) AS rate_count, mean_rate, median_rate, std_rate,
+       std_rate / mean_rate AS cv, COALESCE(distinct_rates, 0) AS distinct_rates,
+       COALESCE(distinct_rates, 0) = 1 AS is_fixed
+FROM top LEFT JOIN s USING (currency)
+"""

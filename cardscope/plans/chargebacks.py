@@ -18,6 +18,7 @@ from cardscope.operators.aggregates import flag_share, rolling_mean, safe_corr
 from cardscope.operators.joins import attach_scalars
 from cardscope.operators.ranks import exact_percentiles
 from cardscope.operators.stats import linear_fit
+from cardscope.plans.frames import CHARGEBACK_FRAME_SQL, NOTEBOOK_FRAME_SQL
 
 
 
@@ -171,3 +172,126 @@ def chargeback_key_duplicates(staged_chargebacks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("record_count"),
                  F.count_distinct("chargeback").alias("distinct_flags"))
             .where(F.col("record_count") > 1))
+
+
+# DuckDB statements of the chargeback analyses over the raw tables, used to test them.
+_AGED = f"""WITH cbf AS ({CHARGEBACK_FRAME_SQL}),
+aged AS (SELECT *, CAST(floor(epoch_us(CAST((SELECT max(date_time) FROM cbf) AS TIMESTAMP)
+                                        - CAST(date_time AS TIMESTAMP)) / 86400000000) AS BIGINT) AS age
+         FROM cbf)"""
+
+CHARGEBACK_OVERVIEW_SQL = """
+SELECT record_count, true_chargebacks, accepted_payments,
+       COALESCE(true_chargebacks / NULLIF(accepted_payments, 0), 0) AS chargeback_rate
+FROM (SELECT COUNT(*) AS record_count,
+             COUNT(*) FILTER (WHERE lower(trim(chargeback)) = 'true') AS true_chargebacks
+      FROM chargeback_report),
+     (SELECT COUNT(*) FILTER (WHERE state = 'ACCEPTED') AS accepted_payments FROM acceptance_report)
+"""
+
+CHARGEBACK_AGE_COHORTS_SQL = _AGED + """
+, binned AS (SELECT *, CASE WHEN age > 0 AND age <= 30 THEN '0-30d' WHEN age > 30 AND age <= 60 THEN '30-60d'
+                            WHEN age > 60 AND age <= 90 THEN '60-90d' WHEN age > 90 AND age <= 120 THEN '90-120d'
+                            WHEN age > 120 AND age <= 150 THEN '120-150d' WHEN age > 150 AND age <= 180 THEN '150-180d'
+                            WHEN age > 180 AND age <= 210 THEN '180-210d' WHEN age > 210 AND age <= 999 THEN '210d+'
+                       END AS age_bin FROM aged)
+SELECT age_bin, COUNT(*) FILTER (WHERE has_chargeback) AS chargebacks, COUNT(*) AS payments,
+       COUNT(*) FILTER (WHERE has_chargeback) / COUNT(*) AS rate
+FROM binned WHERE age_bin IS NOT NULL GROUP BY 1
+"""
+
+CHARGEBACK_AGE_PROFILE_SQL = _AGED + """
+SELECT MIN(age) AS min_age_all, MAX(age) AS max_age_all,
+       COUNT(age) FILTER (WHERE has_chargeback) AS cb_count, AVG(age) FILTER (WHERE has_chargeback) AS cb_mean,
+       MIN(age) FILTER (WHERE has_chargeback) AS cb_min,
+       quantile_cont(age, 0.25) FILTER (WHERE has_chargeback) AS cb_q1,
+       quantile_cont(age, 0.5) FILTER (WHERE has_chargeback) AS cb_median,
+       quantile_cont(age, 0.75) FILTER (WHERE has_chargeback) AS cb_q3,
+       MAX(age) FILTER (WHERE has_chargeback) AS cb_max
+FROM aged
+"""
+
+CHARGEBACK_PROJECTION_SQL = f"""
+WITH cohorts AS ({CHARGEBACK_AGE_COHORTS_SQL}),
+overview AS ({CHARGEBACK_OVERVIEW_SQL}),
+{_AGED[len("WITH "):]},
+mature AS (SELECT SUM(chargebacks) / SUM(payments) AS projected_rate FROM cohorts
+           WHERE age_bin IN ('120-150d', '150-180d', '180-210d', '210d+') AND chargebacks > 0),
+young AS (SELECT COUNT(*) FILTER (WHERE has_chargeback) / NULLIF(COUNT(*), 0) AS young_rate,
+                 COUNT(*) FILTER (WHERE state = 'ACCEPTED') AS young_accepted FROM aged WHERE age < 120)
+SELECT projected_rate, young_rate, young_accepted,
+       young_accepted * (projected_rate - young_rate) AS additional,
+       chargeback_rate AS current_rate,
+       (true_chargebacks + young_accepted * (projected_rate - young_rate)) / NULLIF(accepted_payments, 0)
+           AS projected_total_rate
+FROM mature, young, overview
+"""
+
+CHARGEBACK_BY_COUNTRY_SQL = f"""
+WITH cbf AS ({CHARGEBACK_FRAME_SQL})
+SELECT country, COUNT(*) FILTER (WHERE has_chargeback) AS chargebacks, COUNT(*) AS payments,
+       round_even(COUNT(*) FILTER (WHERE has_chargeback) / COUNT(*), 4) AS rate
+FROM cbf WHERE country IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 50
+ORDER BY rate DESC, country LIMIT 10
+"""
+
+CHARGEBACK_BY_CURRENCY_SQL = f"""
+WITH cbf AS ({CHARGEBACK_FRAME_SQL})
+SELECT currency, COUNT(*) FILTER (WHERE has_chargeback) AS chargebacks, COUNT(*) AS payments,
+       round_even(COUNT(*) FILTER (WHERE has_chargeback) / COUNT(*), 4) AS rate
+FROM cbf WHERE currency IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 50
+ORDER BY rate DESC, currency LIMIT 8
+"""
+
+CHARGEBACK_AMOUNTS_SQL = f"""
+WITH cbf AS ({CHARGEBACK_FRAME_SQL}), rows AS (SELECT * FROM cbf WHERE amount_usd IS NOT NULL)
+SELECT has_chargeback, COUNT(*) AS row_count, AVG(amount_usd) AS mean_usd,
+       quantile_cont(amount_usd, 0.5) AS median_usd,
+       (SELECT quantile_cont(amount_usd, 0.95) FROM rows) AS p95_all
+FROM rows GROUP BY 1
+"""
+
+DAILY_CHARGEBACK_TREND_SQL = f"""
+WITH proj AS ({CHARGEBACK_PROJECTION_SQL}),
+cbf AS ({CHARGEBACK_FRAME_SQL}),
+daily AS (SELECT CAST(date_time AS DATE) AS date, COUNT(*) FILTER (WHERE has_chargeback) AS chargebacks,
+                 COUNT(*) AS payments, COUNT(*) FILTER (WHERE has_chargeback) / COUNT(*) AS rate
+          FROM cbf WHERE date_time IS NOT NULL GROUP BY 1)
+SELECT date, chargebacks, payments, rate,
+       CASE WHEN COUNT(*) OVER w = 7 THEN AVG(rate) OVER w END AS ma7_rate,
+       CASE WHEN CAST(date AS TIMESTAMP) >= (SELECT max(date_time) FROM cbf) - INTERVAL 120 DAY
+            THEN (SELECT projected_rate FROM proj) END AS projected_rate
+FROM daily WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+MONTHLY_CHARGEBACK_TREND_SQL = f"""
+WITH proj AS ({CHARGEBACK_PROJECTION_SQL}),
+{_AGED[len("WITH "):]}
+SELECT CAST(date_trunc('month', date_time) AS DATE) AS month, COUNT(*) FILTER (WHERE has_chargeback) AS chargebacks,
+       COUNT(*) AS payments, COUNT(*) FILTER (WHERE has_chargeback) / COUNT(*) AS rate, AVG(age) AS mean_age,
+       CASE WHEN AVG(age) < 120 THEN (SELECT projected_rate FROM proj) END AS projected_rate
+FROM aged WHERE date_time IS NOT NULL GROUP BY 1
+"""
+
+ACCEPTANCE_CHARGEBACK_CORRELATION_SQL = f"""
+WITH cbf AS ({CHARGEBACK_FRAME_SQL}),
+frame AS ({NOTEBOOK_FRAME_SQL}),
+sig AS (SELECT country FROM frame WHERE country IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 100),
+acc AS (SELECT country, round_even(AVG(CASE WHEN state = 'ACCEPTED' THEN 1.0 ELSE 0.0 END), 4) AS acceptance_rate
+        FROM frame WHERE country IN (SELECT country FROM sig) GROUP BY 1),
+cb AS (SELECT country, round_even(AVG(CASE WHEN has_chargeback THEN 1.0 ELSE 0.0 END), 4) AS chargeback_rate
+       FROM cbf WHERE country IN (SELECT country FROM sig) GROUP BY 1),
+rates AS (SELECT * FROM acc JOIN cb USING (country)),
+fit AS (SELECT CASE WHEN stddev_samp(acceptance_rate) > 0 AND stddev_samp(chargeback_rate) > 0
+                    THEN corr(acceptance_rate, chargeback_rate) END AS correlation,
+               regr_slope(chargeback_rate * 100, acceptance_rate * 100) AS slope,
+               regr_intercept(chargeback_rate * 100, acceptance_rate * 100) AS intercept FROM rates)
+SELECT country, acceptance_rate, chargeback_rate, correlation, slope, intercept FROM rates, fit
+"""
+
+CHARGEBACK_KEY_DUPLICATES_SQL = """
+SELECT trim(external_ref) AS transaction_ref, COUNT(*) AS record_count,
+       COUNT(DISTINCT lower(trim(chargeback)) = 'true') AS distinct_flags
+FROM chargeback_report WHERE trim(external_ref) IS NOT NULL
+GROUP BY 1 HAVING COUNT(*) > 1
+"""

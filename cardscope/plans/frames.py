@@ -50,3 +50,36 @@ def payments_without_record(acceptance: DataFrame, chargebacks: DataFrame) -> Da
     return (acceptance.where(F.col("external_ref").isNotNull())
             .join(keys, "external_ref", "left_anti")
             .select("external_ref", "date_time", "state", "amount", "currency", "country"))
+
+
+# DuckDB statements of the frames over the raw tables, used to test the jobs.
+# The rate is the last value under the exact currency key of a valid JSON object.
+NOTEBOOK_FRAME_SQL = """
+WITH raw AS (
+    SELECT *, CASE WHEN json_valid(rates) THEN json_type(rates) = 'OBJECT' ELSE false END AS rates_ok
+    FROM acceptance_report
+), rated AS (
+    SELECT *, TRY_CAST((SELECT arg_max(json_extract_string(j.value, '$'), j.id)
+                          FROM json_each(CASE WHEN rates_ok THEN rates ELSE '{}' END) AS j
+                         WHERE j.key = currency) AS DOUBLE) AS r
+    FROM raw
+)
+SELECT external_ref, status, source, ref, date_time, state, cvv_provided, amount, country, currency, rates,
+       CASE WHEN r <> 0 THEN amount / r END AS amount_usd
+FROM rated
+"""
+
+CHARGEBACK_FRAME_SQL = f"""
+WITH frame AS ({NOTEBOOK_FRAME_SQL}),
+cb AS (SELECT external_ref AS cb_ref, lower(trim(chargeback)) = 'true' AS flag
+       FROM chargeback_report WHERE external_ref IS NOT NULL)
+SELECT frame.*, cb.cb_ref IS NOT NULL AS has_record, COALESCE(cb.flag, false) AS has_chargeback
+FROM frame LEFT JOIN cb ON frame.external_ref = cb.cb_ref
+"""
+
+PAYMENTS_WITHOUT_RECORD_SQL = """
+SELECT external_ref, date_time, state, amount, currency, country
+FROM acceptance_report a
+WHERE external_ref IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM chargeback_report c WHERE c.external_ref = a.external_ref)
+"""

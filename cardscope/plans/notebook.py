@@ -232,3 +232,160 @@ def run_notebook_analyses(spark: SparkSession, acceptance: DataFrame, chargeback
         stored = store.publish(run_analysis(name, inputs), "analysis", name)
         results.append((name, stored.count()))
     return spark.createDataFrame(results, "analysis_name string, row_count bigint")
+
+
+# DuckDB statements of the profiling, quality and distribution analyses over the
+# raw tables, used to test them.
+_COLS = ["external_ref", "status", "source", "ref", "date_time", "state", "cvv_provided", "amount",
+         "country", "currency", "rates"]
+_TEXT = [c for c in _COLS if c not in ("date_time", "amount")]
+
+MISSING_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"COUNT({c}) AS non_null_count, 100.0 * COUNT(*) FILTER (WHERE {c} IS NULL) / COUNT(*) AS null_pct "
+    f"FROM acceptance_report" for c in _COLS)
+
+MISSING_PATTERNS_SQL = (
+    "SELECT list_filter([" + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in _COLS)
+    + "], lambda x: x IS NOT NULL) AS missing_columns, COUNT(*) AS row_count FROM acceptance_report GROUP BY 1")
+
+MISSING_BY_COUNTRY_SQL = (
+    "SELECT country, SUM(" + " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in _COLS)
+    + ") AS null_cells FROM acceptance_report WHERE country IS NOT NULL GROUP BY 1 HAVING null_cells > 0")
+
+EXACT_DUPLICATES_SQL = ("SELECT COALESCE(SUM(n - 1), 0) AS duplicate_rows FROM (SELECT COUNT(*) AS n "
+                        "FROM acceptance_report GROUP BY ALL_COLUMNS)").replace(
+    "ALL_COLUMNS", ", ".join(_COLS))
+
+BUSINESS_DUPLICATES_SQL = ("SELECT COALESCE(SUM(n - 1), 0) AS duplicate_rows FROM (SELECT COUNT(*) AS n "
+                           "FROM acceptance_report GROUP BY ALL_COLUMNS)").replace(
+    "ALL_COLUMNS", ", ".join(c for c in _COLS if c != "external_ref"))
+
+CONFLICTING_STATES_SQL = """
+SELECT external_ref, COUNT(DISTINCT state) AS distinct_states FROM acceptance_report
+WHERE external_ref IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT state) > 1
+"""
+
+INVALID_CURRENCY_CODES_SQL = """
+SELECT currency, COUNT(*) AS row_count FROM acceptance_report
+WHERE currency IS NOT NULL AND length(currency) <> 3 GROUP BY 1
+"""
+
+COLUMN_CARDINALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(DISTINCT {c}) AS distinct_count FROM acceptance_report" for c in _TEXT)
+
+DESCRIBE_TEXT_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT COUNT({c}) FROM acceptance_report) AS count, "
+    f"(SELECT COUNT(DISTINCT {c}) FROM acceptance_report) AS distinct_count, "
+    f"(SELECT {c} FROM acceptance_report WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1) AS top, "
+    f"COALESCE((SELECT COUNT(*) FROM acceptance_report WHERE {c} IS NOT NULL GROUP BY {c} "
+    f"ORDER BY 1 DESC LIMIT 1), 0) AS freq" for c in _TEXT)
+
+CATEGORICAL_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, COUNT(*) AS row_count, "
+    f"COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM acceptance_report WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in ("state", "currency", "country"))
+
+_FRAME = f"WITH frame AS ({frames.NOTEBOOK_FRAME_SQL})"
+
+VALUE_ANOMALIES_SQL = _FRAME + """
+SELECT COUNT(*) FILTER (WHERE amount < 0) AS negative_amounts, COUNT(*) FILTER (WHERE amount = 0) AS zero_amounts,
+       COUNT(*) FILTER (WHERE date_time > TIMESTAMP '2024-11-01 00:00:00') AS future_timestamps,
+       COUNT(*) FILTER (WHERE amount_usd IS NULL) AS failed_conversions
+FROM frame
+"""
+
+DESCRIBE_NUMERIC_COLUMNS_SQL = _FRAME + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG({c}) AS mean, STDDEV_SAMP({c}) AS std, "
+    f"MIN({c}) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+    f"quantile_cont({c}, 0.75) AS p75, MAX({c}) AS max FROM frame" for c in ("amount", "amount_usd"))
+
+DISTRIBUTION_SUMMARY_SQL = _FRAME + """
+, x AS (SELECT amount_usd AS v FROM frame WHERE amount_usd IS NOT NULL),
+m AS (SELECT COUNT(*) AS n, AVG(v) AS mean FROM x),
+c AS (SELECT AVG(POWER(v - mean, 2)) AS m2, AVG(POWER(v - mean, 3)) AS m3, AVG(POWER(v - mean, 4)) AS m4
+      FROM x, m)
+SELECT n AS count, mean, (SELECT median(v) FROM x) AS median, (SELECT stddev_samp(v) FROM x) AS std,
+       (SELECT stddev_samp(v) FROM x) / mean AS cv,
+       CASE WHEN m2 > 0 THEN m3 / POWER(m2, 1.5) END AS skewness,
+       CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS kurtosis,
+       q[1] AS p1, q[2] AS p5, q[3] AS p10, q[4] AS p25, q[5] AS p50, q[6] AS p75, q[7] AS p90,
+       q[8] AS p95, q[9] AS p99
+FROM m, c, (SELECT quantile_cont(v, [0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99]) AS q FROM x)
+"""
+
+IQR_OUTLIERS_SQL = _FRAME + """
+, f AS (SELECT quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3 FROM frame)
+SELECT external_ref, amount, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
+FROM frame, f WHERE amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1)
+"""
+
+OUTLIERS_BY_COUNTRY_SQL = f"""
+WITH o AS ({IQR_OUTLIERS_SQL.replace("SELECT external_ref, amount,", "SELECT external_ref, country, amount,")})
+SELECT country, COUNT(*) AS outlier_count FROM o WHERE country IS NOT NULL GROUP BY 1
+ORDER BY 2 DESC, 1 LIMIT 10
+"""
+
+ZSCORE_OUTLIERS_SQL = _FRAME + """
+, s AS (SELECT AVG(amount) AS mu, STDDEV_POP(amount) AS sd FROM frame WHERE amount IS NOT NULL)
+SELECT external_ref, amount, (amount - mu) / sd AS z FROM frame, s
+WHERE amount IS NOT NULL AND sd > 0 AND abs((amount - mu) / sd) > 3
+"""
+
+OUTLIER_IMPACT_SQL = _FRAME + """
+, f AS (SELECT quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3 FROM frame),
+x AS (SELECT amount, amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1) AS o
+      FROM frame, f WHERE amount IS NOT NULL)
+SELECT COUNT(*) FILTER (WHERE o) AS outlier_count, MIN(amount) FILTER (WHERE o) AS outlier_min,
+       MAX(amount) FILTER (WHERE o) AS outlier_max, AVG(amount) FILTER (WHERE o) AS outlier_mean,
+       quantile_cont(amount, 0.5) FILTER (WHERE o) AS outlier_median, AVG(amount) AS mean_all,
+       STDDEV_SAMP(amount) AS std_all, AVG(amount) FILTER (WHERE NOT o) AS mean_without,
+       STDDEV_SAMP(amount) FILTER (WHERE NOT o) AS std_without,
+       AVG(amount) - AVG(amount) FILTER (WHERE NOT o) AS mean_shift
+FROM x
+"""
+
+BOX_STATS_SQL = _FRAME + """
+, g AS (SELECT 'ALL' AS group_name, amount_usd AS v FROM frame WHERE amount_usd IS NOT NULL
+        UNION ALL SELECT state, amount_usd FROM frame WHERE amount_usd IS NOT NULL AND state IS NOT NULL),
+q AS (SELECT group_name, COUNT(*) AS count, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM g GROUP BY 1)
+SELECT q.group_name, ANY_VALUE(count) AS count, ANY_VALUE(q1) AS q1, ANY_VALUE(median) AS median,
+       ANY_VALUE(q3) AS q3, ANY_VALUE(q3 - q1) AS iqr,
+       MIN(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       MAX(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       COUNT(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outlier_count
+FROM q JOIN g USING (group_name) GROUP BY 1
+"""
+
+CORRELATION_MATRIX_SQL = _FRAME + """
+, enc AS (
+    SELECT amount, amount_usd,
+           dense_rank() OVER (ORDER BY COALESCE(state, 'Unknown')) - 1 AS state_encoded,
+           dense_rank() OVER (ORDER BY COALESCE(country, 'Unknown')) - 1 AS country_encoded,
+           dense_rank() OVER (ORDER BY COALESCE(currency, 'Unknown')) - 1 AS currency_encoded
+    FROM frame),
+long AS (UNPIVOT (SELECT row_number() OVER () AS rid, * FROM enc)
+         ON amount, amount_usd, state_encoded, country_encoded, currency_encoded
+         INTO NAME variable VALUE value)
+SELECT a.variable AS column_a, b.variable AS column_b,
+       CASE WHEN stddev_samp(a.value) > 0 AND stddev_samp(b.value) > 0
+            THEN CASE WHEN a.variable = b.variable THEN 1.0 ELSE corr(a.value, b.value) END END AS correlation
+FROM long a JOIN long b USING (rid)
+GROUP BY 1, 2
+"""
+
+AMOUNT_HISTOGRAM_SQL = _FRAME + """
+, s AS (SELECT 'amount' AS series, amount AS v FROM frame WHERE amount IS NOT NULL
+        UNION ALL SELECT 'amount_usd', amount_usd FROM frame WHERE amount_usd IS NOT NULL
+        UNION ALL SELECT 'log_amount_usd', ln(1 + amount_usd) FROM frame WHERE amount_usd > -1),
+r AS (SELECT series, MIN(v) AS lo, MAX(v) AS hi, (MAX(v) - MIN(v)) / 50 AS w FROM s GROUP BY 1),
+b AS (SELECT s.series, CASE WHEN w = 0 THEN 0 ELSE LEAST(CAST(floor((v - lo) / w) AS INTEGER), 49) END AS g,
+             v, lo, w FROM s JOIN r USING (series)),
+fixed AS (SELECT series, CASE WHEN w > 0 AND v < lo + g * w THEN g - 1
+                              WHEN w > 0 AND g < 49 AND v >= lo + (g + 1) * w THEN g + 1 ELSE g END AS bin
+          FROM b)
+SELECT r.series, CAST(i AS INTEGER) AS bin, lo + i * w AS lower, lo + (i + 1) * w AS upper,
+       (SELECT COUNT(*) FROM fixed f WHERE f.series = r.series AND f.bin = i) AS row_count
+FROM r, range(50) t(i)
+"""

@@ -162,7 +162,8 @@ SELECT CASE
          WHEN transaction_currency IS NULL THEN 'null_currency'
          WHEN rates IS NULL THEN 'null_rates'
          WHEN NOT rates_ok THEN 'invalid_rates'
-         WHEN NOT EXISTS (SELECT 1 FROM json_each(rates) AS j WHERE j.key = transaction_currency)
+         WHEN NOT EXISTS (SELECT 1 FROM json_each(CASE WHEN rates_ok THEN rates ELSE '{{}}' END) AS j
+                          WHERE j.key = transaction_currency)
               THEN 'currency_not_in_rates'
          WHEN transaction_fx_rate IS NULL THEN 'non_numeric_rate'
          WHEN transaction_fx_rate <= 0 THEN 'non_positive_rate'
