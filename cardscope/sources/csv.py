@@ -24,7 +24,10 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # The parser hands back this marker for an empty unquoted field, which is
+    # then read as NULL; a quoted empty field stays the empty string.  The
+    # marker contains a NUL character, which report text never holds.
+    "nullValue": "\u0000NULL\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
