@@ -6,7 +6,7 @@ of distinct values.  These operators rank values instead:
 
 1. count rows per (group, value), with map-side combining;
 2. range-partition the distinct values by (group, value), so a hot group is
-   split across many partitions;
+   split across many partitions, and checkpoint that table once;
 3. add up counts per (partition, group) -- a table with at most
    partitions + groups rows -- and turn them into offsets;
 4. within each partition chunk, a running sum gives each value's local rank.
@@ -30,13 +30,35 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Inputs whose estimated size is below this rank each group in one task;
+# larger ones take the range-partitioned path.  The session setting
+# ``cardscope.ranks.localLimitBytes`` overrides it.
+LOCAL_RANK_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a DataFrame's optimized plan, if available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def _local_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("cardscope.ranks.localLimitBytes", None)
+    return int(value) if value else LOCAL_RANK_LIMIT_BYTES
+
+
 def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (),
                 extra: Mapping[str, Column] | None = None,
                 partitions: int | None = None) -> DataFrame:
     """Distinct non-NULL values per group with ``cnt``, ``before`` and ``n``.
 
     ``extra`` adds per-value aggregates (for example the count of rows of one
-    sample) computed in the same grouping.
+    sample) computed in the same grouping.  Inputs that Catalyst estimates
+    below the local limit are ranked with one window per group; larger ones
+    with the range-partitioned plan, whose tasks stay bounded however large
+    a group is.  Passing ``partitions`` forces the range-partitioned plan.
     """
     keys = list(by)
     extra = dict(extra or {})
@@ -45,8 +67,22 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (),
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("cnt"), *[expr.alias(name) for name, expr in extra.items()])
     )
+    size = estimated_bytes(df)
+    if partitions is None and size is not None and size <= _local_limit(df):
+        group = Window.partitionBy(*keys)
+        return counted.select(
+            *keys, value, "cnt", *extra.keys(),
+            F.coalesce(F.sum("cnt").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0)).cast("bigint").alias("before"),
+            F.sum("cnt").over(group).cast("bigint").alias("n"),
+        )
+    # Range bounds come from sampling, so two evaluations of the range
+    # partitioning could disagree.  The partitioned distinct values are
+    # therefore checkpointed (reliably, in the shared checkpoint folder) once,
+    # and both the subtotals and the local running sums read that copy.
     ranged = (counted.repartitionByRange(_partitions(df, partitions), *keys, value)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
 
     subtotals = ranged.groupBy("_pid", *keys).agg(F.sum("cnt").alias("_sub"))
     by_group = Window.partitionBy(*keys)

@@ -70,65 +70,96 @@ def histogram(series: DataFrame, bins: int = 50) -> DataFrame:
                     F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
+# Beyond this many bandwidths the Gaussian kernel underflows to exactly 0.0 in
+# double precision (exp(-z^2/2) < 4.9e-324), so such terms add nothing.
+KERNEL_REACH = 39.0
+
+
 def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density (Scott's bandwidth) on an even grid from min to max.
 
-    Rows are first reduced to distinct values with counts; every distinct
-    value then adds its kernel to all grid points through an array, and the
-    per-point sums are combined map-side, so the shuffle holds only
-    ``points`` rows per task.
+    Rows are reduced to distinct values with counts.  Each distinct value is
+    paired only with the grid points within ``KERNEL_REACH`` bandwidths, the
+    only points its kernel reaches in double precision, and the per-point
+    sums are combined map-side.  The result equals the sum over all pairs.
     """
     x = F.col(col)
-    values = df.where(x.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("cnt"))
-    stats = df.where(x.isNotNull()).agg(
+    present = df.where(x.isNotNull())
+    values = present.groupBy(col).agg(F.count(F.lit(1)).alias("cnt"))
+    stats = present.agg(
         F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
         F.stddev_samp(x).alias("s"))
-    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
-    step = (F.col("hi") - F.col("lo")) / (points - 1)
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
-                       lambda i: F.col("lo") + i * step)
-    kernels = F.transform(grid, lambda g: normal_pdf((g - F.col(col)) / F.col("h")) / F.col("h")
-                          * F.col("cnt"))
-    contrib = attach_scalars(values, stats).select(
-        "n", F.posexplode(kernels).alias("point", "k"))
-    sums = contrib.groupBy("point").agg(F.sum("k").alias("k"), F.first("n").alias("n"))
-    return attach_scalars(sums, stats.select("lo", "hi")).select(
+    stats = stats.withColumns({
+        "h": F.col("s") * F.pow(F.col("n").cast("double"), -0.2),
+        "step": (F.col("hi") - F.col("lo")) / (points - 1),
+    })
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    first = F.when(F.col("step") > 0, F.greatest(F.lit(0), F.ceil((x - reach - F.col("lo")) / F.col("step"))))
+    last = F.when(F.col("step") > 0,
+                  F.least(F.lit(points - 1), F.floor((x + reach - F.col("lo")) / F.col("step"))))
+    pairs = (attach_scalars(values, stats)
+             .select("cnt", "h", "lo", "step", col,
+                     F.explode(F.sequence(F.coalesce(first, F.lit(0)).cast("int"),
+                                          F.coalesce(last, F.lit(points - 1)).cast("int"))).alias("point"))
+             .where(F.col("point") >= 0))
+    grid_x = F.col("lo") + F.col("point") * F.col("step")
+    sums = (pairs.select("point", (normal_pdf((grid_x - x) / F.col("h")) / F.col("h") * F.col("cnt")).alias("k"))
+            .groupBy("point").agg(F.sum("k").alias("k")))
+    grid = stats.select("n", "lo", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    return grid.join(sums, "point", "left").select(
         F.col("point").cast("int").alias("point"),
-        (F.col("lo") + F.col("point") * step).alias("x"),
-        (F.col("k") / F.col("n")).alias("density"),
+        (F.col("lo") + F.col("point") * F.col("step")).alias("x"),
+        (F.coalesce(F.col("k"), F.lit(0.0)) / F.col("n")).alias("density"),
     )
 
 
 def normality_test(df: DataFrame, col: str) -> DataFrame:
-    """D'Agostino-Pearson K^2 test from population skewness and excess kurtosis."""
+    """D'Agostino-Pearson K^2 test from population skewness and excess kurtosis.
+
+    The one-row result is computed in steps so each intermediate is an
+    attribute, keeping the generated code small.
+    """
     x = F.col(col)
+    c = F.col
     m = df.where(x.isNotNull()).agg(
         F.count(x).alias("n_rows"), F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"))
-    n = F.col("n_rows").cast("double")
-    g1, g2 = F.col("g1"), F.col("g2")
-    y = g1 * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = F.sqrt(2.0 * (beta2 - 1)) - 1
-    delta = 1.0 / F.sqrt(F.log(F.sqrt(w2)))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    y_alpha = F.when(y == 0, F.lit(1.0)).otherwise(y) / alpha
-    z1 = delta * F.log(y_alpha + F.sqrt(y_alpha * y_alpha + 1))
-    b2 = g2 + 3.0
-    e_b2 = 3.0 * (n - 1) / (n + 1)
-    var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    xk = (b2 - e_b2) / F.sqrt(var_b2)
-    sqrt_beta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                  * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + F.sqrt(1 + 4.0 / (sqrt_beta1 * sqrt_beta1)))
-    term1 = 1 - 2.0 / (9.0 * a)
-    denom = 1 + xk * F.sqrt(2.0 / (a - 4.0))
-    ratio = (1 - 2.0 / a) / denom
-    term2 = F.signum(ratio) * F.pow(F.abs(ratio), 1.0 / 3.0)
-    z2 = (term1 - term2) / F.sqrt(2.0 / (9.0 * a))
-    stat = z1 * z1 + z2 * z2
-    return m.select(F.col("n_rows").cast("bigint").alias("n"),
-                    F.when(n >= 8, stat).alias("statistic"),
-                    F.when(n >= 8, F.exp(-stat / 2.0)).alias("p_value"))
+    n = c("n")
+    step1 = m.select("n_rows", "g1", "g2", F.col("n_rows").cast("double").alias("n"))
+    step2 = step1.select(
+        "*",
+        (c("g1") * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))).alias("y"),
+        (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
+         / ((n - 2) * (n + 5) * (n + 7) * (n + 9))).alias("beta2"),
+        ((c("g2") + 3.0 - 3.0 * (n - 1) / (n + 1))
+         / F.sqrt(24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5)))).alias("xk"),
+        (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
+         * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))).alias("sb1"),
+    )
+    step3 = step2.select(
+        "*",
+        (F.sqrt(2.0 * (c("beta2") - 1)) - 1).alias("w2"),
+        (6.0 + 8.0 / c("sb1") * (2.0 / c("sb1") + F.sqrt(1 + 4.0 / (c("sb1") * c("sb1"))))).alias("a"),
+    )
+    step4 = step3.select(
+        "*",
+        (1.0 / F.sqrt(F.log(F.sqrt(c("w2"))))).alias("delta"),
+        F.sqrt(2.0 / (c("w2") - 1)).alias("alpha"),
+        ((1 - 2.0 / c("a")) / (1 + c("xk") * F.sqrt(2.0 / (c("a") - 4.0)))).alias("ratio"),
+    )
+    step5 = step4.select(
+        "*",
+        (F.when(c("y") == 0, F.lit(1.0)).otherwise(c("y")) / c("alpha")).alias("ya"),
+        (F.signum(c("ratio")) * F.pow(F.abs(c("ratio")), 1.0 / 3.0)).alias("term2"),
+    )
+    step6 = step5.select(
+        "*",
+        (c("delta") * F.log(c("ya") + F.sqrt(c("ya") * c("ya") + 1))).alias("z1"),
+        ((1 - 2.0 / (9.0 * c("a")) - c("term2")) / F.sqrt(2.0 / (9.0 * c("a")))).alias("z2"),
+    )
+    stat = c("z1") * c("z1") + c("z2") * c("z2")
+    return step6.select(F.col("n_rows").cast("bigint").alias("n"),
+                        F.when(n >= 8, stat).alias("statistic"),
+                        F.when(n >= 8, F.exp(-stat / 2.0)).alias("p_value"))
 
 
 def qq_points(series: DataFrame) -> DataFrame:

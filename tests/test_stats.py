@@ -197,3 +197,13 @@ def test_approximate_queries_within_bounds(spark, small_dir, name):
                 hi = np.searchsorted(x, v, "right")
                 assert v in x
                 assert lo - 0.01 * len(x) - 1 <= p * len(x) <= hi + 0.01 * len(x) + 1
+
+
+def test_range_partitioned_ranks_equal_local_ranks(spark, small_dir):
+    from cardscope.plans import notebook
+    series = notebook.usd_series(jobs.notebook_frame(spark, small_dir))
+    local = ranks.value_ranks(series, "value", by=["series"])
+    ranged = ranks.value_ranks(series, "value", by=["series"], partitions=8)
+    cols = ["series", "value", "cnt", "before", "n"]
+    assert local.select(*cols).exceptAll(ranged.select(*cols)).count() == 0
+    assert ranged.select(*cols).exceptAll(local.select(*cols)).count() == 0
