@@ -43,6 +43,21 @@ def to_usd(amount, rate) -> Column:
     return F.when(_c(rate) > 0, quotient.try_cast("decimal(10,2)"))
 
 
+def rate_value(rates_text, currency) -> Column:
+    """The row's own rate as a double, from the raw rates text; NULL if absent or not numeric.
+
+    Most objects hold only numbers, so they are parsed straight to
+    ``map<string,double>``; an object that does not parse that way (a quoted
+    or non-numeric value, or malformed JSON) falls back to the text map.
+    Both keep the last value of a repeated currency, and each parse is
+    referenced once, so a row is parsed once in the common case.
+    """
+    numbers = F.map_from_entries(F.map_entries(F.from_json(_c(rates_text), "map<string,double>")))
+    fast = F.try_element_at(numbers, _c(currency))
+    slow = rate_text(parse_rates(rates_text), currency).try_cast("double")
+    return F.coalesce(fast, slow)
+
+
 def to_usd_unrounded(amount, rates_text, currency) -> Column:
     """Unrounded double ``amount / rate`` from the row's raw rates text.
 
@@ -50,8 +65,7 @@ def to_usd_unrounded(amount, rates_text, currency) -> Column:
     missing amount, currency or rates, malformed JSON, an absent or
     non-numeric rate, or a zero rate; negative rates are used as they are.
     """
-    rate = rate_text(parse_rates(rates_text), currency).try_cast("double")
-    return F.when(rate != 0, F.try_divide(_c(amount), rate))
+    return F.try_divide(_c(amount), rate_value(rates_text, currency))
 
 
 def rate_pct(num, den, places: int = 2) -> Column:

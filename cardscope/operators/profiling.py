@@ -170,13 +170,14 @@ def column_cardinality(df: DataFrame, columns: Sequence[str], approximate: bool
                        rsd: float = 0.01) -> DataFrame:
     """Distinct non-NULL values per column, exact or with HyperLogLog++."""
     if approximate:
-        agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"d_{i}") for i, c in enumerate(columns)])
+        # One sketch per column name in long form: a single aggregate keeps
+        # the generated code small even with many columns.
+        counts = (_text_long(df, columns).groupBy("column_name")
+                  .agg(F.approx_count_distinct("value", rsd).alias("distinct_count")))
     else:
         # One shuffle of (column, value) pairs instead of one distinct per column.
         counts = (_text_long(df, columns).distinct()
                   .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
-        names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-        return names.join(counts, "column_name", "left").select(
-            "column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
-    return _unpivot_row(agg, "column_name", columns, {"distinct_count": [f"d_{i}" for i in range(len(columns))]}) \
-        .select("column_name", F.col("distinct_count").cast("bigint"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))

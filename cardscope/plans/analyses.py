@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscope.functions.dates import period_start, weekday_abbreviation
+from cardscope.functions.money import rate_value
 from cardscope.functions.numeric import round_half_even
 from cardscope.operators.aggregates import flag_share, rolling_mean, safe_corr, zero_filled_grid
 from cardscope.operators.joins import attach_scalars
@@ -286,11 +287,10 @@ def currency_performance(frame: DataFrame, min_count: int = 50, k: int = 3) -> D
 
 def fx_rate_stability(raw: DataFrame, top: int = 5) -> DataFrame:
     """Variation of each payment's own rate for the ``top`` most used currencies."""
-    from cardscope.functions.money import parse_rates, rate_text
     top_cur = (currency_counts(raw).orderBy(F.desc("row_count"), F.asc("currency")).limit(top)
                .select("currency"))
     rates = (raw.join(F.broadcast(top_cur), "currency", "left_semi")
-             .select("currency", rate_text(parse_rates("rates"), "currency").try_cast("double").alias("r"))
+             .select("currency", rate_value("rates", "currency").alias("r"))
              .where(F.col("r").isNotNull()))
     stats = rates.groupBy("currency").agg(
         F.count(F.lit(1)).alias("rate_count"),
