@@ -22,13 +22,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row.
 
-    ``one_row`` must be an ungrouped aggregate, so it has exactly one row; it
-    is broadcast and joined on a constant key.
+    ``one_row`` must be an ungrouped aggregate (exactly one row).  It becomes a
+    scalar subquery holding one struct: Spark evaluates it once and adds its
+    value to each row, with no join.
     """
-    key = "__scalar_key"
-    return (df.withColumn(key, F.lit(0))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key, "inner")
-            .drop(key))
+    value = "__scalars"
+    return (df.withColumn(value, one_row.select(F.struct("*")).scalar())
+            .select("*", f"{value}.*").drop(value))
 
 
 def left_join_null_safe_skew(left: DataFrame, right: DataFrame, left_key: str,

@@ -56,10 +56,7 @@ def outlier_impact(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
         F.stddev_samp(F.when(~out, x)).alias("std_without"),
     )
     median = exact_percentiles(flagged.where(out), col, {"outlier_median": 0.5}).drop("n")
-    # A left join keeps the row when there are no outliers (median is then NULL).
-    key = "__k"
-    joined = stats.withColumn(key, F.lit(0)).join(
-        F.broadcast(median.withColumn(key, F.lit(0))), key, "left").drop(key)
+    joined = attach_scalars(stats, median)
     return joined.select(
         "outlier_count", "outlier_min", "outlier_max", "outlier_mean", "outlier_median",
         "mean_all", "std_all", "mean_without", "std_without",
