@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardscope.operators.joins import attach_scalars
 from cardscope.operators.ranks import exact_percentiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -81,27 +82,34 @@ def missing_correlation(df: DataFrame) -> DataFrame:
 
     Indicators are 0/1, so the correlation follows exactly from integer
     counts: n, the NULL count of each column and the joint NULL count of each
-    pair, all gathered in one aggregation.
+    pair.  Each row contributes only the pairs of its own NULL columns (at most
+    columns^2, none for a complete row), counted map-side.
     """
     cols = df.columns
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    isnull = {c: F.col(c).isNull() for c in cols}
-    agg = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(isnull[c]).alias(f"s_{i}") for i, c in enumerate(cols)],
-        *[F.count_if(isnull[a] & isnull[b]).alias(f"j_{k}") for k, (a, b) in enumerate(pairs)],
-    )
-    idx = {c: i for i, c in enumerate(cols)}
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        n = F.col("n").cast("double")
-        sa, sb = F.col(f"s_{idx[a]}").cast("double"), F.col(f"s_{idx[b]}").cast("double")
-        sab = F.col(f"j_{k}").cast("double")
-        va, vb = n * sa - sa * sa, n * sb - sb * sb
-        corr = F.when((va > 0) & (vb > 0), (n * sab - sa * sb) / F.sqrt(va * vb))
-        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                corr.alias("correlation")))
-    return agg.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    spark = df.sparkSession
+    positions = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(i)) for i, c in enumerate(cols)]),
+                         lambda x: x.isNotNull())
+    joint = (df.select(positions.alias("ns")).where(F.size("ns") > 0)
+             .select(F.explode("ns").alias("a"), "ns").select("a", F.explode("ns").alias("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("ab")))
+    singles = joint.where(F.col("a") == F.col("b")).select(F.col("a").alias("i"), F.col("ab").alias("s"))
+    pairs = spark.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j],
+        "i int, j int, column_a string, column_b string")
+    total = df.agg(F.count(F.lit(1)).alias("n"))
+    counted = (pairs
+               .join(singles.select(F.col("i"), F.col("s").alias("sa")), "i", "left")
+               .join(singles.select(F.col("i").alias("j"), F.col("s").alias("sb")), "j", "left")
+               .join(joint.select(F.col("a").alias("i"), F.col("b").alias("j"), "ab"), ["i", "j"], "left"))
+    counted = attach_scalars(counted, total)
+    n = F.col("n").cast("double")
+    sa = F.coalesce(F.col("sa"), F.lit(0)).cast("double")
+    sb = F.coalesce(F.col("sb"), F.lit(0)).cast("double")
+    sab = F.coalesce(F.col("ab"), F.lit(0)).cast("double")
+    va, vb = n * sa - sa * sa, n * sb - sb * sb
+    return counted.select(
+        "column_a", "column_b",
+        F.when((va > 0) & (vb > 0), (n * sab - sa * sb) / F.sqrt(va * vb)).alias("correlation"))
 
 
 def missing_by_group(df: DataFrame, key: str) -> DataFrame:

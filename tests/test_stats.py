@@ -207,3 +207,19 @@ def test_range_partitioned_ranks_equal_local_ranks(spark, small_dir):
     cols = ["series", "value", "cnt", "before", "n"]
     assert local.select(*cols).exceptAll(ranged.select(*cols)).count() == 0
     assert ranged.select(*cols).exceptAll(local.select(*cols)).count() == 0
+
+
+def test_missing_correlation_matches_numpy(spark, odd_dir):
+    raw = jobs.reports(spark, odd_dir).acceptance
+    pdf = raw.toPandas().isna().astype(float)
+    got = {(r.column_a, r.column_b): r.correlation for r in jobs.missing_correlation(spark, odd_dir).collect()}
+    cols = list(pdf.columns)
+    assert len(got) == len(cols) * (len(cols) - 1) // 2
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            x, y = pdf[a].to_numpy(), pdf[b].to_numpy()
+            expected = None if x.std() == 0 or y.std() == 0 else float(np.corrcoef(x, y)[0, 1])
+            if expected is None:
+                assert got[(a, b)] is None
+            else:
+                assert math.isclose(got[(a, b)], expected, rel_tol=1e-9, abs_tol=1e-12)
