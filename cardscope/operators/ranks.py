@@ -23,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardscope.session import shared_dir
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -80,6 +82,7 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (),
     # partitioning could disagree.  The partitioned distinct values are
     # therefore checkpointed (reliably, in the shared checkpoint folder) once,
     # and both the subtotals and the local running sums read that copy.
+    shared_dir(df.sparkSession)
     ranged = (counted.repartitionByRange(_partitions(df, partitions), *keys, value)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
