@@ -99,6 +99,11 @@ def conversion_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFram
     return staging.conversion_failure_reasons(reports(spark, tables_dir).acceptance)
 
 
+def conversion_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the staged and analysis USD conversions disagree, per currency."""
+    return staging.conversion_differences(reports(spark, tables_dir).acceptance)
+
+
 # ---------------------------------------------------------------- frames
 
 def notebook_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,3 +174,34 @@ FROM staged
 WHERE transaction_amount_usd IS NULL
 GROUP BY 1
 """
+
+
+def conversion_differences(raw: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per staged currency, where the two USD conversions of the same payments disagree.
+
+    Staging looks the rate up under the trimmed, upper-cased currency, needs
+    a positive rate and rounds to cents; the analysis frame uses the currency
+    text as delivered, any non-zero rate and no rounding.  Over the rows
+    staging keeps: ``rows``; ``both`` where both give an amount; ``differ``
+    where both do and they differ by more than rounding (``tolerance``);
+    ``staged_only`` and ``analysis_only`` where just one does.  Pure
+    per-row expressions and one aggregation.
+    """
+    from cardscope.functions.money import to_usd_unrounded
+
+    kept = raw.where(normalize_text("external_ref").isNotNull())
+    currency = normalize_text("currency", "upper")
+    staged_usd = to_usd(F.col("amount").cast("float"), lookup_rate(parse_rates("rates"), currency))
+    both = kept.select(
+        currency.alias("currency"),
+        staged_usd.cast("double").alias("staged"),
+        to_usd_unrounded("amount", "rates", "currency").alias("analysis"),
+    )
+    s, a = F.col("staged"), F.col("analysis")
+    return both.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(s.isNotNull() & a.isNotNull()).cast("bigint").alias("both"),
+        F.count_if(s.isNotNull() & a.isNotNull() & (F.abs(s - a) > tolerance)).cast("bigint").alias("differ"),
+        F.count_if(s.isNotNull() & a.isNull()).cast("bigint").alias("staged_only"),
+        F.count_if(s.isNull() & a.isNotNull()).cast("bigint").alias("analysis_only"),
+    )
