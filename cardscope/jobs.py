@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardscope.plans import data_tests, enrichment, frames, marts, notebook, pipeline, staging
+from cardscope.plans import data_tests, enrichment, frames, marts, models, notebook, staging
 from cardscope.session import configure
 from cardscope.sources.calendar import validate_calendar
 from cardscope.sources.store import TableStore
@@ -322,11 +322,11 @@ def acceptance_chargeback_correlation(spark: SparkSession, tables_dir: str) -> D
     return notebook.run_analysis("acceptance_chargeback_correlation", analysis_inputs(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- pipelines and tests
+# ---------------------------------------------------------------- model runs and tests
 
 def run_models(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build and publish every model in dependency order; one row per model."""
-    return pipeline.run_models(spark, reports(spark, tables_dir), store or TableStore(spark))
+    return models.run_models(spark, reports(spark, tables_dir), store or TableStore(spark))
 
 
 def source_column_tests(spark: SparkSession, tables_dir: str,
@@ -354,8 +354,8 @@ def run_data_tests(spark: SparkSession, tables_dir: str, store: TableStore | Non
     """Build the models, then run all 30 data tests over every layer."""
     store = store or TableStore(spark)
     r = reports(spark, tables_dir)
-    pipeline.run_models(spark, r, store)
-    tables = {model: store.read(*where) for model, where in pipeline.MODEL_TABLES.items()}
+    models.run_models(spark, r, store)
+    tables = {model: store.read(*where) for model, where in models.MODEL_TABLES.items()}
     perf, dash = tables["acceptance_performance"], tables["dashboard_master"]
     tests = (data_tests.source_tests(r.acceptance, r.chargebacks)
              + data_tests.model_column_tests(tables["stage_acceptance_report"],

@@ -1,4 +1,4 @@
-"""Pipelines, the table store, CSV delivery and the streaming jobs."""
+"""Model runs, the table store, CSV delivery and the streaming jobs."""
 
 from __future__ import annotations
 
