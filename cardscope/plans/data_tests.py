@@ -26,18 +26,38 @@ class DataTest:
     failing_rows: DataFrame
 
 
+@dataclass(frozen=True)
+class NotNullTests:
+    """The not-null tests of one table, run together in a single scan."""
+
+    layer: str
+    table: str
+    df: DataFrame
+    columns: tuple[str, ...]
+
+    def names(self) -> list[str]:
+        return [f"not_null_{self.table}_{c}" for c in self.columns]
+
+    def failing_rows(self) -> DataFrame:
+        """Every row with a NULL in a tested column, once per failed test (``test_name``)."""
+        failed = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(n))
+                                    for c, n in zip(self.columns, self.names())]),
+                          lambda x: x.isNotNull())
+        return (self.df.withColumn("__failed", failed).where(F.size("__failed") > 0)
+                .select(*self.df.columns, F.explode("__failed").alias("test_name")))
+
+
 def column_tests(df: DataFrame, table: str, layer: str, not_null: list[str],
-                 unique: list[str] = (), accepted_states: list[str] = ()) -> list[DataTest]:
+                 unique: list[str] = (), accepted_states: list[str] = ()) -> list:
     """not_null, unique and accepted-values tests on one table, named check_table_column."""
-    tests = [DataTest(f"not_null_{table}_{c}", layer, table, quality.check_not_null(df, c))
-             for c in not_null]
+    tests: list = [NotNullTests(layer, table, df, tuple(not_null))] if not_null else []
     tests += [DataTest(f"unique_{table}_{c}", layer, table, quality.check_unique(df, c)) for c in unique]
     tests += [DataTest(f"accepted_values_{table}_{c}", layer, table,
                        quality.check_accepted_values(df, c, STATES)) for c in accepted_states]
     return tests
 
 
-def source_tests(acceptance: DataFrame, chargebacks: DataFrame) -> list[DataTest]:
+def source_tests(acceptance: DataFrame, chargebacks: DataFrame) -> list:
     """The column tests of the two raw reports."""
     return (column_tests(acceptance, "acceptance_report", "source",
                          ["external_ref", "date_time", "state", "amount", "country", "currency"],
@@ -45,7 +65,7 @@ def source_tests(acceptance: DataFrame, chargebacks: DataFrame) -> list[DataTest
             + column_tests(chargebacks, "chargeback_report", "source", ["external_ref", "chargeback"]))
 
 
-def model_column_tests(staged: DataFrame, staged_cb: DataFrame, enriched: DataFrame) -> list[DataTest]:
+def model_column_tests(staged: DataFrame, staged_cb: DataFrame, enriched: DataFrame) -> list:
     """The column tests of the staging and intermediate models."""
     return (column_tests(staged, "stg_acceptance_report", "staging",
                          ["transaction_ref", "transaction_datetime", "transaction_state",
@@ -93,11 +113,25 @@ def freshness_test(perf: DataFrame, dash: DataFrame, as_of: dt.date, max_days: i
     return DataTest("data_freshness", "curated", "marts", quality.freshness(latest, as_of, max_days))
 
 
-def run_tests(spark: SparkSession, tests: list[DataTest], store: TableStore,
+def run_tests(spark: SparkSession, tests: list, store: TableStore,
               detail: bool = False) -> DataFrame:
-    """Store each test's failing rows as its own table and report the failure counts."""
+    """Store each test's failing rows as its own table and report the failure counts.
+
+    The not-null tests of a table share one scan: their failing rows are
+    written once, partitioned by test name, so each test's rows are the
+    partition folder ``test_name=<name>`` of that table.
+    """
     results = []
     for test in tests:
+        if isinstance(test, NotNullTests):
+            stored = store.publish(test.failing_rows(), "test_failures", f"not_null_{test.table}",
+                                   partition_by=["test_name"])
+            counts = {r["test_name"]: r["n"] for r in
+                      stored.groupBy("test_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for name in test.names():
+                failures = counts.get(name, 0)
+                results.append((name, test.layer, test.table, failures, "pass" if failures == 0 else "fail"))
+            continue
         stored = store.publish(test.failing_rows, "test_failures", test.name)
         failures = stored.count()
         results.append((test.name, test.layer, test.table, failures, "pass" if failures == 0 else "fail"))

@@ -62,7 +62,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        # The written schema is given explicitly: an empty partitioned table
+        # has no data file to infer it from.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def current_path(self, layer: str, name: str) -> str | None:
         base = self.table_path(layer, name)
