@@ -189,3 +189,26 @@ def column_cardinality(df: DataFrame, columns: Sequence[str], approximate: bool
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(counts, "column_name", "left").select(
         "column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
+
+
+TEXT_TYPES = (T.StringType, T.VarcharType, T.CharType)
+
+
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """Keep the text columns (``kind="text"``) or the numeric columns (``"numeric"``).
+
+    Booleans, dates and timestamps are neither.
+    """
+    wanted = {"text": TEXT_TYPES, "numeric": NUMERIC_TYPES}[kind]
+    return df.select([f.name for f in df.schema.fields if isinstance(f.dataType, wanted)])
+
+
+def drop_all_null_columns(df: DataFrame) -> DataFrame:
+    """Remove the columns that hold no value at all (one aggregation over the table)."""
+    counts = df.agg(*[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
+    return df.select([c for i, c in enumerate(df.columns) if counts[f"c{i}"] > 0])
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stated order (a top-n, not a sample)."""
+    return df.orderBy(*order).limit(n)

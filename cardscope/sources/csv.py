@@ -47,3 +47,19 @@ def read_acceptance_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_chargeback_csv(spark: SparkSession, path: str) -> DataFrame:
     """The chargeback report as delivered: ``,``-delimited, 4 text columns."""
     return read_text_csv(spark, path, CHARGEBACK_COLUMNS, ",")
+
+
+def read_csv_inferred(spark: SparkSession, path: str, sep: str,
+                      timestamp_columns: Sequence[str] = ()) -> DataFrame:
+    """Read CSV files with a header, inferring numbers and booleans from the data.
+
+    The exploratory read path: column types come from a sampling pass over the
+    files, then the named columns are parsed as timestamps without zone.  The
+    staging models use the all-text readers above instead, so nothing is lost
+    to inference there.
+    """
+    from pyspark.sql import functions as F
+
+    df = (spark.read.options(**CSV_OPTIONS).option("sep", sep).option("inferSchema", "true")
+          .option("mode", "PERMISSIVE").csv(path))
+    return df.withColumns({c: F.col(c).try_cast("timestamp_ntz") for c in timestamp_columns})
