@@ -205,3 +205,40 @@ def conversion_differences(raw: DataFrame, tolerance: float = 0.005) -> DataFram
         F.count_if(s.isNotNull() & a.isNull()).cast("bigint").alias("staged_only"),
         F.count_if(s.isNull() & a.isNotNull()).cast("bigint").alias("analysis_only"),
     )
+
+
+# Per staged currency, agreement of the staged and analysis USD conversions
+# (DuckDB SQL over the raw ``acceptance_report`` table).
+CONVERSION_DIFFERENCES_SQL = """
+WITH raw AS (
+    SELECT *, CASE WHEN json_valid(rates) THEN json_type(rates) = 'OBJECT' ELSE false END AS ok
+    FROM acceptance_report WHERE trim(external_ref) IS NOT NULL
+), rated AS (
+    SELECT upper(trim(currency)) AS cur, amount,
+           (SELECT arg_max(json_extract_string(j.value, '$'), j.id)
+              FROM json_each(CASE WHEN ok THEN rates ELSE '{}' END) AS j
+             WHERE j.key = upper(trim(currency))) AS staged_text,
+           TRY_CAST((SELECT arg_max(json_extract_string(j.value, '$'), j.id)
+                       FROM json_each(CASE WHEN ok THEN rates ELSE '{}' END) AS j
+                      WHERE j.key = currency) AS DOUBLE) AS analysis_rate
+    FROM raw
+), converted AS (
+    SELECT cur, analysis_rate, amount,
+           COALESCE(TRY_CAST(staged_text AS DECIMAL(28,18)),
+                    TRY_CAST(TRY_CAST(staged_text AS DOUBLE) AS DECIMAL(28,18))) AS staged_rate
+    FROM rated
+), both_usd AS (
+    SELECT cur,
+           CAST(CASE WHEN staged_rate > 0 THEN
+                TRY_CAST(ROUND(CAST(CAST(CAST(amount AS FLOAT) AS DOUBLE) / CAST(staged_rate AS DOUBLE)
+                                    AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) END AS DOUBLE) AS s,
+           CASE WHEN analysis_rate <> 0 THEN amount / analysis_rate END AS a
+    FROM converted
+)
+SELECT cur AS currency, COUNT(*) AS "rows",
+       COUNT(*) FILTER (WHERE s IS NOT NULL AND a IS NOT NULL) AS "both",
+       COUNT(*) FILTER (WHERE s IS NOT NULL AND a IS NOT NULL AND abs(s - a) > 0.005) AS differ,
+       COUNT(*) FILTER (WHERE s IS NOT NULL AND a IS NULL) AS staged_only,
+       COUNT(*) FILTER (WHERE s IS NULL AND a IS NOT NULL) AS analysis_only
+FROM both_usd GROUP BY cur
+"""

@@ -10,6 +10,7 @@ from oracle import assert_matches_sql
 
 STATEMENTS = {
     "conversion_failure_reasons": staging.CONVERSION_FAILURE_REASONS_SQL,
+    "conversion_differences": staging.CONVERSION_DIFFERENCES_SQL,
     "payments_without_chargeback_record": frames.PAYMENTS_WITHOUT_RECORD_SQL,
     "hourly_pattern": analyses.HOURLY_PATTERN_SQL,
     "weekday_pattern": analyses.WEEKDAY_PATTERN_SQL,
