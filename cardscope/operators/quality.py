@@ -110,7 +110,8 @@ def weekend_calendar_consistency(dash: DataFrame, calendar: DataFrame) -> DataFr
         F.sum("total_transactions").alias("total_transactions"),
         F.sum("weekend_transactions").alias("weekend_transactions"),
     )
-    cal = F.broadcast(calendar.select(F.col("date").alias("transaction_date"), "weekend"))
+    from cardscope.operators.joins import broadcast_if_small
+    cal = broadcast_if_small(calendar.select(F.col("date").alias("transaction_date"), "weekend"))
     joined = per_date.join(cal, "transaction_date", "inner")
     return joined.where(
         (F.col("weekend") & (F.col("total_transactions") > 0) & (F.col("weekend_transactions") == 0))
