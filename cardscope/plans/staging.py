@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.functions.money import lookup_rate, parse_rates, rate_text, to_usd
+from cardscope.functions.money import lookup_rate, parse_rates, rate_text, to_usd, to_usd_unrounded
 from cardscope.functions.text import normalize_text, parse_flag
 
 STAGED_ACCEPTANCE_COLUMNS = [
@@ -187,8 +187,6 @@ def conversion_differences(raw: DataFrame, tolerance: float = 0.005) -> DataFram
     ``staged_only`` and ``analysis_only`` where just one does.  Pure
     per-row expressions and one aggregation.
     """
-    from cardscope.functions.money import to_usd_unrounded
-
     kept = raw.where(normalize_text("external_ref").isNotNull())
     currency = normalize_text("currency", "upper")
     staged_usd = to_usd(F.col("amount").cast("float"), lookup_rate(parse_rates("rates"), currency))
