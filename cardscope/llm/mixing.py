@@ -35,11 +35,11 @@ from cardscope.llm.corpus import materialise, read_table
 SAMPLE_ROWS = 8000       # labelled documents that the classifier is fitted on
 FEATURES = 1 << 14
 MAX_STEPS = 40
-TOLERANCE = 1e-4         # of all tokens, by which a domain may miss its target
+TOLERANCE = 1e-4         # of all tokens, by which a domain may miss its target; steps also end when they gain little
 
 #: Language and quality label of the tokens to train on.
-TARGETS = {"en 1": 0.40, "de 1": 0.15, "fr 1": 0.15, "es 1": 0.15,
-           "en 0": 0.06, "de 0": 0.03, "fr 0": 0.03, "es 0": 0.03}
+TARGETS = {"en 1": 0.38, "de 1": 0.14, "fr 1": 0.14, "es 1": 0.14,
+           "en 0": 0.08, "de 0": 0.04, "fr 0": 0.04, "es 0": 0.04}
 
 
 def _words(text: str = "text") -> Column:
@@ -61,7 +61,7 @@ def domain_probabilities(docs: DataFrame, labelled: DataFrame, domains: list[str
     counted = docs.select("id", _words().alias("words")).withColumn("tokens", F.size("words").cast("double"))
     if sample.isEmpty():
         return counted.select("id", "tokens", F.array([F.lit(1 / len(domains))] * len(domains)).alias("p"))
-    model = LogisticRegression(family="multinomial", maxIter=40, regParam=0.01, standardization=False,
+    model = LogisticRegression(family="multinomial", maxIter=40, regParam=0.002, standardization=False,
                                maxBlockSizeInMB=1).fit(hashing.transform(sample))
     known = model.numClasses
     return (model.transform(hashing.transform(counted))
@@ -86,9 +86,11 @@ def domain_rates(members: DataFrame, targets: np.ndarray, min_rate: float, max_r
         overlap[i, j] = overlap[j, i] = value
     inverse = np.linalg.pinv(overlap, rcond=1e-9)
     wanted = targets / targets.sum() * total * passes
+    missed = np.inf
     for _ in range(MAX_STEPS):
         held = np.array(members.agg(*[F.sum(rate * F.col("tokens") * q) for q in p]).first(), float)
-        if np.abs(held - wanted).max() <= TOLERANCE * total:
+        last, missed = missed, np.abs(held - wanted).max()
+        if missed <= TOLERANCE * total or missed > 0.98 * last:
             break
         move = inverse @ (held - wanted)
         step = sum((q * float(m) for q, m in zip(p, move)), F.lit(0.0))

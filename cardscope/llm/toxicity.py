@@ -68,11 +68,12 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray,
                 n_columns: int) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by accelerated proximal gradient steps.
 
-    ``rows`` and ``columns`` list the features present in each document.  Each
-    grade counts alike, however rare it is.
+    ``rows`` and ``columns`` list the features present in each document.  Rare
+    grades count more per document, by the root of their rarity.
     """
     n, top = len(grades), int(grades.max())
-    share = 1 / ((top + 1) * np.bincount(grades)[grades])
+    share = 1 / np.sqrt(np.bincount(grades)[grades])
+    share /= share.sum()
     # A separable bound on the curvature gives each weight its own safe step.
     present = np.bincount(rows, minlength=n) + 1
     curve = np.bincount(columns, (share * present)[rows], minlength=n_columns) / 2 + 1e-9
@@ -156,8 +157,9 @@ def toxicity(docs: DataFrame, model: OrdinalModel | None, id_col: str = "doc_id"
                 words = set(words_of(text.as_py()))
                 if len(known) > CACHED_WORDS:
                     known.clear()
-                for word in words - known.keys():
-                    known[word] = tuple(f for f in word_features(word) if f in model.weights)
+                for word in words:
+                    if word not in known:
+                        known[word] = tuple(f for f in word_features(word) if f in model.weights)
                 present = set().union(*filter(None, map(known.__getitem__, words)))
                 scores.append(sum(map(model.weights.__getitem__, sorted(present))))
             expected, grade = model.grades(np.array(scores, float))
