@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from cardscope.llm.corpus import materialise, read_table
 
 SAMPLE_ROWS = 8000       # labelled documents that the classifier is fitted on
-FEATURES = 1 << 14
-MAX_STEPS = 40
+FEATURES = 1 << 13
+MAX_STEPS = 15
 TOLERANCE = 1e-4         # of all tokens, by which a domain may miss its target; steps also end when they gain little
 
 #: Language and quality label of the tokens to train on.
@@ -129,10 +129,14 @@ def mixed(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFram
     return repeated.select(*[docs[c] for c in docs.columns])
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and domain (language and quality) of the labelled documents."""
-    known = labels.where("quality IS NOT NULL").select("doc_id", "quality")
-    return docs.join(known, "doc_id").select("text", F.concat_ws(" ", "lang", "quality").alias("domain"))
+def labelled_domains(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Text and domain (language and quality) of up to ``sample_rows`` labelled documents.
+
+    The sample of ids is drawn before their texts are looked up, so it is small enough to broadcast.
+    """
+    known = materialise(labels.where("quality IS NOT NULL").select("doc_id", "quality")
+                        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    return docs.join(F.broadcast(known), "doc_id").select("text", F.concat_ws(" ", "lang", "quality").alias("domain"))
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
