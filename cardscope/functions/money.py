@@ -12,15 +12,27 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _flat_object(col) -> Column:
+    """The text if it is one pair of braces with nothing around it, else NULL."""
+    return F.when(_c(col).rlike(r"^\s*\{[^{}]*\}\s*$"), _c(col))
+
+
 def parse_rates(col) -> Column:
     """Parse a JSON object of currency -> units per USD as ``map<string,string>``.
 
     Values keep their text (quoted and unquoted numbers alike); a currency
     given twice keeps its last value (needs ``spark.sql.mapKeyDedupPolicy``
     set to ``LAST_WIN``, see :func:`cardscope.session.configure`).  NULL,
-    malformed JSON and non-object JSON give NULL.
+    malformed JSON, text after the object, and anything but a flat object
+    give NULL.
     """
-    parsed = F.from_json(_c(col), "map<string,string>")
+    # Numbers are quoted first, because the parser would respell them.
+    quoted = F.regexp_replace(_flat_object(col), rf":\s*({JSON_NUMBER})\s*(?=[,}}])", r':"$1"')
+    parsed = F.from_json(quoted, "map<string,string>", STRICT_JSON)
     return F.map_from_entries(F.map_entries(parsed))
 
 
@@ -52,10 +64,12 @@ def rate_value(rates_text, currency) -> Column:
     Both keep the last value of a repeated currency, and each parse is
     referenced once, so a row is parsed once in the common case.
     """
-    numbers = F.map_from_entries(F.map_entries(F.from_json(_c(rates_text), "map<string,double>")))
+    numbers = F.map_from_entries(F.map_entries(F.from_json(_flat_object(rates_text), "map<string,double>", STRICT_JSON)))
     fast = F.try_element_at(numbers, _c(currency))
-    slow = rate_text(parse_rates(rates_text), currency).try_cast("double")
-    return F.coalesce(fast, slow)
+    text = rate_text(parse_rates(rates_text), currency)
+    slow = F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+    rate = F.coalesce(fast, slow)
+    return F.when(F.abs(rate) < float("inf"), rate)
 
 
 def to_usd_unrounded(amount, rates_text, currency) -> Column:

@@ -95,6 +95,10 @@ def dashboard_core_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.dashboard_core_measures(enriched_plan(reports(spark, tables_dir)))
 
 
+def chargeback_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.chargeback_by_source(enriched_plan(reports(spark, tables_dir)))
+
+
 def conversion_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.conversion_failure_reasons(reports(spark, tables_dir).acceptance)
 
@@ -135,6 +139,15 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notebook.run_analysis("missing_values", analysis_inputs(spark, tables_dir))
 
+def completeness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("completeness_summary", analysis_inputs(spark, tables_dir))
+
+def country_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("country_rankings", analysis_inputs(spark, tables_dir))
+
+def currency_cumulative_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("currency_cumulative_share", analysis_inputs(spark, tables_dir))
+
 def missing_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notebook.run_analysis("missing_patterns", analysis_inputs(spark, tables_dir))
 

@@ -69,6 +69,15 @@ def missing_values(df: DataFrame) -> DataFrame:
     )
 
 
+def completeness_summary(df: DataFrame) -> DataFrame:
+    """Rows, missing cells, and number and percentage of rows without any."""
+    missing = sum((F.col(c).isNull().cast("int") for c in df.columns), F.lit(0))
+    rows, complete = F.count(F.lit(1)), F.count_if(missing == 0)
+    return df.agg(rows.alias("row_count"), F.coalesce(F.sum(missing), F.lit(0)).alias("missing_cells"),
+                  complete.alias("complete_rows"),
+                  F.try_divide(complete * 100.0, rows).alias("complete_rows_pct"))
+
+
 def missing_patterns(df: DataFrame) -> DataFrame:
     """Row count per combination of NULL columns (listed in table order)."""
     names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in df.columns])

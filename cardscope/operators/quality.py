@@ -7,12 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.functions.money import rate_pct
-from cardscope.operators.joins import broadcast_if_small
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -79,9 +79,9 @@ def rate_bounds(perf: DataFrame, lo: float = 0, hi: float = 100) -> DataFrame:
 
 def rates_sum_to_100(perf: DataFrame, tol: float = 0.1) -> DataFrame:
     """Rows where rounded acceptance and decline rates miss 100 by more than ``tol``."""
-    acc = rate_pct("accepted_transactions", "total_transactions")
-    dec = rate_pct("declined_transactions", "total_transactions")
-    return perf.where(F.abs(acc + dec - 100) > tol)
+    acc, dec = (rate_pct(c, "total_transactions").cast("decimal(12,4)")      # exact sums at the limit
+                for c in ("accepted_transactions", "declined_transactions"))
+    return perf.where(F.abs(acc + dec - 100) > F.lit(Decimal(str(tol))))
 
 
 def count_consistency(perf: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def weekend_calendar_consistency(dash: DataFrame, calendar: DataFrame) -> DataFr
         F.sum("total_transactions").alias("total_transactions"),
         F.sum("weekend_transactions").alias("weekend_transactions"),
     )
-    cal = broadcast_if_small(calendar.select(F.col("date").alias("transaction_date"), "weekend"))
+    cal = calendar.select(F.col("date").alias("transaction_date"), "weekend")
     joined = per_date.join(cal, "transaction_date", "inner")
     return joined.where(
         (F.col("weekend") & (F.col("total_transactions") > 0) & (F.col("weekend_transactions") == 0))

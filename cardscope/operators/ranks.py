@@ -13,7 +13,8 @@ of distinct values.  These operators rank values instead:
 
 The result tells, for each distinct value, how many values of its group are
 smaller (``before``), how many equal it (``cnt``) and the group size (``n``).
-Percentiles, tie-averaged ranks and quantile plots all read from it.
+Tie-averaged ranks and quantile plots read from it; percentiles need no full
+ranking and bracket their values instead.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardscope.operators.joins import attach_scalars
 from cardscope.session import shared_dir
 
 
@@ -32,35 +34,13 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-# Inputs whose estimated size is below this rank each group in one task;
-# larger ones take the range-partitioned path.  The session setting
-# ``cardscope.ranks.localLimitBytes`` overrides it.
-LOCAL_RANK_LIMIT_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a DataFrame's optimized plan, if available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def _local_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("cardscope.ranks.localLimitBytes", None)
-    return int(value) if value else LOCAL_RANK_LIMIT_BYTES
-
-
 def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (),
                 extra: Mapping[str, Column] | None = None,
                 partitions: int | None = None) -> DataFrame:
     """Distinct non-NULL values per group with ``cnt``, ``before`` and ``n``.
 
     ``extra`` adds per-value aggregates (for example the count of rows of one
-    sample) computed in the same grouping.  Inputs that Catalyst estimates
-    below the local limit are ranked with one window per group; larger ones
-    with the range-partitioned plan, whose tasks stay bounded however large
-    a group is.  Passing ``partitions`` forces the range-partitioned plan.
+    sample) computed in the same grouping.
     """
     keys = list(by)
     extra = dict(extra or {})
@@ -69,15 +49,6 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (),
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("cnt"), *[expr.alias(name) for name, expr in extra.items()])
     )
-    size = estimated_bytes(df)
-    if partitions is None and size is not None and size <= _local_limit(df):
-        group = Window.partitionBy(*keys)
-        return counted.select(
-            *keys, value, "cnt", *extra.keys(),
-            F.coalesce(F.sum("cnt").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).cast("bigint").alias("before"),
-            F.sum("cnt").over(group).cast("bigint").alias("n"),
-        )
     # Range bounds come from sampling, so two evaluations of the range
     # partitioning could disagree.  The partitioned distinct values are
     # therefore checkpointed (reliably, in the shared checkpoint folder) once,
@@ -119,33 +90,62 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
     return F.when(t >= 0.5, hi - diff * (F.lit(1.0) - t)).otherwise(lo + diff * t)
 
 
-def percentiles_from_ranks(ranks: DataFrame, value: str, ps: Mapping[str, float],
-                           by: Sequence[str] = ()) -> DataFrame:
-    """Linearly interpolated percentiles (position p * (n - 1)) from :func:`value_ranks`."""
-    keys = list(by)
-    aggs = []
-    for name, p in ps.items():
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        for side, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            covers = (F.col("before") <= k) & (k < F.col("before") + F.col("cnt"))
-            aggs.append(F.max(F.when(covers, F.col(value).cast("double"))).alias(f"_{name}_{side}"))
-    grouped = ranks.groupBy(*keys).agg(F.max("n").alias("n"), *aggs)
-    out = [*keys, "n"]
-    for name, p in ps.items():
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        t = pos - F.floor(pos)
-        out.append(_lerp(F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), t).alias(name))
-    return grouped.select(*out)
+# Rank error of the approximate percentiles that bracket the exact ones, as a share of the rows.
+BRACKET_ACCURACY = 10_000
 
 
 def exact_percentiles(df: DataFrame, value: str, ps: Mapping[str, float],
-                      by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
-    """Exact linearly interpolated percentiles per group (NULL values ignored).
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Exact linearly interpolated percentiles per group (position p * (n - 1), NULL values ignored).
 
     Returns the group keys, ``n`` (non-NULL values) and one column per entry
     of ``ps`` (name -> fraction).  Groups with no value do not appear.
+
+    Approximate percentiles bracket each exact one.  Values outside a bracket
+    are only counted, before any shuffle, so of each group only the few
+    thousandths of its values inside a bracket are sorted.
     """
-    return percentiles_from_ranks(value_ranks(df, value, by, partitions=partitions), value, ps, by)
+    keys, margin = list(by), 2 / BRACKET_ACCURACY
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    edges = [e for p in ps.values() for e in (max(p - margin, 0.0), min(p + margin, 1.0))]
+    brackets = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.percentile_approx("_v", edges, BRACKET_ACCURACY).alias("_edges"))
+    if keys:
+        renamed = brackets.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+        same = [rows[k].eqNullSafe(renamed[f"_of_{k}"]) for k in keys]
+        rows = rows.join(renamed, same).drop(*[f"_of_{k}" for k in keys])
+    else:
+        rows = attach_scalars(rows, brackets)
+
+    def zone(i: int) -> Column:
+        low, high = F.col("_edges")[2 * i], F.col("_edges")[2 * i + 1]
+        side = F.when(F.col("_v") < low, -1).when(F.col("_v") > high, 1).otherwise(0)
+        return F.struct(F.lit(i).alias("i"), side.alias("side"), F.when(side == 0, F.col("_v")).alias("inner"))
+
+    zones = rows.select(*keys, "n", "_v", F.explode(F.array(*[zone(i) for i in range(len(ps))])).alias("z"))
+    counted = zones.groupBy(*keys, "n", "z.i", "z.side", "z.inner").agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("low"), F.max("_v").alias("high"))
+    earlier = Window.partitionBy(*keys, "i").orderBy("side", "inner").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counted.withColumn("before", F.coalesce(F.sum("cnt").over(earlier), F.lit(0)))
+
+    def at(i: int, position: Column) -> Column:
+        """The value at a position; outside a bracket only the value next to it is known."""
+        last = F.col("before") + F.col("cnt") - 1
+        found = (F.when((F.col("side") <= 0) & (position == last), F.col("high"))
+                 .when((F.col("side") >= 0) & (position == F.col("before")), F.col("low"))
+                 .when((F.col("side") == 0) & position.between(F.col("before"), last), F.col("low")))
+        return F.max(F.when(F.col("i") == i, found.cast("double")))
+
+    out = []
+    for i, (name, p) in enumerate(ps.items()):
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        out += [at(i, F.floor(position)).alias(f"_{name}_lo"), at(i, F.ceil(position)).alias(f"_{name}_hi")]
+    grouped = ranked.groupBy(*keys, "n").agg(*out)
+    position = lambda p: F.lit(float(p)) * (F.col("n") - 1)
+    return grouped.select(*keys, "n", *[
+        _lerp(F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), position(p) - F.floor(position(p))).alias(name)
+        for name, p in ps.items()])
 
 
 def positions(ranks: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -157,9 +157,9 @@ def positions(ranks: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def dense_codes(df: DataFrame, value: str, code: str = "code") -> DataFrame:
-    """Number the distinct non-NULL values of a column from 0 in sorted order."""
+    """Number the distinct non-NULL labels of a column from 0 in sorted order."""
     distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
-    return value_ranks(distinct, value).select(value, F.col("before").alias(code))
+    return distinct.withColumn(code, (F.row_number().over(Window.orderBy(value)) - 1).cast("bigint"))
 
 
 def sorted_array_percentile(sorted_values: Column, p: float) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardscope.functions.numeric import chi2_sf, erfc, norm_ppf, normal_pdf
 from cardscope.operators.aggregates import safe_corr, zero_filled_grid
 from cardscope.operators.joins import attach_scalars
-from cardscope.operators.ranks import percentiles_from_ranks, positions, value_ranks
+from cardscope.operators.ranks import exact_percentiles, positions, value_ranks
 
 SUMMARY_PERCENTILES = {"p1": 0.01, "p5": 0.05, "p10": 0.10, "p25": 0.25, "p50": 0.50,
                        "p75": 0.75, "p90": 0.90, "p95": 0.95, "p99": 0.99}
@@ -33,7 +33,7 @@ def distribution_summary(df: DataFrame, col: str) -> DataFrame:
         F.when(F.var_pop(x) > 0, F.skewness(x)).alias("skewness"),
         F.when(F.var_pop(x) > 0, F.kurtosis(x)).alias("kurtosis"),
     )
-    pct = percentiles_from_ranks(value_ranks(df, col), col, SUMMARY_PERCENTILES).drop("n")
+    pct = exact_percentiles(df, col, SUMMARY_PERCENTILES).drop("n")
     joined = attach_scalars(moments, pct)
     return joined.select(
         F.col("count").cast("bigint").alias("count"), "mean",
@@ -148,7 +148,7 @@ def normality_test(df: DataFrame, col: str) -> DataFrame:
     )
     step5 = step4.select(
         "*",
-        (F.when(c("y") == 0, F.lit(1.0)).otherwise(c("y")) / c("alpha")).alias("ya"),
+        (c("y") / c("alpha")).alias("ya"),
         (F.signum(c("ratio")) * F.pow(F.abs(c("ratio")), 1.0 / 3.0)).alias("term2"),
     )
     step6 = step5.select(
@@ -188,20 +188,18 @@ def qq_points(series: DataFrame) -> DataFrame:
 def box_stats(groups: DataFrame) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR, and outliers per group.
 
-    ``groups`` has columns ``group_name`` and ``value``.  Everything is read
-    from the per-value rank table, so raw rows are shuffled once.
+    ``groups`` has columns ``group_name`` and ``value``.
     """
-    ranks = value_ranks(groups, "value", by=["group_name"])
-    q = percentiles_from_ranks(ranks, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75},
-                               by=["group_name"])
+    groups = groups.where(F.col("value").isNotNull())
+    q = exact_percentiles(groups, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["group_name"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("value").cast("double")
-    whiskers = ranks.join(F.broadcast(q), "group_name").groupBy("group_name").agg(
+    whiskers = groups.join(q, "group_name").groupBy("group_name").agg(
         F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"),
-        F.sum(F.when((v < lo_fence) | (v > hi_fence), F.col("cnt")).otherwise(0)).alias("outlier_count"),
+        F.count_if((v < lo_fence) | (v > hi_fence)).alias("outlier_count"),
     )
     return q.join(whiskers, "group_name").select(
         "group_name", F.col("n").cast("bigint").alias("count"), "q1", "median", "q3", "iqr",
@@ -282,13 +280,14 @@ def mann_whitney_test(df: DataFrame, value: str, flag: str) -> DataFrame:
     n1, n = F.col("n1").cast("double"), F.col("n").cast("double")
     n2 = n - n1
     u = F.col("r1") - n1 * (n1 + 1) / 2.0
-    sigma = F.sqrt(n1 * n2 / 12.0 * (n + 1 - F.col("ties") / (n * (n - 1))))
-    z = (F.abs(u - n1 * n2 / 2.0) - 0.5) / sigma
+    sigma = F.sqrt(n1 * n2 / 12.0 * (n + 1 - F.try_divide("ties", n * (n - 1))))
+    # NULL where a sample is empty or all values are equal.
+    z = F.try_divide(F.abs(u - n1 * n2 / 2.0) - 0.5, sigma)
     return totals.select(
         F.col("n1").alias("n_chargeback"),
         (F.col("n") - F.col("n1")).cast("bigint").alias("n_other"),
         u.alias("u_statistic"),
-        F.least(F.lit(1.0), erfc(z / math.sqrt(2.0))).alias("p_value"),
+        F.when(z.isNotNull(), F.least(F.lit(1.0), erfc(z / math.sqrt(2.0)))).alias("p_value"),
     )
 
 

@@ -156,6 +156,19 @@ def peak_hours(hourly: DataFrame, k: int = 3) -> DataFrame:
 
 # ------------------------------------------------------------------ country
 
+def country_rankings(metrics: DataFrame) -> DataFrame:
+    """Countries of :func:`country_metrics` ranked by USD volume, decline rate and mean amount, largest first.
+
+    Ties go to the larger volume, then to the country first in order.  The
+    table has one row for each country, so one task can rank it.
+    """
+    place = lambda by: F.row_number().over(Window.orderBy(F.desc_nulls_last(by), F.desc("usd_sum"), "country"))
+    return metrics.select(
+        "country", "usd_sum", "decline_rate", "usd_mean", place("usd_sum").alias("volume_rank"),
+        place("decline_rate").alias("decline_rank"),
+        F.when(F.col("usd_mean").isNotNull(), place("usd_mean")).alias("amount_rank"))
+
+
 def country_metrics(frame: DataFrame, min_count: int = 100) -> DataFrame:
     """Per country with at least ``min_count`` rows: rates and USD sum, mean and median."""
     usd = F.col("amount_usd")
@@ -268,6 +281,19 @@ def currency_counts(raw: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy()))
 
 
+def currency_cumulative_share(raw: DataFrame) -> DataFrame:
+    """Share of all rows, in percent, that the most used currencies hold together, currency by currency.
+
+    Rows without a currency count in the total only.
+    """
+    counts = raw.groupBy("currency").agg(F.count(F.lit(1)).alias("row_count"))
+    counts = counts.withColumn("total", F.sum("row_count").over(Window.partitionBy()))
+    order = Window.orderBy(F.desc("row_count"), "currency")
+    return counts.where(F.col("currency").isNotNull()).select(
+        "currency", "row_count", F.row_number().over(order).alias("rank"),
+        (F.sum("row_count").over(order) * 100.0 / F.col("total")).alias("cumulative_share_pct"))
+
+
 def currency_performance(frame: DataFrame, min_count: int = 50, k: int = 3) -> DataFrame:
     """Per currency with at least ``min_count`` rows: acceptance, USD sum and mean; best and worst ``k``."""
     usd = F.col("amount_usd")

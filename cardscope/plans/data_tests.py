@@ -118,8 +118,8 @@ def run_tests(spark: SparkSession, tests: list, store: TableStore,
     """Store each test's failing rows as its own table and report the failure counts.
 
     The not-null tests of a table share one scan: their failing rows are
-    written once, partitioned by test name, so each test's rows are the
-    partition folder ``test_name=<name>`` of that table.
+    written once, partitioned by test name, and each test's table is made from
+    its own partition.
     """
     results = []
     for test in tests:
@@ -129,6 +129,7 @@ def run_tests(spark: SparkSession, tests: list, store: TableStore,
             counts = {r["test_name"]: r["n"] for r in
                       stored.groupBy("test_name").agg(F.count(F.lit(1)).alias("n")).collect()}
             for name in test.names():
+                store.publish(stored.where(F.col("test_name") == name).drop("test_name"), "test_failures", name)
                 failures = counts.get(name, 0)
                 results.append((name, test.layer, test.table, failures, "pass" if failures == 0 else "fail"))
             continue

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.operators import isolation, outliers, profiling, quality, stats
-from cardscope.operators.joins import broadcast_if_small
 from cardscope.operators.ranks import dense_codes
 from cardscope.plans import analyses, chargebacks, frames, staging
 from cardscope.sources.schemas import ACCEPTANCE_COLUMNS
@@ -87,7 +86,7 @@ def encoded_frame(frame: DataFrame) -> DataFrame:
     for name in ("state", "country", "currency"):
         encoded = encoded.withColumn(f"__{name}", F.coalesce(F.col(name), F.lit("Unknown")))
         codes = dense_codes(encoded, f"__{name}", f"{name}_encoded")
-        encoded = encoded.join(broadcast_if_small(codes), f"__{name}", "left")
+        encoded = encoded.join(codes, f"__{name}", "left")
     return encoded
 
 
@@ -130,6 +129,9 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "table_profile": lambda i: profiling.table_profile(
         i.acceptance.sparkSession, {"acceptance_report": i.acceptance, "chargeback_report": i.chargebacks}),
     "missing_values": lambda i: profiling.missing_values(i.acceptance),
+    "completeness_summary": lambda i: profiling.completeness_summary(i.acceptance),
+    "country_rankings": lambda i: analyses.country_rankings(analyses.country_metrics(i.frame)),
+    "currency_cumulative_share": lambda i: analyses.currency_cumulative_share(i.acceptance),
     "missing_patterns": lambda i: profiling.missing_patterns(i.acceptance),
     "missing_correlation": lambda i: profiling.missing_correlation(i.acceptance),
     "missing_by_country": lambda i: profiling.missing_by_group(i.acceptance, "country"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,22 +22,12 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan a stored table by logical name.
-
-    A table stored as fewer splits than the cluster has task slots (one
-    large row group, say) would run every narrow step -- parsing the rates
-    JSON above all -- in a few tasks, and Catalyst pushes filters on derived
-    columns below any repartition.  Such a small table is therefore spread
-    over all slots and kept as a cached relation for the session, which both
-    parallelizes and stops the pushdown.  Tables with enough splits, as any
-    large table has, are scanned directly with column pruning and filter
-    pushdown into Parquet.
+    """A stored table by logical name, as a plain scan.
+
+    Every use reads the files as they are then, with only the columns and
+    row groups it needs.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_acceptance_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,38 +42,43 @@ def test_value_ranks_are_exact_across_partitions(spark):
     assert all(x.n == 3000 for x in r)
 
 
-def _scipy_normaltest(x):
-    """D'Agostino-Pearson K^2 as published (skew and kurtosis tests)."""
-    n = len(x)
-    m = x.mean()
-    m2, m3, m4 = (((x - m) ** k).mean() for k in (2, 3, 4))
-    g1, b2 = m3 / m2 ** 1.5, m4 / m2 ** 2
-    y = g1 * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1 if y == 0 else y
-    z1 = delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
-    e = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    xk = (b2 - e) / math.sqrt(var)
-    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + math.sqrt(1 + 4.0 / sb1 ** 2))
-    denom = 1 + xk * math.sqrt(2 / (a - 4.0))
-    term2 = math.copysign(((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0), denom)
-    z2 = (1 - 2 / (9.0 * a) - term2) / math.sqrt(2 / (9.0 * a))
-    k2 = z1 * z1 + z2 * z2
-    return k2, math.exp(-k2 / 2)
-
-
-def test_normality_test_matches_formula(spark):
-    x = np.random.default_rng(7).normal(3, 2, 500)
-    df = spark.createDataFrame([(float(v),) for v in x], "v double")
+# Serum cholesterol of 62 patients, the example in D'Agostino, Belanger and D'Agostino (1990),
+# which gives a skewness of 1.02, a kurtosis of 4.58 and K2 = 14.75.
+CHOLESTEROL = [
+    167, 184, 192, 198, 200, 202, 210, 211, 212, 215, 216, 217, 218, 220, 225, 225, 226, 230, 230, 230, 230,
+    231, 232, 232, 232, 234, 234, 236, 236, 238, 240, 243, 246, 247, 248, 254, 254, 254, 256, 256, 258, 263,
+    264, 267, 267, 267, 268, 270, 270, 272, 278, 278, 283, 285, 300, 300, 308, 327, 334, 336, 353, 393]
+
+
+def test_normality_test_of_published_example(spark):
+    df = spark.createDataFrame([(float(v),) for v in CHOLESTEROL], "v double")
     r = stats.normality_test(df, "v").first()
-    k2, p = _scipy_normaltest(x)
-    assert r.n == 500
-    assert math.isclose(r.statistic, k2, rel_tol=1e-9) and math.isclose(r.p_value, p, rel_tol=1e-9)
+    assert r.n == 62
+    assert abs(r.statistic - 14.75) < 0.005 and abs(r.p_value - 0.0006) < 5e-5
+
+
+def test_normality_test_of_symmetric_sample(spark):
+    """Without skewness only the kurtosis counts, whose statistic here is 3.14."""
+    df = spark.createDataFrame([(float(v),) for v in range(-10, 11)], "v double")
+    assert abs(stats.normality_test(df, "v").first().statistic - 3.14) < 0.005
+
+
+def test_mann_whitney_without_a_second_sample_or_spread(spark):
+    for rows in ([(1.0, False), (2.0, False)], [(1.0, True), (1.0, False)], [(1.0, True)]):
+        r = stats.mann_whitney_test(spark.createDataFrame(rows, "v double, f boolean"), "v", "f").first()
+        assert r.n_chargeback + r.n_other == len(rows) and r.p_value is None
+
+
+def test_percentiles_of_skewed_and_tied_values(spark):
+    rng = np.random.default_rng(11)
+    groups = {"wide": rng.lognormal(3, 4, 30_000), "tied": np.repeat([1.0, 2.0, 7.0], [5000, 1, 4999]),
+              "one": np.array([3.0]), "two": np.array([1.0, 4.0]), "ten": rng.normal(size=10), None: np.arange(7.0)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("none", None)]
+    ps = {"p0": 0.0, "p5": 0.05, "p50": 0.5, "p95": 0.95, "p100": 1.0}
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    for r in ranks.exact_percentiles(df, "v", ps, by=["g"]).collect():
+        expected = np.percentile(groups[r.g], [100 * p for p in ps.values()])
+        assert r.n == len(groups[r.g]) and np.allclose([r[name] for name in ps], expected, rtol=1e-12)
 
 
 def test_chi_square_matches_numpy(spark, small_dir):
@@ -199,16 +204,6 @@ def test_approximate_queries_within_bounds(spark, small_dir, name):
                 assert lo - 0.01 * len(x) - 1 <= p * len(x) <= hi + 0.01 * len(x) + 1
 
 
-def test_range_partitioned_ranks_equal_local_ranks(spark, small_dir):
-    from cardscope.plans import notebook
-    series = notebook.usd_series(jobs.notebook_frame(spark, small_dir))
-    local = ranks.value_ranks(series, "value", by=["series"])
-    ranged = ranks.value_ranks(series, "value", by=["series"], partitions=8)
-    cols = ["series", "value", "cnt", "before", "n"]
-    assert local.select(*cols).exceptAll(ranged.select(*cols)).count() == 0
-    assert ranged.select(*cols).exceptAll(local.select(*cols)).count() == 0
-
-
 def test_missing_correlation_matches_numpy(spark, odd_dir):
     raw = jobs.reports(spark, odd_dir).acceptance
     pdf = raw.toPandas().isna().astype(float)
