@@ -36,6 +36,8 @@ def test_rates_keep_their_text_and_reject_what_is_no_number(spark):
 def test_new_files_are_seen_in_the_same_session(spark, small_dir, tmp_path):
     table = tmp_path / "acceptance_report.parquet"
     table.mkdir()
+    for other in ("chargeback_report", "calendar"):
+        shutil.copy(f"{small_dir}/{other}.parquet", tmp_path)
     shutil.copy(f"{small_dir}/acceptance_report.parquet", table / "a.parquet")
     count = lambda: jobs.completeness_summary(spark, str(tmp_path)).first().row_count
     before = count()
