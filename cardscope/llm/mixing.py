@@ -100,10 +100,12 @@ def domain_rates(members: DataFrame, targets: np.ndarray, min_rate: float, max_r
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS,
                  id_col: str = "doc_id", text_col: str = "text", min_rate: float = 0.0,
-                 max_rate: float = 8.0, passes: float = 1.0) -> DataFrame:
+                 max_rate: float = float("inf"), passes: float = 1.0) -> DataFrame:
     """``id``, ``tokens``, ``domain`` (most probable), ``p`` by domain, ``rate`` and ``copies`` of each document.
 
-    ``passes`` is the size of the mixture in units of the corpus.  ``copies``
+    ``passes`` is the size of the mixture in units of the corpus.  Rates have no
+    upper limit unless ``max_rate`` sets one, which may leave rare domains below
+    their targets.  ``copies``
     rounds the rate up or down by a hash of the id, so that it equals the rate
     on average.
     """
