@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,16 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a compressed table in the shared folder and read again.
+
+    Smaller on disk than a checkpoint, and joins know its size.
+    """
+    path = f"{shared_dir(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def without_ids(rows: DataFrame, removed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``rows`` whose id is not among ``removed``'s; rows without an id stay."""
     gone = removed.select(F.col(id_col).alias("_removed_id"))

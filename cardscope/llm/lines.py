@@ -4,12 +4,13 @@ Lines are compared as sets of words by Jaccard similarity, exactly.  Each set's
 words are ordered from rare to common.  Two similar sets must share a word in
 their prefixes, the few rarest words of each, so only sets that meet in such a
 word are looked at.  Length and position filters drop pairs that cannot reach
-the similarity, and the whole sets of the remaining pairs are compared.
+the similarity, and so does the parity of each set's words over 64 bits: every
+differing bit stands for at least one word that only one of the sets holds.  The
+whole sets of the remaining pairs are read from the texts again and compared.
 
-Frequencies are counted over all lines, in a table of fixed size shared by words
-with equal hashes.  Its counts are never too low, so a word counted once occurs
-in one line only and needs no comparison, and any error in the order costs time
-but no match.
+Frequencies are counted over all texts, in a table of fixed size shared by words
+with equal hashes.  Its counts are never too low, so a word counted once needs no
+comparison, and any error in the order costs time but no match.
 
 Defined results: a line without words is never removed.  Lines with equal sets
 of words match.  Order is by document id, then line number; of matching lines
@@ -20,32 +21,35 @@ without an id take part after all others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscope.llm.corpus import materialise, read_table
+from cardscope.llm.corpus import read_table, stored
 from cardscope.llm.words import WORD_BYTES
 
 SIMILARITY = (4, 5)      # Jaccard similarity of at least 4/5
-COUNTED = 1 << 21        # entries of the frequency table
+COUNTED = 1 << 20        # entries of the frequency table
 SLICES = 32              # parts in which the table is summed
-CHUNK = 1 << 20          # bytes of text handled at once, unless one text is longer
+CHUNK = 1 << 19          # bytes of text handled at once, unless one line is longer
 NO_ID = (1 << 63) - 1
 
 _LINE_BYTES = bytes(10 if b == 10 else WORD_BYTES[b] for b in range(256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x100000001B3
+_HALF = np.uint64(32)
 
 
+@lru_cache(maxsize=4)
 def _powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
 
 
 def line_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Line number and 64-bit hash of each distinct word of each line.
+    """Line number and 64-bit hash of each word of ``text``, in order.
 
     A word's hash is a difference of running polynomial sums, so all words of a
     chunk are hashed together.
@@ -53,41 +57,87 @@ def line_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(text.translate(_LINE_BYTES), np.uint8)
     edge = np.diff(np.concatenate([[0], (data > 32).astype(np.int8), [0]]))
     start, end = np.nonzero(edge == 1)[0], np.nonzero(edge == -1)[0]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * _powers(len(data), _BASE)[:-1])]) \
-        if len(data) else np.zeros(1, np.uint64)
-    words = (sums[end] - sums[start]) * _powers(len(data), pow(_BASE, -1, 1 << 64))[start]
-    words = (words ^ (words >> np.uint64(32))) * _ODD
+    room = 1 << max(len(data), CHUNK).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * _powers(room, _BASE)[:len(data)], out=sums[1:])
+    words = (sums[end] - sums[start]) * _powers(room, pow(_BASE, -1, 1 << 64))[start]
+    words = (words ^ (words >> _HALF)) * _ODD
     words ^= words >> np.uint64(29)
-    line = np.searchsorted(np.nonzero(data == 10)[0], start)
-    order = np.lexsort((words, line))
-    line, words = line[order], words[order]
+    return np.searchsorted(np.nonzero(data == 10)[0], start), words * _ODD
+
+
+def word_sets(text: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lines with words, where each one's set starts, its name, and the sets' words from rare to common.
+
+    Words rank by ``rarity`` (0 to 255) and then by the upper half of their hash.
+    """
+    line, words = line_words(text)
+    upper = words >> _HALF
+    key = (line.astype(np.uint64) << np.uint64(40)) | (rarity[upper % np.uint64(COUNTED)].astype(np.uint64) << _HALF) | upper
+    order = np.argsort(key)
+    sorted_key, sorted_words = key[order], words[order]
+    if ((sorted_key[1:] == sorted_key[:-1]) & (sorted_words[1:] != sorted_words[:-1])).any():
+        order = np.lexsort((words, key))             # different words with equal upper halves
+        sorted_words = words[order]
+    line = line[order]
     new = np.ones(len(line), bool)
-    new[1:] = (line[1:] != line[:-1]) | (words[1:] != words[:-1])
-    return line[new], words[new]
-
-
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list, list[bytes]]]:
-    """Documents (first column) and their texts (second), a bounded number of bytes at a time."""
-    docs, texts, held = [], [], 0
-    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-        text = text.as_py() or b""
-        if docs and held + len(text) > CHUNK:
-            yield docs, texts
-            docs, texts, held = [], [], 0
-        docs.append(doc)
-        texts.append(text)
-        held += len(text) + 1
-    if docs:
-        yield docs, texts
-
-
-def word_frequencies(texts: DataFrame) -> np.ndarray:
-    """In how many lines the words of each table entry occur, over all documents."""
+    new[1:] = (line[1:] != line[:-1]) | (sorted_words[1:] != sorted_words[:-1])
+    line, words = line[new], sorted_words[new]
+    first = np.nonzero(np.diff(line, prepend=-1))[0]
+    names = np.add.reduceat((words ^ (words >> np.uint64(31))) * _ODD, first) if len(first) else words
+    return line[first], first, names, words
+
+
+def _pieces(texts: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+    """Row, number of the first line, and bytes of each text, long texts cut between lines."""
+    for row, text in enumerate(texts):
+        at = line = 0
+        while at <= len(text):
+            end = text.find(b"\n", at + CHUNK) if len(text) - at > CHUNK else -1
+            piece = text[at:end] if end >= 0 else text[at:]
+            yield row, line, piece
+            if end < 0:
+                break
+            at, line = end + 1, line + piece.count(b"\n") + 1
+
+
+def _chunks(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Joined pieces of texts, and for each piece its row, its first line in the text and in the chunk."""
+    held, size = [], 0
+    for piece in _pieces(texts):
+        if held and size + len(piece[2]) > CHUNK:
+            yield _joined(held)
+            held, size = [], 0
+        held.append(piece)
+        size += len(piece[2]) + 1
+    if held:
+        yield _joined(held)
+
+
+def _joined(held: list[tuple[int, int, bytes]]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    rows, lines, pieces = zip(*held)
+    return (b"\n".join(pieces), np.array(rows), np.array(lines),
+            np.cumsum([0] + [p.count(b"\n") + 1 for p in pieces[:-1]]))
+
+
+def _bytes(column: pa.Array) -> list[bytes]:
+    return [t or b"" for t in column.to_pylist()]
+
+
+def word_rarity(texts: DataFrame) -> np.ndarray:
+    """How common the words of each table entry are in all ``texts``: 0 for one occurrence, to 255."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTED, np.int64)
+        counts = np.zeros(COUNTED, np.uint32)
+        waiting, n = [], 0
         for batch in batches:
-            for _, some in _chunks(batch):
-                counts += np.bincount(line_words(b"\n".join(some))[1] % np.uint64(COUNTED), minlength=COUNTED)
+            for text, *_ in _chunks(_bytes(batch.column(0))):
+                waiting.append((line_words(text)[1] >> _HALF) % np.uint64(COUNTED))
+                n += len(waiting[-1])
+                if n > COUNTED:
+                    counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTED).astype(np.uint32)
+                    waiting, n = [], 0
+        if n:
+            counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTED).astype(np.uint32)
         if counts.any():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(SLICES), pa.int32()), pa.array([c.tobytes() for c in np.split(counts, SLICES)])],
@@ -97,56 +147,55 @@ def word_frequencies(texts: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in tables:
             for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[k] = sums.get(k, 0) + np.frombuffer(part.as_py(), np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-            names=["slice", "counts"])
+                sums[k] = sums.get(k, 0) + np.frombuffer(part.as_py(), np.uint32).astype(np.int64)
+        ranks = [np.minimum(np.ceil(8 * np.log2(np.maximum(s, 1))), 255).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())],
+                                         names=["slice", "counts"])
 
     schema = "slice int, counts binary"
-    parts = texts.mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
-    total = np.zeros((SLICES, COUNTED // SLICES), np.int64)
+    parts = texts.select("text").mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
+    ranks = np.zeros((SLICES, COUNTED // SLICES), np.uint8)
     for part in parts:
-        total[part["slice"]] = np.frombuffer(part["counts"], np.int64)
-    return total.reshape(-1)
+        ranks[part["slice"]] = np.frombuffer(part["counts"], np.uint8)
+    return ranks.reshape(-1)
 
 
-def line_sets(texts: DataFrame, counts: np.ndarray, similarity: tuple[int, int]) -> DataFrame:
-    """``doc``, ``line``, ``size``, ``set_name`` and ``words`` of each line with words.
+def line_sets(texts: DataFrame, rarity: np.ndarray, similarity: tuple[int, int]) -> DataFrame:
+    """Each line with words: ``doc``, ``home``, ``line``, ``size``, ``set_name``, ``parity`` and ``prefix``.
 
-    ``words`` run from rare to common.  They are NULL where the prefix holds no
-    word of another line.
+    ``prefix`` holds NULL in place of words that no other line has.
     """
     num, den = similarity
-    shared_counts = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 31) - 1).astype(np.uint32))
+    shared_rarity = texts.sparkSession.sparkContext.broadcast(rarity)
+    names = ["doc", "home", "line", "size", "set_name", "parity", "prefix"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared_counts.value
+        table = shared_rarity.value
         for batch in batches:
-            for docs, some in _chunks(batch):
-                line, words = line_words(b"\n".join(some))
+            docs, homes = (batch.column(k).to_numpy() for k in (0, 1))
+            for text, rows, lines, before in _chunks(_bytes(batch.column(2))):
+                line, first, set_names, words = word_sets(text, table)
                 if not len(line):
                     continue
-                seen = table[words % np.uint64(COUNTED)]
-                order = np.lexsort((words, seen, line))
-                line, words, seen = line[order], words[order], seen[order]
-                first = np.nonzero(np.diff(line, prepend=-1))[0]
-                size = np.diff(np.append(first, len(line)))
-                place = np.arange(len(line)) - np.repeat(first, size)
-                prefix = size - -(-num * size // den) + 1
-                meets = np.add.reduceat((seen > 1) & (place < np.repeat(prefix, size)), first) > 0
-                name = np.add.reduceat((words ^ (words >> np.uint64(31))) * _ODD, first)
-                before = np.cumsum([0] + [t.count(b"\n") + 1 for t in some])
-                doc = np.searchsorted(before, line[first], "right") - 1
-                kept = np.repeat(meets, size)
-                offsets = np.concatenate([[0], np.cumsum(np.where(meets, size, 0))]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets, mask=np.append(~meets, False)),
-                                                 pa.array(words[kept].view(np.int64)))
+                size = np.diff(np.append(first, len(words)))
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), first)
+                length = size + -(num * size // den) - (num * size % den > 0) + 1
+                place = np.arange(len(words)) - np.repeat(first, size)
+                inside = place < np.repeat(length, size)
+                upper = (words >> _HALF)[inside]
+                alone = table[upper % np.uint64(COUNTED)] == 0
+                alone[1:] |= (upper[1:] == upper[:-1]) & (place[inside][1:] > 0)
+                prefix = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(length)).astype(np.int32)),
+                    pa.array(upper.astype(np.uint32).view(np.int32), mask=alone))
+                piece = np.searchsorted(before, line, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([docs[d] for d in doc], pa.int64()), pa.array(line[first] - before[doc]),
-                     pa.array(size.astype(np.int32)), pa.array(name.view(np.int64)), lists],
-                    names=["doc", "line", "size", "set_name", "words"])
+                    [pa.array(docs[rows[piece]]), pa.array(homes[rows[piece]]), pa.array(line - before[piece] + lines[piece]),
+                     pa.array(size.astype(np.int32)), pa.array(set_names.view(np.int64)), pa.array(parity.view(np.int64)),
+                     prefix], names=names)
 
-    return texts.mapInArrow(each, "doc bigint, line bigint, size int, set_name bigint, words array<bigint>")
+    return texts.select("doc", "home", "text").mapInArrow(
+        each, "doc bigint, home bigint, line bigint, size int, set_name bigint, parity bigint, prefix array<int>")
 
 
 def _reaches(shared: Column, a: Column, b: Column, similarity: tuple[int, int]) -> Column:
@@ -155,20 +204,51 @@ def _reaches(shared: Column, a: Column, b: Column, similarity: tuple[int, int])
     return shared * (num + den) >= (a + b) * num
 
 
-def similar_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Pairs (``x``, ``y``) of names of different ``sets`` (``set_name``, ``size``, ``words``) that are similar."""
+def meeting_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs (``x``, ``y``) of names of different ``sets`` that may be similar."""
     num, den = similarity
-    prefix = F.col("size") - F.ceil(F.col("size") * num / den).cast("int") + 1
-    posted = sets.select("set_name", "size", F.posexplode(F.slice("words", F.lit(1), prefix)).alias("place", "word"))
-    a = posted.select("word", F.col("set_name").alias("x"), F.col("size").alias("xs"), F.col("place").alias("xp"))
-    b = posted.select("word", F.col("set_name").alias("y"), F.col("size").alias("ys"), F.col("place").alias("yp"))
-    ordered = (F.col("xs") < F.col("ys")) | ((F.col("xs") == F.col("ys")) & (F.col("x") < F.col("y")))
-    left = F.least(F.col("xs") - F.col("xp"), F.col("ys") - F.col("yp"))
-    met = (a.join(b, "word").where(ordered & (F.col("xs") * den >= F.col("ys") * num)
-                                   & _reaches(left, F.col("xs"), F.col("ys"), similarity))
-           .select("x", "y").distinct())
-    words = lambda side: sets.select(F.col("set_name").alias(side), F.col("words").alias(f"{side}w"))
-    both = met.join(words("x"), "x").join(words("y"), "y")
+    posted = sets.select("set_name", "size", "parity", F.posexplode("prefix").alias("place", "word")).where("word IS NOT NULL")
+    a = posted.select("word", *[F.col(c).alias(f"x_{c}") for c in ("set_name", "size", "parity", "place")])
+    b = posted.select("word", *[F.col(c).alias(f"y_{c}") for c in ("set_name", "size", "parity", "place")])
+    xs, ys = F.col("x_size"), F.col("y_size")
+    ordered = (xs < ys) | ((xs == ys) & (F.col("x_set_name") < F.col("y_set_name")))
+    left = F.least(xs - F.col("x_place"), ys - F.col("y_place"))
+    differing = F.bit_count(F.col("x_parity").bitwiseXOR(F.col("y_parity")))
+    return (a.join(b, "word")
+            .where(ordered & (xs * den >= ys * num) & (differing * (num + den) <= (xs + ys) * (den - num))
+                   & _reaches(left, xs, ys, similarity))
+            .select(F.col("x_set_name").alias("x"), F.col("y_set_name").alias("y")).distinct())
+
+
+def words_of_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_name`` and ``words`` of the ``wanted`` sets (``home`` of a text that has it, ``set_name``)."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        level = np.zeros(COUNTED, np.uint8)
+        for batch in batches:
+            for text, names in zip(_bytes(batch.column(0)), batch.column(1)):
+                names = np.sort(names.values.to_numpy().view(np.uint64))
+                for piece, *_ in _chunks([text]):
+                    _, first, found, words = word_sets(piece, level)
+                    size = np.diff(np.append(first, len(words)))
+                    kept = np.isin(found, names)
+                    lists = pa.ListArray.from_arrays(
+                        pa.array(np.append(0, np.cumsum(size[kept])).astype(np.int32)),
+                        pa.array(words[np.repeat(kept, size)].view(np.int64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(found[kept].view(np.int64)), lists], names=["set_name", "words"])
+
+    by_text = wanted.groupBy("home").agg(F.collect_set("set_name").alias("names"))
+    return (texts.join(by_text, "home").select("text", "names")
+            .mapInArrow(each, "set_name bigint, words array<bigint>")
+            .groupBy("set_name").agg(F.first("words").alias("words")))
+
+
+def similar_sets(texts: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs (``x``, ``y``) of names of different ``sets`` of the ``texts`` that are similar."""
+    met = stored(meeting_sets(sets, similarity))
+    named = met.select(F.explode(F.array("x", "y")).alias("set_name")).distinct()
+    words = stored(words_of_sets(texts, sets.join(named, "set_name").select("first.home", "set_name")))
+    side = lambda name: words.select(F.col("set_name").alias(name), F.col("words").alias(f"{name}w"))
+    both = met.join(side("x"), "x").join(side("y"), "y")
     return both.where(_reaches(F.size(F.array_intersect("xw", "yw")), F.size("xw"), F.size("yw"), similarity)
                       ).select("x", "y")
 
@@ -180,18 +260,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``n_links`` adds up, over the document's lines, the other distinct sets of
     words that each is similar to.
     """
-    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc"),
+    doc = F.col(id_col).cast("bigint")
+    texts = docs.select(F.coalesce(doc, F.lit(NO_ID)).alias("doc"), F.coalesce(doc, F.xxhash64(text_col)).alias("home"),
                         F.col(text_col).cast("binary").alias("text"))
-    counts = word_frequencies(texts)
-    lines = materialise(line_sets(texts, counts, similarity))
+    lines = stored(line_sets(texts, word_rarity(texts), similarity))
     place = F.struct("doc", "line")
-    sets = materialise(lines.where("words IS NOT NULL").groupBy("set_name", "size").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("words").alias("words")))
-    pairs = materialise(similar_sets(sets, similarity))
+    sets = stored(lines.groupBy("set_name", "size", "parity").agg(
+        F.min(F.struct("doc", "line", "home")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("prefix").alias("prefix")))
+    pairs = stored(similar_sets(texts, sets, similarity))
     both = pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y")))
-    linked = (both.join(sets.select(F.col("set_name").alias("y"), "first"), "y")
+    places = sets.select("set_name", "n", F.struct("first.doc", "first.line").alias("first"))
+    linked = (both.join(places.select(F.col("set_name").alias("y"), "first"), "y")
               .groupBy(F.col("x").alias("set_name")).agg(F.min("first").alias("other"), F.count(F.lit(1)).alias("links")))
-    settled = (sets.join(linked, "set_name", "left").where("n > 1 OR links > 0")
+    settled = (places.join(linked, "set_name", "left").where("n > 1 OR links > 0")
                .select("set_name", F.least("first", "other").alias("earliest"), F.coalesce("links", F.lit(0)).alias("links")))
     return (lines.select("doc", "line", "set_name").join(settled, "set_name")
             .groupBy("doc").agg(F.sum("links").alias("n_links"),

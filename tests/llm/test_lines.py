@@ -60,3 +60,14 @@ def test_report_covers_stored_documents(spark, odd_dir):
     rows = {r.doc_id: r for r in found.collect()}
     assert set(rows) == set(stored)
     assert all(rows[i].n_lines == (t or "").count("\n") + 1 for i, t in stored.items())
+
+
+def test_long_texts_are_cut_between_lines(monkeypatch):
+    monkeypatch.setattr(lines, "CHUNK", 10)
+    texts = [b"one two three four five\nsix\n\nseven eight\nnine\n", b"", b"\n" * 25, b"short"]
+    found = {}
+    for text, rows, numbers, before in lines._chunks(texts):
+        starts = list(before) + [text.count(b"\n") + 1]
+        for row, number, a, b in zip(rows, numbers, starts, starts[1:]):
+            found.update({(row, number + k): line for k, line in enumerate(text.split(b"\n")[a:b])})
+    assert found == {(i, n): line for i, t in enumerate(texts) for n, line in enumerate(t.split(b"\n"))}
