@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardscope.plans import data_tests, enrichment, frames, marts, models, notebook, staging
+from cardscope.plans import data_tests, enrichment, frames, marts, models, notebook, reviews, staging
 from cardscope.session import configure
 from cardscope.sources.calendar import validate_calendar
 from cardscope.sources.store import TableStore
@@ -99,6 +99,36 @@ def chargeback_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.chargeback_by_source(enriched_plan(reports(spark, tables_dir)))
 
 
+def risk_factor_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.risk_factor_rates(enriched_plan(reports(spark, tables_dir)))
+
+
+def unrealized_chargeback_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.unrealized_chargeback_exposure(enriched_plan(reports(spark, tables_dir)))
+
+
+def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What both reports say together about each payment key."""
+    r = reports(spark, tables_dir)
+    return reviews.report_reconciliation(staging.stage_acceptance(r.acceptance), staging.stage_chargebacks(r.chargebacks))
+
+
+def validated_payments(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the payments that pass every column test, and the rejected ones with their reasons."""
+    store = store or TableStore(spark)
+    judged = store.publish(reviews.judged_payments(staging.stage_acceptance(reports(spark, tables_dir).acceptance)),
+                           "staging", "judged_payments")
+    store.publish(judged.where("size(reasons) > 0"), "quarantine", "rejected_payments")
+    return store.publish(judged.where("size(reasons) = 0").drop("reasons"), "staging", "validated_payments")
+
+
+def complete_usd_amounts(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the daily exchange rates and fill in the USD amounts that staging could not convert."""
+    staged = staging.stage_acceptance(reports(spark, tables_dir).acceptance)
+    rates = (store or TableStore(spark)).publish(reviews.daily_rates(staged), "staging", "daily_exchange_rates")
+    return reviews.complete_usd_amounts(staged, rates)
+
+
 def conversion_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.conversion_failure_reasons(reports(spark, tables_dir).acceptance)
 
@@ -136,6 +166,12 @@ def analysis_inputs(spark: SparkSession, tables_dir: str) -> notebook.Inputs:
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notebook.run_analysis("table_profile", analysis_inputs(spark, tables_dir))
 
+def amount_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("amount_distributions", analysis_inputs(spark, tables_dir))
+
+def describe_timestamp_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notebook.run_analysis("describe_timestamp_column", analysis_inputs(spark, tables_dir))
+
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notebook.run_analysis("missing_values", analysis_inputs(spark, tables_dir))
 

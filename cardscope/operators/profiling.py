@@ -149,6 +149,20 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
+def describe_timestamp(df: DataFrame, column: str) -> DataFrame:
+    """count, mean, range and quartiles of a timestamp column without zone."""
+    when = F.col(column).cast("timestamp_ntz")
+    micros = df.select(when.alias("at"), F.unix_micros(when.cast("timestamp")).alias("us"))
+    moment = lambda c: F.timestamp_micros(F.round(c).cast("bigint")).cast("timestamp_ntz")
+    # A decimal mean is exact; a double sum of microseconds would not be.
+    overall = micros.agg(F.count("us").alias("count"), F.avg(F.col("us").cast("decimal(20,0)")).alias("mean"),
+                         F.min("at").alias("min"), F.max("at").alias("max"))
+    quartiles = exact_percentiles(micros, "us", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("n")
+    return attach_scalars(overall, quartiles).select(
+        F.lit(column).alias("column_name"), "count", moment("mean").alias("mean"), "min",
+        *[moment(p).alias(p) for p in ("p25", "p50", "p75")], "max")
+
+
 def _text_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))

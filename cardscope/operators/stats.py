@@ -43,15 +43,18 @@ def distribution_summary(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def histogram(series: DataFrame, bins: int = 50) -> DataFrame:
+def histogram(series: DataFrame, bins: int = 50, density: bool = False) -> DataFrame:
     """Equal-width histogram per series over its own range, empty bins included.
 
     ``series`` has columns ``series`` and ``value``.  Bin edges are
     ``lo + i * w``; a value belongs to the bin with lower <= value < upper and
     the maximum to the last bin.  With a zero range everything is in bin 0.
+    With ``density``, a column of that name is the share of values per unit of
+    width (NULL for a zero range).
     """
     data = series.where(F.col("value").isNotNull())
-    ranges = data.groupBy("series").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    ranges = data.groupBy("series").agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
+                                        F.count("value").alias("n"))
     ranges = ranges.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     v, lo, w = F.col("value"), F.col("lo"), F.col("w")
     guess = F.least(F.floor((v - lo) / w), F.lit(bins - 1))
@@ -59,15 +62,17 @@ def histogram(series: DataFrame, bins: int = 50) -> DataFrame:
     adjusted = (F.when(v < lo + guess * w, guess - 1)
                 .when((v >= lo + (guess + 1) * w) & (guess < bins - 1), guess + 1)
                 .otherwise(guess))
-    binned = (data.join(F.broadcast(ranges), "series")
+    binned = (data.join(F.broadcast(ranges.drop("n")), "series")
               .withColumn("bin", F.when(w > 0, adjusted).otherwise(F.lit(0)).cast("int"))
               .groupBy("series", "bin").agg(F.count(F.lit(1)).alias("row_count")))
-    grid = ranges.select("series", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    grid = ranges.select("series", "lo", "w", "n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    share = F.try_divide(F.coalesce("row_count", F.lit(0)).cast("double"), F.col("n") * F.col("w")).alias("density")
     return (grid.join(binned, ["series", "bin"], "left")
             .select("series", F.col("bin").cast("int").alias("bin"),
                     (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
                     (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
-                    F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+                    F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+                    *([share] if density else [])))
 
 
 # Beyond this many bandwidths the Gaussian kernel underflows to exactly 0.0 in

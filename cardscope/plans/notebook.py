@@ -80,6 +80,16 @@ def amount_series(frame: DataFrame) -> DataFrame:
     )).alias("e")).select("e.*")
 
 
+def amount_distributions(i: Inputs) -> DataFrame:
+    """USD histograms with density per payment state, and with and without a chargeback."""
+    def grouped(rows: DataFrame, key: str, bins: int) -> DataFrame:
+        series = rows.where(F.col(key).isNotNull()).select(
+            F.col(key).cast("string").alias("series"), F.col("amount_usd").alias("value"))
+        return stats.histogram(series, bins, density=True).select(
+            F.lit(key).alias("grouping"), F.col("series").alias("group_value"), "bin", "lower", "upper", "row_count", "density")
+    return grouped(i.frame, "state", 30).unionByName(grouped(i.cb_frame, "has_chargeback", 50))
+
+
 def encoded_frame(frame: DataFrame) -> DataFrame:
     """The frame with state, country and currency label-encoded (NULL as ``Unknown``)."""
     encoded = frame
@@ -136,6 +146,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "missing_correlation": lambda i: profiling.missing_correlation(i.acceptance),
     "missing_by_country": lambda i: profiling.missing_by_group(i.acceptance, "country"),
     "describe_numeric_columns": lambda i: profiling.describe_numeric(i.frame, ["amount", "amount_usd"]),
+    "describe_timestamp_column": lambda i: profiling.describe_timestamp(i.acceptance, "date_time"),
     "describe_text_columns": lambda i: profiling.describe_text(i.acceptance, TEXT_COLUMNS),
     "column_cardinality": lambda i: profiling.column_cardinality(i.acceptance, TEXT_COLUMNS),
     "column_cardinality_approx": lambda i: profiling.column_cardinality(
@@ -154,6 +165,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     # distributions, outliers, correlation and tests
     "distribution_summary": lambda i: stats.distribution_summary(i.frame, "amount_usd"),
     "amount_histogram": lambda i: stats.histogram(amount_series(i.frame), bins=50),
+    "amount_distributions": amount_distributions,
     "kernel_density": lambda i: stats.kernel_density(i.frame, "amount_usd"),
     "normality_test": lambda i: stats.normality_test(i.frame, "amount_usd"),
     "qq_points": lambda i: stats.qq_points(usd_series(i.frame)),
