@@ -30,9 +30,13 @@ MATURE_BINS = ["120-150d", "150-180d", "180-210d", "210d+"]
 MATURITY_DAYS = 120
 
 
-def with_age(cb_frame: DataFrame) -> DataFrame:
-    """Add ``age``: whole days from ``date_time`` to the latest ``date_time`` of the frame."""
-    latest = cb_frame.agg(F.max("date_time").alias("__latest"))
+def with_age(cb_frame: DataFrame, frame: DataFrame | None = None) -> DataFrame:
+    """Add ``age``: whole days from ``date_time`` to the latest ``date_time`` of the frame.
+
+    ``frame``, the payments that ``cb_frame`` was joined from, has the same
+    latest time and gives it without the join.
+    """
+    latest = (cb_frame if frame is None else frame).agg(F.max("date_time").alias("__latest"))
     return (attach_scalars(cb_frame, latest)
             .withColumn("age", elapsed_days("date_time", "__latest").cast("bigint")))
 
@@ -64,6 +68,19 @@ def chargeback_age_profile(aged: DataFrame) -> DataFrame:
         "cb_min", "cb_q1", "cb_median", "cb_q3", "cb_max")
 
 
+def counts_by_age(aged: DataFrame) -> DataFrame:
+    """Payments, accepted payments and chargebacks per date and age.
+
+    The trends and the projection all derive from this small table, so payments
+    and chargeback records are joined once.
+    """
+    return aged.groupBy(F.to_date("date_time").alias("date"), "age").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("state") == "ACCEPTED").alias("accepted"),
+        F.count_if(_cb()).alias("chargebacks"),
+        F.max("date_time").alias("latest"))
+
+
 def chargeback_age_cohorts(aged: DataFrame) -> DataFrame:
     """Chargebacks, payments and rate per right-closed age bin; empty bins left out."""
     binned = aged.withColumn("age_bin", cut_bins(F.col("age"), COHORT_EDGES, COHORT_LABELS))
@@ -73,21 +90,26 @@ def chargeback_age_cohorts(aged: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("chargebacks") / F.col("payments")))
 
 
-def chargeback_projection(aged: DataFrame, overview: DataFrame,
+def chargeback_projection(counts: DataFrame, overview: DataFrame,
                           maturity_days: int = MATURITY_DAYS) -> DataFrame:
     """Chargebacks still to come on young payments, projected from mature cohorts.
 
-    ``projected_rate`` is the chargeback rate over the mature bins that hold a
-    chargeback; young payments (age below ``maturity_days``) are assumed to
-    end at that rate.  NULL projections when no mature bin exists.
+    ``counts`` comes from :func:`counts_by_age`.  ``projected_rate`` is the
+    chargeback rate over the mature bins that hold a chargeback; young payments
+    (age below ``maturity_days``) are assumed to end at that rate.  NULL
+    projections when no mature bin exists.
     """
-    cohorts = chargeback_age_cohorts(aged)
-    mature = cohorts.where(F.col("age_bin").isin(MATURE_BINS) & (F.col("chargebacks") > 0)).agg(
-        F.try_divide(F.sum("chargebacks").cast("double"), F.sum("payments")).alias("projected_rate"))
-    young = aged.where(F.col("age") < maturity_days).agg(
-        F.try_divide(F.count_if(_cb()).cast("double"), F.count(F.lit(1))).alias("young_rate"),
-        F.count_if(F.col("state") == "ACCEPTED").cast("bigint").alias("young_accepted"))
-    joined = attach_scalars(attach_scalars(mature, young), overview)
+    young = F.col("age") < maturity_days
+    bins = counts.groupBy(cut_bins(F.col("age"), COHORT_EDGES, COHORT_LABELS).alias("age_bin")).agg(
+        F.sum("chargebacks").alias("chargebacks"), F.sum("payments").alias("payments"),
+        *[F.sum(F.when(young, F.col(c))).alias(f"young_{c}") for c in ("chargebacks", "payments", "accepted")])
+    mature = F.col("age_bin").isin(MATURE_BINS) & (F.col("chargebacks") > 0)
+    rates = bins.agg(
+        F.try_divide(F.sum(F.when(mature, F.col("chargebacks"))).cast("double"),
+                     F.sum(F.when(mature, F.col("payments")))).alias("projected_rate"),
+        F.try_divide(F.sum("young_chargebacks").cast("double"), F.sum("young_payments")).alias("young_rate"),
+        F.coalesce(F.sum("young_accepted"), F.lit(0)).cast("bigint").alias("young_accepted"))
+    joined = attach_scalars(rates, overview)
     additional = F.col("young_accepted") * (F.col("projected_rate") - F.col("young_rate"))
     return joined.select(
         "projected_rate", "young_rate", "young_accepted",
@@ -118,31 +140,30 @@ def chargeback_amounts(cb_frame: DataFrame) -> DataFrame:
         "has_chargeback", "row_count", "mean_usd", "median_usd", "p95_all")
 
 
-def daily_chargeback_trend(cb_frame: DataFrame, projection: DataFrame,
+def daily_chargeback_trend(counts: DataFrame, projection: DataFrame,
                            maturity_days: int = MATURITY_DAYS) -> DataFrame:
     """Daily chargeback rate with a 7-row moving average; recent days carry the projected rate."""
-    rows = cb_frame.where(F.col("date_time").isNotNull())
-    daily = (rows.groupBy(F.to_date("date_time").alias("date"))
-             .agg(F.count_if(_cb()).cast("bigint").alias("chargebacks"),
-                  F.count(F.lit(1)).alias("payments"))
+    daily = (counts.where(F.col("date").isNotNull()).groupBy("date")
+             .agg(F.sum("chargebacks").cast("bigint").alias("chargebacks"),
+                  F.sum("payments").cast("bigint").alias("payments"), F.max("latest").alias("latest"))
              .withColumn("rate", F.col("chargebacks") / F.col("payments"))
-             .withColumn("ma7_rate", rolling_mean("rate", "date")))
-    latest = rows.agg(F.max("date_time").alias("__latest"))
-    cut = F.col("__latest") - F.expr(f"INTERVAL {int(maturity_days)} DAYS")
-    joined = attach_scalars(attach_scalars(daily, latest), projection.select("projected_rate"))
+             .withColumn("ma7_rate", rolling_mean("rate", "date"))
+             .withColumn("latest", F.max("latest").over(Window.partitionBy())))
+    cut = F.col("latest") - F.expr(f"INTERVAL {int(maturity_days)} DAYS")
+    joined = attach_scalars(daily, projection.select("projected_rate"))
     recent = F.col("date").cast("timestamp_ntz") >= cut
     return joined.select("date", "chargebacks", "payments", "rate", "ma7_rate",
                          F.when(recent, F.col("projected_rate")).alias("projected_rate"))
 
 
-def monthly_chargeback_trend(aged: DataFrame, projection: DataFrame,
+def monthly_chargeback_trend(counts: DataFrame, projection: DataFrame,
                              maturity_days: int = MATURITY_DAYS) -> DataFrame:
     """Per calendar month: chargebacks, payments, rate and mean age; young months get the projection."""
-    monthly = (aged.where(F.col("date_time").isNotNull())
-               .groupBy(F.trunc(F.to_date("date_time"), "month").alias("month"))
-               .agg(F.count_if(_cb()).cast("bigint").alias("chargebacks"),
-                    F.count(F.lit(1)).alias("payments"),
-                    F.avg("age").alias("mean_age"))
+    monthly = (counts.where(F.col("date").isNotNull())
+               .groupBy(F.trunc("date", "month").alias("month"))
+               .agg(F.sum("chargebacks").cast("bigint").alias("chargebacks"),
+                    F.sum("payments").cast("bigint").alias("payments"),
+                    (F.sum(F.col("age") * F.col("payments")) / F.sum("payments")).alias("mean_age"))
                .withColumn("rate", F.col("chargebacks") / F.col("payments")))
     joined = attach_scalars(monthly, projection.select("projected_rate"))
     return joined.select("month", "chargebacks", "payments", "rate", "mean_age",

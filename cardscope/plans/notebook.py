@@ -47,7 +47,11 @@ class Inputs:
 
     @cached_property
     def aged(self) -> DataFrame:
-        return chargebacks.with_age(self.cb_frame)
+        return chargebacks.with_age(self.cb_frame, self.frame)
+
+    @cached_property
+    def age_counts(self) -> DataFrame:
+        return chargebacks.counts_by_age(self.aged)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -56,7 +60,7 @@ class Inputs:
     @cached_property
     def projection(self) -> DataFrame:
         return chargebacks.chargeback_projection(
-            self.aged, chargebacks.chargeback_overview(self.acceptance, self.chargebacks))
+            self.age_counts, chargebacks.chargeback_overview(self.acceptance, self.chargebacks))
 
 
 def usd_series(frame: DataFrame) -> DataFrame:
@@ -218,8 +222,8 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "chargeback_by_country": lambda i: chargebacks.chargeback_by_key(i.cb_frame, "country", 50, 10),
     "chargeback_by_currency": lambda i: chargebacks.chargeback_by_key(i.cb_frame, "currency", 50, 8),
     "chargeback_amounts": lambda i: chargebacks.chargeback_amounts(i.cb_frame),
-    "daily_chargeback_trend": lambda i: chargebacks.daily_chargeback_trend(i.cb_frame, i.projection),
-    "monthly_chargeback_trend": lambda i: chargebacks.monthly_chargeback_trend(i.aged, i.projection),
+    "daily_chargeback_trend": lambda i: chargebacks.daily_chargeback_trend(i.age_counts, i.projection),
+    "monthly_chargeback_trend": lambda i: chargebacks.monthly_chargeback_trend(i.age_counts, i.projection),
     "acceptance_chargeback_correlation": lambda i: chargebacks.acceptance_chargeback_correlation(
         i.frame, i.cb_frame, i.metrics),
 }
