@@ -144,7 +144,7 @@ def isolation_outliers(df: DataFrame, col: str, key: str, trees: int = 100,
     rows = df.where(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias(col))
     n = rows.count()
     psi = min(max_samples, n)
-    leaves = fit_forest(df.where(F.col(col).isNotNull()), col, trees, max_samples, seed)
+    leaves = fit_forest(rows, col, trees, max_samples, seed)
     # The model is bounded by trees * psi leaves, independent of the data size.
     points, mean_path = forest_step_function(leaves.toPandas(), trees)
     norm = float(average_path_length(psi)) if psi > 1 else 1.0
