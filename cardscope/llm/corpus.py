@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cardscope.session import shared_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table as a plain scan, so that filters and columns reach Parquet."""
@@ -27,11 +29,18 @@ def materialise(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a compressed table in the shared folder and read again.
 
-    Smaller on disk than a checkpoint, and joins know its size.
+    Smaller on disk than a checkpoint, and joins know its size.  The shuffle files
+    behind it are deleted at once, as only the table is read from then on.
     """
-    path = f"{shared_dir(df.sparkSession)}/step-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/step-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def without_ids(rows: DataFrame, removed: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -27,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardscope.llm.corpus import materialise, read_table
+from cardscope.llm.corpus import read_table, stored
 
 WINDOW = 50
 GRAM = 24
 LONGEST_RUN = 32         # windows; below WINDOW, so that a run's two ends cover its text
+PLACE = 2 * LONGEST_RUN  # a run's place is start * PLACE + 2 * (windows - 1) + whether it is known
 CHUNK = 1 << 21          # bytes whose names are held at once
 
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
@@ -132,27 +133,48 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    names = ["doc", "start", "windows", "bucket", "context", "known"]
+    names = ["doc", "place", "bucket", "context"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole = [t.as_py() or b"" for t in batch.column(1)]
             for chunk in _chunks(batch.column(0).to_pylist(), whole):
                 runs = settle_here(text_runs(*chunk))
+                runs["place"] = runs["start"] * PLACE + 2 * (runs["windows"] - 1) + runs["known"]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs[n].view(np.int64) if runs[n].dtype == np.uint64 else runs[n]) for n in names],
                     names=names)
 
     return texts.where("doc IS NOT NULL").mapInArrow(
-        each, "doc bigint, start bigint, windows bigint, bucket bigint, context bigint, known boolean")
+        each, "doc bigint, place bigint, bucket bigint, context bigint")
+
+
+def run_windows(places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of the runs at ``places``."""
+    at = np.array(places, np.int64)
+    return at // PLACE, at % PLACE // 2 + 1
+
+
+def _settled(texts: DataFrame) -> DataFrame:
+    """``doc``, ``covered`` and ``places`` of the runs found in earlier documents, and of those still open.
+
+    A run is open if other documents share its bucket with another text.
+    """
+    same, bucket = Window.partitionBy("bucket", "context").orderBy("doc"), Window.partitionBy("bucket")
+    differ = lambda c: F.min(c).over(bucket) != F.max(c).over(bucket)
+    return (_runs(texts)
+            .withColumn("covered", (F.col("place") % 2 == 1) | (F.first("doc").over(same) < F.col("doc")))
+            .withColumn("mixed", differ("context") & differ("doc"))
+            .where("covered OR mixed").groupBy("doc", "covered").agg(F.collect_list("place").alias("places")))
 
 
 def _refined(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """Windows of ``open_runs`` (``doc``, ``runs``) whose text occurs in an earlier document."""
+    """``doc`` and ``places`` of the windows of ``open_runs`` whose text occurs in an earlier document."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                starts = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs])
+            for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+                first, windows = run_windows(places)
+                starts = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
                 for at in range(0, len(text), CHUNK):
                     some = starts[(starts >= at) & (starts < at + CHUNK)]
                     if len(some):
@@ -161,37 +183,29 @@ def _refined(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
                             [pa.array(np.full(len(some), doc)), pa.array(some), pa.array(names[some - at].view(np.int64))],
                             names=["doc", "start", "name"])
 
-    windows = texts.join(open_runs, "doc").select("doc", "text", "runs").mapInArrow(
+    windows = texts.join(open_runs, "doc").select("doc", "text", "places").mapInArrow(
         each, "doc bigint, start bigint, name bigint")
     return (windows.withColumn("first_doc", F.min("doc").over(Window.partitionBy("name")))
-            .where("first_doc < doc").select("doc", "start", F.lit(1).cast("bigint").alias("windows")))
+            .where("first_doc < doc").groupBy("doc").agg(F.collect_list(F.col("start") * PLACE).alias("places")))
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc`` and ``runs`` (``start``, ``windows``) of the windows that occur in earlier documents."""
+    """``doc`` and ``places`` of the runs of windows that occur in earlier documents."""
     texts = _texts(docs, id_col, text_col)
-    ordered = Window.partitionBy("bucket").orderBy("context", "doc")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same = Window.partitionBy("bucket", "context").orderBy("doc")
-    marked = (_runs(texts)
-              .withColumn("mixed", F.first("context").over(whole) != F.last("context").over(whole))
-              .withColumn("covered", F.col("known") | (F.first("doc").over(same) < F.col("doc"))))
-    found = materialise(marked.where("covered OR mixed").groupBy("doc", "covered")
-                        .agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
-    refined = (_refined(texts, found.where("NOT covered")).groupBy("doc")
-               .agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
-    return (found.where("covered").select("doc", "runs").unionByName(refined)
-            .groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs")))
-
-
-def removed_spans(runs: list[dict]) -> np.ndarray:
-    """Maximal spans (start, end) of bytes that the windows of ``runs`` cover."""
-    if not runs:
+    found = stored(_settled(texts))
+    refined = stored(_refined(texts, found.where("NOT covered")))
+    return (found.where("covered").select("doc", "places").unionByName(refined)
+            .groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places")))
+
+
+def removed_spans(places: list[int] | None) -> np.ndarray:
+    """Maximal spans (start, end) of bytes that the windows of the runs at ``places`` cover."""
+    if not places:
         return np.zeros((0, 2), int)
-    spans = np.array(sorted((r["start"], r["start"] + r["windows"] + WINDOW - 1) for r in runs))
-    reach = np.maximum.accumulate(spans[:, 1])
-    new = np.append(True, spans[1:, 0] > reach[:-1])
-    return np.column_stack([spans[new, 0], reach[np.append(np.nonzero(new)[0][1:] - 1, len(spans) - 1)]])
+    start, windows = run_windows(sorted(places))
+    reach = np.maximum.accumulate(start + windows + WINDOW - 1)
+    new = np.append(True, start[1:] > reach[:-1])
+    return np.column_stack([start[new], reach[np.append(np.nonzero(new)[0][1:] - 1, len(start) - 1)]])
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -200,9 +214,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 text = text.as_py() or b""
-                spans = removed_spans(runs).tolist()
+                spans = removed_spans(places).tolist()
                 cuts = [0, *(x for span in spans for x in span), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
                 rows.append((doc, len(text), [{"start": a, "end": b} for a, b in spans],
@@ -214,7 +228,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                  names=["doc", "n_bytes", "spans", "kept_sha256", "kept"][:len(rows[0])])
 
     joined = _texts(docs, id_col, text_col).join(repeated_windows(docs, id_col, text_col), "doc", "left")
-    return joined.select("doc", "text", "runs").mapInArrow(
+    return joined.select("doc", "text", "places").mapInArrow(
         each, "doc bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept_sha256 string"
         + ", kept binary" * keep_text)
 
