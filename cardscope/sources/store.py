@@ -39,6 +39,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def new_version_id() -> str:
     """A version name that sorts by creation time."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardscope.plans.staging import stage_acceptance
 from cardscope.session import configure
 from cardscope.sources.schemas import ACCEPTANCE_SCHEMA
-from cardscope.sources.store import list_dir, path_exists
+from cardscope.sources.store import list_dir, path_exists, remove_dir
 
 
 def read_acceptance_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None):
@@ -76,34 +76,47 @@ def daily_totals(staged: DataFrame) -> DataFrame:
     )
 
 
-def _batch_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    versions = []
-    for name in list_dir(spark, table_dir):
-        if name.startswith("batch=") and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            versions.append((int(name[len("batch="):].split("-")[0]), f"{table_dir}/{name}"))
-    return sorted(versions)
+KEPT_VERSIONS = 5        # versions of the daily table that a running stream leaves for readers
+
+
+def _latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
+    """The newest committed version, or the newest from a batch before ``before``."""
+    for name in reversed(list_dir(spark, table_dir)):
+        if (name.startswith("batch=") and (before is None or int(name[len("batch="):].split("-")[0]) < before)
+                and path_exists(spark, f"{table_dir}/{name}/_SUCCESS")):
+            return f"{table_dir}/{name}"
+    return None
 
 
 def read_daily_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest committed version of the daily table, or None before the first batch."""
-    versions = _batch_versions(spark, table_dir)
-    return spark.read.parquet(versions[-1][1]) if versions else None
+    latest = _latest_version(spark, table_dir)
+    return spark.read.parquet(latest) if latest else None
 
 
 def upsert_daily(table_dir: str):
-    """A ``foreachBatch`` function merging changed days into a new table version."""
+    """A ``foreachBatch`` function merging changed days into a new table version.
+
+    Of the versions it has written itself, it keeps the last ``KEPT_VERSIONS``.
+    """
+    written: list[str] = []
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = [path for bid, path in _batch_versions(spark, table_dir) if bid < batch_id]
-        changed = changed.select(*DAILY_COLUMNS)
+        previous = _latest_version(spark, table_dir, before=batch_id)
+        # Used twice below; kept so that the stateful aggregation runs once.
+        changed = changed.select(*DAILY_COLUMNS).persist()
+        merged = changed
         if previous:
-            current = spark.read.parquet(previous[-1])
+            current = spark.read.parquet(previous)
             keys = changed.select(F.col("txn_date").alias("__d"))
-            kept = current.join(keys, current["txn_date"].eqNullSafe(keys["__d"]), "left_anti")
-            changed = kept.unionByName(changed)
+            merged = current.join(keys, current["txn_date"].eqNullSafe(keys["__d"]), "left_anti").unionByName(changed)
         target = f"{table_dir}/batch={batch_id:020d}-{uuid.uuid4().hex[:8]}"
-        changed.coalesce(1).write.mode("errorifexists").parquet(target)
+        merged.coalesce(1).write.mode("errorifexists").parquet(target)
+        changed.unpersist()
+        written.append(target)
+        while len(written) > KEPT_VERSIONS:
+            remove_dir(spark, written.pop(0))
 
     return merge
 

@@ -70,8 +70,29 @@ def test_levels_and_dashboard_totals_agree(spark, small_dir):
     assert dash == txns.count() == totals[0].n
 
 
-def test_dashboard_master_rates(spark, small_dir):
-    dash = jobs.dashboard_master(spark, small_dir)
-    assert len(dash.columns) == 8 + 3 + 26 + 20 - 3 + 3
-    bad = dash.where(F.col("acceptance_rate_pct") > 100).count()
-    assert bad == 0
+def test_dashboard_master_rates(spark):
+    """Eight payments of one group, with every derived column worked out by hand."""
+    flags = ["is_accepted", "is_declined", "is_chargeback", "is_high_value_txn", "cvv_missing",
+             "is_high_risk_time_txn", "fx_declined", "fx_chargeback"]
+    rows = [  # USD amount, local amount, then the flags in the order above
+        (3_000_000, 4_000_000, 1, 0, 1, 1, 1, 0, 0, 1), (1_000_000, 1_000_000, 1, 0, 0, 1, 0, 0, 0, 0),
+        (500_000, 500_000, 1, 0, 0, 1, 0, 1, 0, 0), (250_000, 250_000, 1, 0, 0, 0, 1, 0, 0, 0),
+        (250_000, 250_000, 1, 0, 1, 0, 0, 0, 0, 0), (2_000_000, 2_500_000, 0, 1, 0, 0, 1, 0, 1, 0),
+        (500_000, 1_000_000, 0, 1, 0, 0, 0, 1, 0, 0), (500_000, 500_000, 0, 1, 0, 0, 0, 0, 1, 0)]
+    txns = spark.createDataFrame(rows, ["usd", "local", *flags]).select(
+        F.col("usd").cast("decimal(10,2)").alias("transaction_amount_usd"), F.col("local").cast("float").alias("transaction_amount"),
+        *[F.col(c).cast("boolean").alias(c) for c in flags[:6]], *flags[6:],
+        F.expr("timestamp_ntz'2024-03-02 10:15:00'").alias("transaction_datetime"), F.expr("date'2024-03-02'").alias("transaction_date"),
+        F.lit("DE").alias("card_country"), F.lit("EUR").alias("transaction_currency"), F.lit("web").alias("transaction_source"),
+        F.lit("old").alias("transaction_age_bucket"), F.lit("high").alias("transaction_amount_usd_bucket"),
+        F.lit(True).alias("is_weekend_transaction"), F.lit(1).cast("decimal(28,18)").alias("transaction_fx_rate"))
+    row = marts.dashboard_master(txns).first().asDict()
+    expected = {
+        "acceptance_rate_pct": 62.5, "decline_rate_pct": 37.5, "chargeback_rate_pct": 40.0,
+        "acceptance_volume_pct": 62.5, "chargeback_volume_rate_pct": 40.625, "high_value_rate_pct": 37.5,
+        "cvv_missing_rate_pct": 37.5, "weekend_rate_pct": 100.0, "high_risk_time_rate_pct": 25.0,
+        "high_value_no_cvv_rate_pct": 33.33, "weekend_high_value_rate_pct": 37.5,
+        "cvv_missing_chargeback_rate_pct": 33.3333, "fx_impact_pct": 20.0, "fx_decline_contribution_pct": 66.67,
+        "fx_chargeback_contribution_pct": 50.0, "total_volume_millions_usd": 8.0, "accepted_volume_millions_usd": 5.0,
+        "chargeback_volume_millions_usd": 3.25, "is_business_hours": True, "is_weekend_flag": 1}
+    assert {c: float(row[c]) if isinstance(v, float) else row[c] for c, v in expected.items()} == expected
