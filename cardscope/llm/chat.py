@@ -1,18 +1,19 @@
 """Chat conversations formatted into training windows of bounded length.
 
 Each turn is wrapped in markers; marker text inside a turn is escaped, so that
-the format reads back exactly.  Prefix sums of the turns' tokens cut a
-conversation between turns into spans.  A window holds the conversation's system
-turn, the last turns of the span before as history, and the span itself.  Loss
-applies to assistant turns of the span only, so that a target repeated as
-history is learnt once.
+the format reads back exactly.  A window holds the conversation's system turn,
+as many earlier turns as still fit as history, and its new turns.  Loss applies
+to new assistant turns only, so that a target repeated as history is learnt once.
 
-The token budget of a window is split into fixed shares for the system turn, the
-history, and the span.  Turns longer than ``TURN_SHARE`` of the budget form a
-span of their own, are never repeated, and may exceed the budget; no text is cut.
+Windows are filled turn by turn while the system turn, a share of history and
+the new turns stay within the token budget.  The system turn counts with its
+real length and is always repeated.  No text is cut: a window exceeds the budget
+only where one turn, together with the system turn, does.
 
-Prefix sums run within blocks of turn numbers and then over the blocks' sums, so
-that a conversation with very many turns is shared between tasks.
+A turn's place is the number of the conversation's tokens before it.  These sums
+run within blocks of turn numbers and then over the blocks' sums, and windows are
+filled within stretches of a fixed number of tokens, so that a conversation with
+very many turns is shared between tasks.
 
 Defined results: NULL roles and texts are empty.  Turns are ordered by turn
 number, then role, then text, NULL numbers first.  Repeated rows are repeated
@@ -27,11 +28,10 @@ from pyspark.sql import functions as F
 from cardscope.llm.corpus import read_table
 
 BUDGET = 2048            # tokens in a window
-SYSTEM_SHARE = 0.125     # of the budget, for the retained system turn
-HISTORY_SHARE = 0.25     # of the budget, for repeated turns
-TURN_SHARE = 0.25        # of the budget, from which a turn stands alone
+HISTORY_SHARE = 0.25     # of the budget, kept free for repeated turns
 MARKER_TOKENS = 4        # tokens of the markers around each turn
 BLOCK_TURNS = 256        # turn numbers whose prefix sums are taken in one task
+STRETCH = 8              # budgets of tokens that are cut into windows in one task
 
 START, BREAK, END = "<turn ", ">\n", "</turn>\n"
 ORDER = ("turn", "role", "text")
@@ -60,24 +60,46 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left")
     return left.join(renamed, same, how).drop(*[f"_{k}" for k in keys])
 
 
-def _spans(turns: DataFrame, budget: int) -> DataFrame:
-    """Add ``span``, which grows along a conversation and changes wherever a window begins."""
-    stride = int(budget * (1 - SYSTEM_SHARE - HISTORY_SHARE - TURN_SHARE))
-    alone = F.col("tokens") > int(budget * TURN_SHARE)
-    turns = (turns.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
-             .withColumn("alone", alone.cast("bigint"))
-             .withColumn("short", F.when(alone, 0).otherwise(F.col("tokens"))))
-    sums = turns.groupBy("conv_id", "block").agg(F.sum("alone").alias("a"), F.sum("short").alias("s"))
+def _places(turns: DataFrame) -> DataFrame:
+    """Add ``at``, the tokens of the conversation before each turn."""
+    turns = turns.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
     before = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("block")).rowsBetween(
         Window.unboundedPreceding, -1)
-    sums = sums.select("conv_id", "block", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in "as"])
+    sums = (turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("sum"))
+            .select("conv_id", "block", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("before")))
     inside = Window.partitionBy("conv_id", "block").orderBy(*[F.asc_nulls_first(c) for c in ORDER]).rowsBetween(
         Window.unboundedPreceding, 0)
-    turns = turns.withColumn("alone_to", F.sum("alone").over(inside)).withColumn("short_to", F.sum("short").over(inside))
-    # Two steps for each turn that stands alone: one before it and one after it.
-    breaks = 2 * (F.col("alone_to") + F.col("a")) - F.col("alone")
-    filled = F.floor((F.col("short_to") + F.col("s") - F.col("short")) / stride)
-    return _join(turns, sums, ["conv_id", "block"]).withColumn("span", breaks + filled)
+    turns = turns.withColumn("inside", F.sum("tokens").over(inside) - F.col("tokens"))
+    return _join(turns, sums, ["conv_id", "block"]).withColumn("at", F.col("before") + F.col("inside"))
+
+
+def _oldest(end: Column, budget: int) -> Column:
+    """The first place from which all turns up to ``end`` fit into a window with the ``system`` turn."""
+    return end - budget + F.when(F.col("system.at") < end - budget, F.col("system.tokens")).otherwise(0)
+
+
+def _cut(turns: DataFrame, systems: DataFrame, budget: int) -> DataFrame:
+    """Windows (``begin`` of the history, ``window`` where new turns start, ``last`` new turn, ``end``)."""
+    new = F.struct("at", (F.col("at") + F.col("tokens")).alias("end"))
+    stretches = (turns.groupBy("conv_id", F.floor(F.col("at") / (STRETCH * budget)).alias("stretch"))
+                 .agg(F.array_sort(F.collect_list(new)).alias("places")))
+    fields = ("window", "last", "end")
+    closed = lambda s: F.concat(s["done"], F.array(F.struct(*[s[f].alias(f) for f in fields])))
+
+    def add(s: Column, t: Column) -> Column:
+        oldest = _oldest(t["end"], budget)
+        begin = F.least(t["at"], F.greatest(oldest, t["at"] - int(budget * HISTORY_SHARE)))
+        state = lambda begin, window, done: F.struct(
+            begin.alias("begin"), window.alias("window"), t["at"].alias("last"), t["end"].alias("end"), done.alias("done"))
+        return (F.when(s["begin"] >= oldest, state(s["begin"], s["window"], s["done"]))
+                .otherwise(state(begin, t["at"], F.when(s["window"].isNull(), s["done"]).otherwise(closed(s)))))
+
+    start = F.struct(*[F.lit(None).cast("bigint").alias(f) for f in ("begin", *fields)],
+                     F.array().cast("array<struct<window:bigint,last:bigint,end:bigint>>").alias("done"))
+    return (_join(stretches, systems, ["conv_id"])
+            .select("conv_id", "system", F.explode(F.aggregate("places", start, add, closed)).alias("cut"))
+            .select("conv_id", "system", "cut.*")
+            .withColumn("begin", F.greatest(F.lit(0), F.least("window", _oldest(F.col("end"), budget)))))
 
 
 def chat_windows(conversations: DataFrame, budget: int = BUDGET) -> DataFrame:
@@ -89,44 +111,32 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET) -> DataFrame:
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    turns = _spans(turns.withColumn("tokens", count_tokens(F.col("text")) + MARKER_TOKENS), budget)
-    turns = turns.select(
-        "conv_id", "span", "tokens", "alone", *ORDER,
-        F.concat(F.lit(START), F.url_encode("role"), F.lit(BREAK)).alias("head"), escape(F.col("text")).alias("body"))
-
-    along = Window.partitionBy("conv_id").orderBy("span")
-    spans = turns.groupBy("conv_id", "span").agg(F.lit(1)).select(
-        "conv_id", "span", F.lead("span").over(along).alias("next"))
-    from_end = Window.partitionBy("conv_id", "span").orderBy(*[F.desc_nulls_last(c) for c in ORDER]).rowsBetween(
-        Window.unboundedPreceding, 0)
-    turns = _join(turns.withColumn("tokens_left", F.sum("tokens").over(from_end)), spans, ["conv_id", "span"])
-
-    item = F.struct(*ORDER, "head", "body")
-    retained = (F.col("role") == "system") & (F.col("tokens") <= int(budget * SYSTEM_SHARE))
-    systems = (turns.where(retained).groupBy("conv_id")
-               .agg(F.min(F.struct("span", item.alias("item"))).alias("system")))
-    again = (~retained & (F.col("alone") == 0) & F.col("next").isNotNull()
-             & (F.col("tokens_left") <= int(budget * HISTORY_SHARE)))
-    placed = turns.select("conv_id", F.explode(F.when(again, F.array(
-        F.struct(F.col("span").alias("window"), F.lit(2).alias("part")),
-        F.struct(F.col("next").alias("window"), F.lit(1).alias("part")),
-    )).otherwise(F.array(F.struct(F.col("span").alias("window"), F.lit(2).alias("part"))))).alias("at"),
-        item.alias("item")).select("conv_id", "at.window", "at.part", "item")
-    kept = (_join(spans, systems, ["conv_id"], "inner").where("span > system.span")
-            .select("conv_id", F.col("span").alias("window"), F.lit(0).alias("part"), F.col("system.item").alias("item")))
-
+    turns = _places(turns.withColumn("tokens", count_tokens(F.col("text")) + MARKER_TOKENS)).select(
+        "conv_id", "at", "tokens", "role", F.concat(F.lit(START), F.url_encode("role"), F.lit(BREAK)).alias("head"),
+        escape(F.col("text")).alias("body"), F.floor(F.col("at") / budget).alias("part"))
+    systems = (turns.where("role = 'system'").groupBy("conv_id")
+               .agg(F.min(F.struct("at", "tokens", "role", "head", "body")).alias("system")))
+    cut = _cut(turns, systems, budget)
+
+    item = ("at", "role", "head", "body")
+    parts = F.sequence(F.floor(F.col("begin") / budget), F.floor(F.col("last") / budget))
+    placed = (_join(turns, cut.select("conv_id", "window", "begin", "end", F.explode(parts).alias("part")),
+                    ["conv_id", "part"], "inner")
+              .where("at >= begin AND at < end").select("conv_id", "window", F.struct(*item).alias("item")))
+    kept = cut.where("system.at < begin").select(
+        "conv_id", "window", F.struct(*[F.col(f"system.{c}") for c in item]).alias("item"))
     windows = placed.unionByName(kept).groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(F.struct("part", "item"))).alias("turns"))
-    whole = lambda t: F.concat(t["item"]["head"], t["item"]["body"], F.lit(END))
+        F.array_sort(F.collect_list("item")).alias("turns"))
+    whole = lambda t: F.concat(t["head"], t["body"], F.lit(END))
     joined = lambda ts: F.array_join(F.transform(ts, whole), "")
-    windows = windows.withColumn("repeated_chars", F.length(joined(F.filter("turns", lambda t: t["part"] < 2))))
+    windows = windows.withColumn("repeated_chars", F.length(joined(F.filter("turns", lambda t: t["at"] < F.col("window")))))
     # Running positions of the turns, and the bodies of new assistant turns at them.
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("loss"))
 
     def advance(state: Column, t: Column) -> Column:
-        target = (t["part"] == 2) & (t["item"]["role"] == "assistant")
-        body = F.struct((state["at"] + F.length(t["item"]["head"])).alias("start"),
-                        F.length(t["item"]["body"]).alias("length"))
+        target = (t["at"] >= F.col("window")) & (t["role"] == "assistant")
+        body = F.struct((state["at"] + F.length(t["head"])).alias("start"),
+                        F.length(t["body"]).alias("length"))
         return F.struct((state["at"] + F.length(whole(t))).alias("at"),
                         F.when(target, F.concat(state["loss"], F.array(body))).otherwise(state["loss"]).alias("loss"))
 

@@ -62,5 +62,16 @@ def test_windows_of_tricky_and_long_conversations(spark, budget):
     assert tokens <= budget
 
 
+def test_long_system_turn_is_in_every_window(spark):
+    system = "rule " * 900
+    rows = [(1, 0, "system", system)] + [(1, i, ("assistant", "user")[i % 2], f"t{i} " * 100) for i in range(1, 40)]
+    windows = chat.chat_windows(spark.createDataFrame(rows, SCHEMA)).withColumn("tokens", chat.count_tokens(F.col("text")))
+    found = windows.collect()
+    assert len(found) > 1
+    assert all(w.text.startswith(f"<turn system>\n{system}</turn>\n") and w.text.count("<turn system>") == 1 for w in found)
+    # Markers are counted as more tokens here than in the budget: "<turn user>" and "</turn>" have eight.
+    assert all(w.tokens - 4 * w.text.count("</turn>") <= chat.BUDGET for w in found)
+
+
 def test_no_conversations(spark):
     assert chat.chat_report(spark.createDataFrame([], SCHEMA)).count() == 0
