@@ -7,7 +7,9 @@ to new assistant turns only, so that a target repeated as history is learnt once
 
 Windows are filled turn by turn while the system turn, a share of history and
 the new turns stay within the token budget.  The system turn counts with its
-real length and is always repeated.  No text is cut: a window exceeds the budget
+real length and is always repeated.  The turn before the first new one is
+repeated wherever both fit, also a long one, so that an answer comes with its
+question.  No text is cut: a window exceeds the budget
 only where one turn, together with the system turn, does.
 
 A turn's place is the number of the conversation's tokens before it.  These sums
@@ -80,25 +82,30 @@ def _oldest(end: Column, budget: int) -> Column:
 
 def _cut(turns: DataFrame, systems: DataFrame, budget: int) -> DataFrame:
     """Windows (``begin`` of the history, ``window`` where new turns start, ``last`` new turn, ``end``)."""
-    new = F.struct("at", (F.col("at") + F.col("tokens")).alias("end"))
-    stretches = (turns.groupBy("conv_id", F.floor(F.col("at") / (STRETCH * budget)).alias("stretch"))
-                 .agg(F.array_sort(F.collect_list(new)).alias("places")))
+    # The last turn of a stretch also goes to the next one, which starts where that turn ends.
+    length, end = STRETCH * budget, F.col("at") + F.col("tokens")
+    stretches = (turns.select("conv_id", F.struct("at", end.alias("end")).alias("place"), F.explode(F.array_distinct(
+        F.array(F.floor(F.col("at") / length), F.floor(end / length)))).alias("stretch"))
+        .groupBy("conv_id", "stretch").agg(F.array_sort(F.collect_list("place")).alias("places")))
     fields = ("window", "last", "end")
     closed = lambda s: F.concat(s["done"], F.array(F.struct(*[s[f].alias(f) for f in fields])))
 
     def add(s: Column, t: Column) -> Column:
         oldest = _oldest(t["end"], budget)
-        begin = F.least(t["at"], F.greatest(oldest, t["at"] - int(budget * HISTORY_SHARE)))
+        history = F.least(s["last"], F.greatest(oldest, t["at"] - int(budget * HISTORY_SHARE)))
+        begin = F.when(s["last"] >= oldest, history).otherwise(t["at"])
         state = lambda begin, window, done: F.struct(
             begin.alias("begin"), window.alias("window"), t["at"].alias("last"), t["end"].alias("end"), done.alias("done"))
-        return (F.when(s["begin"] >= oldest, state(s["begin"], s["window"], s["done"]))
+        before = F.struct(s["begin"], s["window"], t["at"].alias("last"), t["end"].alias("end"), s["done"])
+        return (F.when(t["at"] < F.col("stretch") * length, before)
+                .when(s["begin"] >= oldest, state(s["begin"], s["window"], s["done"]))
                 .otherwise(state(begin, t["at"], F.when(s["window"].isNull(), s["done"]).otherwise(closed(s)))))
 
     start = F.struct(*[F.lit(None).cast("bigint").alias(f) for f in ("begin", *fields)],
                      F.array().cast("array<struct<window:bigint,last:bigint,end:bigint>>").alias("done"))
     return (_join(stretches, systems, ["conv_id"])
             .select("conv_id", "system", F.explode(F.aggregate("places", start, add, closed)).alias("cut"))
-            .select("conv_id", "system", "cut.*")
+            .select("conv_id", "system", "cut.*").where("window IS NOT NULL")
             .withColumn("begin", F.greatest(F.lit(0), F.least("window", _oldest(F.col("end"), budget)))))
 
 

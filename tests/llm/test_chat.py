@@ -73,5 +73,22 @@ def test_long_system_turn_is_in_every_window(spark):
     assert all(w.tokens - 4 * w.text.count("</turn>") <= chat.BUDGET for w in found)
 
 
+def test_long_questions_stay_with_their_answers(spark):
+    size = lambda i: (40, 1000, 1500, 300)[i // 2 % 4] if i % 2 == 0 else (350, 90, 500)[i % 3]
+    rows = [(1, i, ("user", "assistant")[i % 2], f"t{i} " + "w " * size(i)) for i in range(120)]
+    rows += [(2, 0, "user", "w " * 1500), (2, 1, "assistant", "w " * 300), (2, 2, "user", "why")]
+    windows = chat.chat_windows(spark.createDataFrame(rows, SCHEMA)).orderBy("conv_id", "window").collect()
+    assert [w.repeated_chars for w in windows if w.conv_id == 2] == [0]
+    seen = 0
+    for w in windows[:-1]:
+        numbers = [int(t.split(">\n")[1].split()[0][1:]) for t in w.text.split("</turn>\n")[:-1]]
+        assert numbers == list(range(numbers[0], numbers[-1] + 1))
+        first = w.text[:w.repeated_chars].count("</turn>") + numbers[0]
+        assert first == seen
+        assert first == 0 or numbers[0] < first         # any two neighbours fit into one window here
+        seen = numbers[-1] + 1
+    assert seen == 120
+
+
 def test_no_conversations(spark):
     assert chat.chat_report(spark.createDataFrame([], SCHEMA)).count() == 0
