@@ -13,9 +13,11 @@ with equal hashes.  Its counts are never too low, so a word counted once needs n
 comparison, and any error in the order costs time but no match.
 
 Defined results: a line without words is never removed.  Lines with equal sets
-of words match.  Order is by document id, then line number; of matching lines
-the later one goes, judged on the input.  NULL texts have one empty line.  Rows
-without an id take part after all others.
+of words match.  Order is by document id, then a hash of the text, then line
+number; of matching lines the later one goes, judged on the input.  NULL texts
+have one empty line.  Rows without an id take part after all others.  Of rows
+equal in id and text one counts as the first, and the others lose every line
+that has words.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardscope.llm.corpus import read_table, stored
@@ -221,7 +223,7 @@ def meeting_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
 
 
 def words_of_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_name`` and ``words`` of the ``wanted`` sets (``home`` of a text that has it, ``set_name``)."""
+    """``set_name`` and ``words`` of the ``wanted`` sets (``doc`` and ``home`` of a text that has it, ``set_name``)."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = np.zeros(COUNTED, np.uint8)
         for batch in batches:
@@ -236,8 +238,8 @@ def words_of_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                         pa.array(words[np.repeat(kept, size)].view(np.int64)))
                     yield pa.RecordBatch.from_arrays([pa.array(found[kept].view(np.int64)), lists], names=["set_name", "words"])
 
-    by_text = wanted.groupBy("home").agg(F.collect_set("set_name").alias("names"))
-    return (texts.join(by_text, "home").select("text", "names")
+    by_text = wanted.groupBy("doc", "home").agg(F.collect_set("set_name").alias("names"))
+    return (texts.join(by_text, ["doc", "home"]).select("text", "names")
             .mapInArrow(each, "set_name bigint, words array<bigint>")
             .groupBy("set_name").agg(F.first("words").alias("words")))
 
@@ -246,57 +248,80 @@ def similar_sets(texts: DataFrame, sets: DataFrame, similarity: tuple[int, int])
     """Pairs (``x``, ``y``) of names of different ``sets`` of the ``texts`` that are similar."""
     met = stored(meeting_sets(sets, similarity))
     named = met.select(F.explode(F.array("x", "y")).alias("set_name")).distinct()
-    words = stored(words_of_sets(texts, sets.join(named, "set_name").select("first.home", "set_name")))
+    words = stored(words_of_sets(texts, sets.join(named, "set_name").select("first.doc", "first.home", "set_name")))
     side = lambda name: words.select(F.col("set_name").alias(name), F.col("words").alias(f"{name}w"))
     both = met.join(side("x"), "x").join(side("y"), "y")
     return both.where(_reaches(F.size(F.array_intersect("xw", "yw")), F.size("xw"), F.size("yw"), similarity)
                       ).select("x", "y")
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
-    """``doc``, ``n_links`` and the numbers of ``removed`` lines of each document that has any.
+def _row_key(id_col: str, text_col: str) -> list[Column]:
+    """``doc`` and ``home``: the id and a hash of the text, which tell rows apart and are never NULL."""
+    return [F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text_col).alias("home")]
+
 
-    ``n_links`` adds up, over the document's lines, the other distinct sets of
-    words that each is similar to.
+def _found_lines(docs: DataFrame, id_col: str, text_col: str, similarity: tuple[int, int]) -> DataFrame:
+    """``n_links``, the ``removed`` lines and all ``matched`` lines by row key.
+
+    Rows equal in id and text share a key.  All their lines with words are matched.
     """
-    doc = F.col(id_col).cast("bigint")
-    texts = docs.select(F.coalesce(doc, F.lit(NO_ID)).alias("doc"), F.coalesce(doc, F.xxhash64(text_col)).alias("home"),
-                        F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(*_row_key(id_col, text_col), F.col(text_col).cast("binary").alias("text"))
     lines = stored(line_sets(texts, word_rarity(texts), similarity))
-    place = F.struct("doc", "line")
+    place = F.struct("doc", "home", "line")
     sets = stored(lines.groupBy("set_name", "size", "parity").agg(
-        F.min(F.struct("doc", "line", "home")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("prefix").alias("prefix")))
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("prefix").alias("prefix")))
     pairs = stored(similar_sets(texts, sets, similarity))
     both = pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y")))
-    places = sets.select("set_name", "n", F.struct("first.doc", "first.line").alias("first"))
+    places = sets.select("set_name", "n", "first")
     linked = (both.join(places.select(F.col("set_name").alias("y"), "first"), "y")
               .groupBy(F.col("x").alias("set_name")).agg(F.min("first").alias("other"), F.count(F.lit(1)).alias("links")))
     settled = (places.join(linked, "set_name", "left").where("n > 1 OR links > 0")
                .select("set_name", F.least("first", "other").alias("earliest"), F.coalesce("links", F.lit(0)).alias("links")))
-    return (lines.select("doc", "line", "set_name").join(settled, "set_name")
-            .groupBy("doc").agg(F.sum("links").alias("n_links"),
-                                F.array_sort(F.collect_set(F.when(place > F.col("earliest"), F.col("line")))).alias("removed"))
-            .withColumn("doc", F.when(F.col("doc") < NO_ID, F.col("doc"))))
+    found = (lines.select("doc", "home", "line", "set_name").join(settled, "set_name")
+             .groupBy("doc", "home").agg(
+                 F.sum("links").alias("n_links"), F.count(F.lit(1)).alias("n"),
+                 F.array_sort(F.collect_set(F.when(place > F.col("earliest"), F.col("line")))).alias("removed"),
+                 F.array_sort(F.collect_set("line")).alias("matched")))
+    copies = F.col("n") / F.size("matched")
+    return found.select("doc", "home", (F.col("n_links") / copies).cast("bigint").alias("n_links"), "removed", "matched")
+
+
+def _with_found(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``n_links`` and ``removed`` to ``rows`` with row keys; of rows with equal keys all but one lose every line."""
+    copy = F.row_number().over(Window.partitionBy("doc", "home").orderBy(F.lit(0)))
+    return (rows.join(found, ["doc", "home"], "left").withColumn("copy", copy)
+            .withColumn("removed", F.when(F.col("copy") > 1, F.col("matched")).otherwise(F.col("removed"))))
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
+    """``doc``, ``n_links`` and the numbers of ``removed`` lines of each row that has any.
+
+    ``n_links`` adds up, over the row's lines, the other distinct sets of words
+    that each is similar to.
+    """
+    found = _found_lines(docs, id_col, text_col, similarity)
+    return (_with_found(docs.select(*_row_key(id_col, text_col)), found).where("removed IS NOT NULL")
+            .select(F.when(F.col("doc") < NO_ID, F.col("doc")).alias("doc"), "n_links", "removed"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
     """``docs`` with the removed lines taken out of their texts."""
-    found = repeated_lines(docs, id_col, text_col, similarity).select(F.col("doc").alias("_doc"), "removed")
-    joined = docs.join(found, docs[id_col].eqNullSafe(found["_doc"]), "left")
-    lines = F.filter(F.split(docs[text_col], "\n"), lambda line, n: ~F.array_contains(found["removed"], n.cast("bigint")))
-    text = F.when(F.size(found["removed"]) > 0, F.array_join(lines, "\n")).otherwise(docs[text_col])
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    rows = docs.select(*_row_key(id_col, text_col), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = _with_found(rows, _found_lines(docs, id_col, text_col, similarity))
+    old = F.col("row")[text_col]
+    lines = F.filter(F.split(old, "\n"), lambda line, n: ~F.array_contains("removed", n.cast("bigint")))
+    text = F.when(F.size("removed") > 0, F.array_join(lines, "\n")).otherwise(old)
+    return joined.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removed lines and similar lines of each stored document."""
     docs = read_table(spark, tables_dir, "documents")
-    found = repeated_lines(docs)
     count = F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"), F.lit(""))) + 1
-    return docs.select("doc_id", F.coalesce(count, F.lit(1)).alias("n_lines")).join(
-        found.withColumnRenamed("doc", "doc_id"), "doc_id", "left").select(
+    rows = docs.select(*_row_key("doc_id", "text"), "doc_id", F.coalesce(count, F.lit(1)).alias("n_lines"))
+    return _with_found(rows, _found_lines(docs, "doc_id", "text", SIMILARITY)).select(
         "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("removed", F.array().cast("array<bigint>")).alias("removed_lines"))

@@ -54,6 +54,19 @@ def test_text_without_repeated_lines(spark):
     assert lines.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_keep_their_own_lines(spark, tmp_path):
+    rows = [(1, "shared words here", "a"), (None, "first own line\nshared words here", "b"),
+            (None, "second own text\nquite another thing", "c"), (None, "twice the same\n", "d"), (None, "twice the same\n", "d"),
+            (7, "some seventh\nshared words here", "e"), (7, "other seventh\nunlike all else", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    out = sorted((r.name, r.text) for r in lines.without_repeated_lines(docs).collect())
+    assert out == [("a", "shared words here"), ("b", "first own line"), ("c", rows[2][1]), ("d", ""), ("d", "twice the same\n"),
+                   ("e", "some seventh"), ("f", rows[6][1])]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = lines.line_report(spark, str(tmp_path)).collect()
+    assert len(found) == 7 and sorted(r.n_removed for r in found) == [0, 0, 0, 0, 1, 1, 1]
+
+
 def test_report_covers_stored_documents(spark, odd_dir):
     found = lines.line_report(spark, odd_dir)
     stored = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()}
