@@ -1,11 +1,10 @@
-"""Helpers shared by the corpus operators: stored tables, materialised steps, row removal."""
+"""Helpers shared by the corpus operators: stored tables and materialised steps."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardscope.session import shared_dir
 
@@ -41,9 +40,3 @@ def stored(df: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def without_ids(rows: DataFrame, removed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``rows`` whose id is not among ``removed``'s; rows without an id stay."""
-    gone = removed.select(F.col(id_col).alias("_removed_id"))
-    return rows.join(gone, rows[id_col] == gone["_removed_id"], "left_anti")

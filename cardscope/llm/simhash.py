@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.llm.components import component_roots
-from cardscope.llm.corpus import materialise, read_table, without_ids
+from cardscope.llm.corpus import materialise, read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -56,15 +56,16 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and ``fingerprint`` of each document."""
+    """``id``, ``text_hash`` and ``fingerprint`` of each document."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(t.as_py() or b"", shingle) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())],
-                                             names=["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(values, pa.int64())],
+                                             names=["id", "text_hash", "fingerprint"])
 
-    return (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-            .mapInArrow(each, "id bigint, fingerprint bigint"))
+    return (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"),
+                        F.xxhash64(text_col).alias("text_hash"))
+            .mapInArrow(each, "id bigint, text_hash bigint, fingerprint bigint"))
 
 
 def _cell() -> F.Column:
@@ -154,7 +155,7 @@ def _links(distinct: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``id``, ``fingerprint`` and ``component_id`` (smallest id reachable) of each document."""
-    prints = materialise(fingerprints(docs, id_col, text_col, shingle))
+    prints = materialise(fingerprints(docs, id_col, text_col, shingle).select("id", "fingerprint"))
     distinct = materialise(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     roots = component_roots(_links(distinct.where("first_id IS NOT NULL"), max_bits))
     components = (distinct.join(roots, distinct["first_id"] == roots["node"], "left")
@@ -164,9 +165,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the document of the smallest id in each component."""
-    found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    return without_ids(docs, found.where("id <> component_id").select(F.col("id").alias(id_col)), id_col)
+    """``docs`` with one document of each group of near copies.
+
+    The smallest id stays, and among rows that share it or have none the smallest
+    hash of the text.  Fingerprints are linked themselves, so rows without an id
+    belong to groups like any other.
+    """
+    prints = materialise(fingerprints(docs, id_col, text_col, shingle))
+    nodes = materialise(prints.select("fingerprint", F.col("fingerprint").alias("first_id")).distinct())
+    roots = component_roots(_links(nodes, max_bits))
+    key = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
+    grouped = (prints.join(roots, prints["fingerprint"] == roots["node"], "left")
+               .select(F.coalesce("root", "fingerprint").alias("root"), key.alias("key")))
+    first = grouped.groupBy("root").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = materialise(grouped.join(first, "root").groupBy("key").agg(
+        F.first(F.col("key") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("n"))
+        .where("NOT stays OR n > 1").select(F.col("key.id").alias("_id"), F.col("key.text_hash").alias("_hash"), "stays"))
+    same = lambda keys: docs[id_col].eqNullSafe(keys["_id"]) & (F.xxhash64(docs[text_col]) == keys["_hash"])
+    kept = docs.join(found, same(found), "left_anti")
+    equal = found.where("stays")            # rows equal in id and text, of which one stays
+    if equal.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(equal, same(equal), "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

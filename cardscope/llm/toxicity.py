@@ -19,7 +19,7 @@ repeatedly; labels without a document are ignored.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscope.llm.corpus import materialise, read_table, without_ids
+from cardscope.llm.corpus import materialise, read_table
 from cardscope.llm.words import words_of
 
 SAMPLE_ROWS = 4000       # labelled documents of each label that the model is fitted on
@@ -144,25 +144,34 @@ def model_of_features(toxic: np.ndarray, sizes: np.ndarray, hashed: np.ndarray)
     return OrdinalModel({int(f): float(w) for f, w in zip(known[kept], weights) if w}, thresholds)
 
 
+def _grader(model: OrdinalModel | None) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the expected severity and most probable grade of each text (as bytes)."""
+    model = model or OrdinalModel({}, np.array([np.inf]))
+    known: dict[bytes, tuple[int, ...]] = {}       # weighted features of each word met so far
+
+    def grade(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        scores = []
+        for text in texts:
+            words = set(words_of(text.as_py()))
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            for word in words:
+                if word not in known:
+                    known[word] = tuple(f for f in word_features(word) if f in model.weights)
+            present = set().union(*filter(None, map(known.__getitem__, words)))
+            scores.append(sum(map(model.weights.__getitem__, sorted(present))))
+        return model.grades(np.array(scores, float))
+
+    return grade
+
+
 def toxicity(docs: DataFrame, model: OrdinalModel | None, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """``id``, ``expected_severity`` and most probable ``grade`` of each document's whole text."""
-    model = model or OrdinalModel({}, np.array([np.inf]))
-
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, tuple[int, ...]] = {}       # weighted features of each word met so far
+        grades = _grader(model)
         for batch in batches:
-            scores = []
-            for text in batch.column(1):
-                words = set(words_of(text.as_py()))
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                for word in words:
-                    if word not in known:
-                        known[word] = tuple(f for f in word_features(word) if f in model.weights)
-                present = set().union(*filter(None, map(known.__getitem__, words)))
-                scores.append(sum(map(model.weights.__getitem__, sorted(present))))
-            expected, grade = model.grades(np.array(scores, float))
+            expected, grade = grades(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(expected), pa.array(grade, pa.int32())],
                                              names=["id", "expected_severity", "grade"])
 
@@ -170,11 +179,18 @@ def toxicity(docs: DataFrame, model: OrdinalModel | None, id_col: str = "doc_id"
             .mapInArrow(each, "id bigint, expected_severity double, grade int"))
 
 
-def drop_toxic(docs: DataFrame, model: OrdinalModel | None, id_col: str = "doc_id", text_col: str = "text",
+def drop_toxic(docs: DataFrame, model: OrdinalModel | None, text_col: str = "text",
                limit: float = TOXIC_SEVERITY) -> DataFrame:
-    """``docs`` without those whose expected severity reaches ``limit``."""
-    found = materialise(toxicity(docs, model, id_col, text_col).where(F.col("expected_severity") >= limit))
-    return without_ids(docs, found.select(F.col("id").alias(id_col)), id_col)
+    """``docs`` without those whose expected severity reaches ``limit``, each judged by its own text."""
+    at = docs.columns.index(text_col)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grades = _grader(model)
+        for batch in batches:
+            expected, _ = grades(batch.column(at).cast(pa.binary()))
+            yield batch.filter(pa.array(expected < limit))
+
+    return docs.mapInArrow(each, docs.schema)
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

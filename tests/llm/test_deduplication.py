@@ -96,5 +96,8 @@ def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, fingerprint string")
     found = {(r.id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert found == {(5, 4), (4, 4), (9, 8), (8, 8), (None, 8), (7, 7)}
-    assert sorted(r.doc_id or -1 for r in simhash.drop_near_duplicates(docs).collect()) == [-1, 4, 7, 8, 8]
+    assert sorted(r.doc_id or -1 for r in simhash.drop_near_duplicates(docs).collect()) == [4, 7, 8]
+    rows = [(None, text, "a"), (None, text + "end", "b"), (None, "other", "c"), (3, "same", "d"), (3, "same", "d")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, docs.schema)).collect()
+    assert sorted(r.fingerprint.replace("b", "a") for r in kept) == ["a", "c", "d"]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0

@@ -29,7 +29,7 @@ def test_toxicity_of_odd_rows(spark):
     model = toxicity.fit_toxicity(docs.drop("toxic"), spark.createDataFrame(labels, "doc_id bigint, toxic int"))
     left = toxicity.drop_toxic(docs, model)
     assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} == {i for i in range(300) if i % 5} | {1000, 1001, None}
+    assert {r.doc_id for r in left.collect()} == {i for i in range(300) if i % 5} | {1000, 1001}
     none = toxicity.fit_toxicity(docs.drop("toxic"), spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int"))
     assert none is None
     assert toxicity.toxicity(docs, None).agg(F.max("expected_severity")).first()[0] < 1e-9
