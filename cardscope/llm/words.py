@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import string
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+#: The same words as a pattern for Spark's regular expressions, before lower-casing.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 _KEPT = (string.ascii_lowercase + string.digits).encode() + bytes(range(0x80, 0x100))
 #: Lower-cases A-Z and turns every other byte that is no part of a word into a space.
 WORD_BYTES = bytes(b if (b := bytes([c]).lower()[0]) in _KEPT else 0x20 for c in range(256))
@@ -12,3 +18,8 @@ WORD_BYTES = bytes(b if (b := bytes([c]).lower()[0]) in _KEPT else 0x20 for c in
 def words_of(text: bytes | None) -> list[bytes]:
     """The words of a UTF-8 text in order; NULL has none."""
     return (text or b"").translate(WORD_BYTES).split()
+
+
+def lower_ascii(text: str) -> Column:
+    """A text column with only A-Z lower-cased."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
