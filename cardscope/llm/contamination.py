@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardscope.llm.corpus import read_table, stored
-from cardscope.llm.words import WORD, lower_ascii
+from cardscope.llm.words import BREAKS, WORD, lower_ascii
 
 WINDOW_WORDS = 10
 PART_WORDS = 4096               # words of a document whose windows are listed in one row
@@ -109,7 +109,7 @@ def without_contaminated_spans(docs: DataFrame, benchmark: DataFrame, id_col: st
     """``docs`` with the hit words, and the characters that lead up to them, taken out of their texts."""
     found = contaminated_spans(docs, benchmark, id_col, text_col, window_words).select("_id", "_hash", "spans")
     # Each piece is a word with the characters before it; the last one is what follows the last word.
-    pieces = F.regexp_extract_all(text_col, F.lit(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*" + WORD + r"|[\x00-\x7F]+$"), F.lit(0))
+    pieces = F.regexp_extract_all(text_col, F.lit(f"[{BREAKS}]*{WORD}|[{BREAKS}]+$"), F.lit(0))
     ends = F.concat(F.array(F.lit(0).cast("bigint")), F.transform("spans", lambda s: s["end"].cast("bigint")))
     starts = lambda p: F.concat(F.transform("spans", lambda s: s["start"].cast("bigint")), F.array(F.size(p).cast("bigint")))
     kept = lambda p: F.array_join(F.zip_with(ends, starts(p), lambda a, b: F.array_join(

@@ -7,8 +7,11 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: The same words as a pattern for Spark's regular expressions, before lower-casing.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: ASCII characters that are no part of a word, for a class of Spark's regular expressions.  Java looks
+#: single characters up in a table, but tries ranges one by one, which takes ten times as long.
+BREAKS = "".join(f"\\x{c:02x}" for c in range(0x80) if not chr(c).isalnum())
+#: The same words as a pattern, before lower-casing.
+WORD = f"[^{BREAKS}]+"
 
 _KEPT = (string.ascii_lowercase + string.digits).encode() + bytes(range(0x80, 0x100))
 #: Lower-cases A-Z and turns every other byte that is no part of a word into a space.
