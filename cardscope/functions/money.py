@@ -15,25 +15,42 @@ def _c(col) -> Column:
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A string, and if it is a key with a number, the closing quote (group 2), the colon and the number.
+STRING_OR_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+)(?:(")(\s*+:\s*+)(' + JSON_NUMBER + r')(?=\s*+[,}])|("))')
 
-def _flat_object(col) -> Column:
-    """The text if it is one pair of braces with nothing around it, else NULL."""
-    return F.when(_c(col).rlike(r"^\s*\{[^{}]*\}\s*$"), _c(col))
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` evaluated once per row however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parsed_object(text: Column, values: str) -> Column:
+    """``text`` as ``map<string,values>``, NULL unless it is one whole JSON object.
+
+    The parser ignores what follows the object it reads.  Here the object stands
+    inside another one, whose last field is only found if nothing else follows.
+    """
+    whole = F.concat(F.lit('{"parsed object":'), text, F.lit(',"and its end":true}'))
+    fields = F.from_json(whole, f"`parsed object` map<string,{values}>, `and its end` boolean", STRICT_JSON)
+    return _once(fields, lambda f: F.when(
+        f["and its end"], F.map_from_entries(F.map_entries(f["parsed object"]))))
 
 
 def parse_rates(col) -> Column:
     """Parse a JSON object of currency -> units per USD as ``map<string,string>``.
 
-    Values keep their text (quoted and unquoted numbers alike); a currency
-    given twice keeps its last value (needs ``spark.sql.mapKeyDedupPolicy``
-    set to ``LAST_WIN``, see :func:`cardscope.session.configure`).  NULL,
-    malformed JSON, text after the object, and anything but a flat object
-    give NULL.
+    Numbers keep their text, with and without quotes, and nested values are kept
+    as JSON text; beside nested values the parser may respell numbers.  A currency given twice keeps its last value (needs
+    ``spark.sql.mapKeyDedupPolicy`` set to ``LAST_WIN``, see
+    :func:`cardscope.session.configure`).  NULL, malformed JSON, text around
+    the object, and anything but an object give NULL.
     """
+    text = _c(col)
+    opened = F.position(F.lit("{"), text)
+    nested = F.position(F.lit("{"), text, opened + 1) + F.position(F.lit("["), text) > 0
     # Numbers are quoted first, because the parser would respell them.
-    quoted = F.regexp_replace(_flat_object(col), rf":\s*({JSON_NUMBER})\s*(?=[,}}])", r':"$1"')
-    parsed = F.from_json(quoted, "map<string,string>", STRICT_JSON)
-    return F.map_from_entries(F.map_entries(parsed))
+    quoted = F.regexp_replace(text, STRING_OR_NUMBER, "$1$2$3$2$4$2$5")
+    return _parsed_object(F.when(nested, text).otherwise(quoted), "string")
 
 
 def rate_text(rates_map, currency) -> Column:
@@ -58,18 +75,16 @@ def to_usd(amount, rate) -> Column:
 def rate_value(rates_text, currency) -> Column:
     """The row's own rate as a double, from the raw rates text; NULL if absent or not numeric.
 
-    Most objects hold only numbers, so they are parsed straight to
-    ``map<string,double>``; an object that does not parse that way (a quoted
-    or non-numeric value, or malformed JSON) falls back to the text map.
-    Both keep the last value of a repeated currency, and each parse is
-    referenced once, so a row is parsed once in the common case.
+    Most objects hold only numbers, which are parsed straight to doubles.  Only
+    an object that does not parse that way, for a quoted number, a nested value
+    or malformed JSON, is parsed again as text.
     """
-    numbers = F.map_from_entries(F.map_entries(F.from_json(_flat_object(rates_text), "map<string,double>", STRICT_JSON)))
-    fast = F.try_element_at(numbers, _c(currency))
-    text = rate_text(parse_rates(rates_text), currency)
-    slow = F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
-    rate = F.coalesce(fast, slow)
-    return F.when(F.abs(rate) < float("inf"), rate)
+    number = lambda t: F.when(t.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), t.try_cast("double"))
+    # Columns named inside the function could be taken for new columns of the same query, so all come with the row.
+    row = F.struct(_parsed_object(_c(rates_text), "double").alias("rates"), _c(rates_text).alias("text"), _c(currency).alias("key"))
+    rate = _once(row, lambda r: F.when(r["rates"].isNotNull(), F.try_element_at(r["rates"], r["key"])).otherwise(
+        _once(F.try_element_at(_parsed_object(r["text"], "string"), r["key"]), number)))
+    return _once(rate, lambda r: F.when(F.abs(r) < float("inf"), r))
 
 
 def to_usd_unrounded(amount, rates_text, currency) -> Column:

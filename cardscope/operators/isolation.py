@@ -1,10 +1,7 @@
 """Isolation forest on one numeric column, trained and applied on executors.
 
-1. Sampling: each row gets a deterministic pseudo-random number per tree
-   from a hash of (seed, tree, row).  Rows below a cut-off that yields a few
-   times the sub-sample size are candidates, and each tree keeps its
-   ``psi`` smallest -- a uniform sample of ``psi`` rows per tree, drawn in one
-   pass without exploding every row into every tree.
+1. Sampling: one hash per row picks a random sample of at most ``trees * psi``
+   rows in one pass, and each tree draws ``psi`` rows of it.
 2. Training: ``groupBy("tree").applyInPandas`` grows each tree on its
    sample.  On one feature a tree is a partition of the number line into
    intervals, each with a path length (depth plus the usual correction for
@@ -27,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardscope.operators.joins import attach_scalars
-from cardscope.operators.ranks import exact_percentiles
+from cardscope.operators.ranks import stored_percentiles
+from cardscope.session import computed_once
 
 EULER_GAMMA = 0.5772156649015329
 
@@ -94,29 +92,20 @@ def _fit_factory(seed: int, max_depth: int):
     return fit
 
 
-def fit_forest(df: DataFrame, col: str, trees: int = 100, max_samples: int = 256,
-               seed: int = 42, oversample: float = 4.0) -> DataFrame:
-    """Leaves of every tree as a DataFrame (``tree, lower, upper, path``)."""
-    x = F.col(col)
-    rows = df.where(x.isNotNull())
-    n_df = rows.agg(F.count(F.lit(1)).alias("__n"))
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    span = 1 << 52
-
-    def uniform(tree):
-        return (F.pmod(F.xxhash64(F.lit(seed), tree, F.col("__row")), F.lit(span))
-                .cast("double") / float(span))
-
-    psi = F.least(F.col("__n"), F.lit(max_samples))
-    cutoff = F.least(F.lit(1.0), oversample * psi / F.col("__n"))
-    chosen = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: uniform(t) < cutoff)
-    candidates = (attach_scalars(rows.select(x.cast("double").alias("value"), row_hash.alias("__row")), n_df)
-                  .select("value", "__row", "__n", F.explode(chosen).alias("tree")))
-    order = Window.partitionBy("tree").orderBy(uniform(F.col("tree")), F.col("__row"))
-    sample = (candidates.withColumn("__rank", F.row_number().over(order))
-              .where(F.col("__rank") <= psi).select("tree", "value"))
+def fit_forest(df: DataFrame, col: str, trees: int = 100, max_samples: int = 256, seed: int = 42) -> DataFrame:
+    """Leaves of every tree as a DataFrame (``tree, lower, upper, path``).
+
+    The rows with the smallest hashes are a random sample of bounded size, from
+    which each tree draws its own.
+    """
+    drawn = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).alias("row")
+    sample = computed_once(df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("value"), drawn)
+                           .orderBy("row", "value").limit(trees * max_samples))
+    dealt = sample.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    order = Window.partitionBy("tree").orderBy(F.xxhash64("tree", "row"), "row")
+    own = dealt.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_samples)
     depth = max(1, math.ceil(math.log2(max_samples)))
-    return sample.groupBy("tree").applyInPandas(_fit_factory(seed, depth), LEAF_SCHEMA)
+    return own.select("tree", "value").groupBy("tree").applyInPandas(_fit_factory(seed, depth), LEAF_SCHEMA)
 
 
 def forest_step_function(leaves: pd.DataFrame, trees: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +130,7 @@ def isolation_outliers(df: DataFrame, col: str, key: str, trees: int = 100,
                        seed: int = 42) -> DataFrame:
     """Score every row and flag the ``contamination`` share with the highest scores."""
     spark = df.sparkSession
-    rows = df.where(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias(col))
+    rows = computed_once(df.where(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias(col)))
     n = rows.count()
     psi = min(max_samples, n)
     leaves = fit_forest(rows, col, trees, max_samples, seed)
@@ -160,7 +149,7 @@ def isolation_outliers(df: DataFrame, col: str, key: str, trees: int = 100,
             yield pdf
 
     schema = T.StructType([*rows.schema.fields, T.StructField("anomaly_score", T.DoubleType())])
-    scored = rows.mapInPandas(score, schema)
-    cut = exact_percentiles(scored, "anomaly_score", {"__cut": 1.0 - contamination}).drop("n")
+    scored = computed_once(rows.mapInPandas(score, schema))
+    cut = stored_percentiles(scored, "anomaly_score", {"__cut": 1.0 - contamination}).drop("n")
     return attach_scalars(scored, cut).select(
         key, col, "anomaly_score", (F.col("anomaly_score") > F.col("__cut")).alias("is_outlier"))

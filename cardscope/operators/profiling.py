@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardscope.operators.joins import attach_scalars
-from cardscope.operators.ranks import exact_percentiles
+from cardscope.operators.ranks import exact_percentiles, stored_percentiles
+from cardscope.session import computed_once
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -131,9 +132,9 @@ def missing_by_group(df: DataFrame, key: str) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per numeric column."""
-    long = df.select(F.explode(F.array(*[
+    long = computed_once(df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-        for c in columns])).alias("e")).select("e.*")
+        for c in columns])).alias("e")).select("e.*").where("value IS NOT NULL"))
     moments = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -141,7 +142,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = exact_percentiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75},
+    quartiles = stored_percentiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75},
                                   by=["column_name"]).drop("n")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return (names.join(moments, "column_name", "left").join(quartiles, "column_name", "left")
@@ -177,24 +178,34 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("column_name")))
 
 
+def _digest_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows per column and distinct non-NULL value, with values as digests of 16 bytes, however long they are."""
+    return (_text_long(df, columns).groupBy("column_name", _digest("value").alias("digest"))
+            .agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def _digest(value: str) -> Column:
+    return F.unhex(F.md5(value))
+
+
 def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, distinct count, most frequent value (ties: smallest) and its frequency."""
-    counts = _text_long(df, columns).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("cnt"))
+    """count, distinct count, most frequent value (ties: smallest) and its frequency.
+
+    Digests are counted, and the most frequent ones looked up in a second scan.
+    In a column without any repeated value all are equally frequent.
+    """
+    counts = computed_once(_digest_counts(df, columns))
     per_col = counts.groupBy("column_name").agg(
-        F.sum("cnt").cast("bigint").alias("count"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_count"),
-        # Most frequent first, then the smallest value: max of (cnt, -order) via min_by.
-        F.min_by("value", F.struct((-F.col("cnt")).alias("c"), F.col("value").alias("v"))).alias("top"),
-        F.max("cnt").cast("bigint").alias("freq"),
-    )
+        F.sum("cnt").alias("count"), F.count(F.lit(1)).alias("distinct_count"), F.max("cnt").alias("freq"))
+    most = (counts.join(per_col, "column_name").where((F.col("cnt") == F.col("freq")) & (F.col("freq") > 1))
+            .select("column_name", "digest", F.lit(True).alias("is_most")))
+    values = _text_long(df, columns).withColumn("digest", _digest("value"))
+    tops = values.join(most, ["column_name", "digest"], "left").groupBy("column_name").agg(
+        F.coalesce(F.min(F.when(F.col("is_most"), F.col("value"))), F.min("value")).alias("top"))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return (names.join(per_col, "column_name", "left")
-            .select("column_name",
-                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-                    F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
-                    "top",
-                    F.coalesce("freq", F.lit(0)).cast("bigint").alias("freq")))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return names.join(per_col, "column_name", "left").join(tops, "column_name", "left").select(
+        "column_name", number("count"), number("distinct_count"), "top", number("freq"))
 
 
 def column_cardinality(df: DataFrame, columns: Sequence[str], approximate: bool = False,
@@ -206,9 +217,7 @@ def column_cardinality(df: DataFrame, columns: Sequence[str], approximate: bool
         counts = (_text_long(df, columns).groupBy("column_name")
                   .agg(F.approx_count_distinct("value", rsd).alias("distinct_count")))
     else:
-        # One shuffle of (column, value) pairs instead of one distinct per column.
-        counts = (_text_long(df, columns).distinct()
-                  .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+        counts = _digest_counts(df, columns).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(counts, "column_name", "left").select(
         "column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))

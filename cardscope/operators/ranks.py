@@ -13,8 +13,9 @@ of distinct values.  These operators rank values instead:
 
 The result tells, for each distinct value, how many values of its group are
 smaller (``before``), how many equal it (``cnt``) and the group size (``n``).
-Tie-averaged ranks and quantile plots read from it; percentiles need no full
-ranking and bracket their values instead.
+Tie-averaged ranks and quantile plots read from it.  Percentiles need no full
+ranking: they count values per cell of a grid and refine only the cells in which
+a percentile lies.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.operators.joins import attach_scalars
-from cardscope.session import shared_dir
+from cardscope.session import computed_once
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -53,10 +53,8 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (),
     # partitioning could disagree.  The partitioned distinct values are
     # therefore checkpointed (reliably, in the shared checkpoint folder) once,
     # and both the subtotals and the local running sums read that copy.
-    shared_dir(df.sparkSession)
-    ranged = (counted.repartitionByRange(_partitions(df, partitions), *keys, value)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = computed_once(counted.repartitionByRange(_partitions(df, partitions), *keys, value)
+                           .withColumn("_pid", F.spark_partition_id()))
 
     subtotals = ranged.groupBy("_pid", *keys).agg(F.sum("cnt").alias("_sub"))
     by_group = Window.partitionBy(*keys)
@@ -90,60 +88,67 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
     return F.when(t >= 0.5, hi - diff * (F.lit(1.0) - t)).otherwise(lo + diff * t)
 
 
-# Rank error of the approximate percentiles that bracket the exact ones, as a share of the rows.
-BRACKET_ACCURACY = 10_000
+CELL_VALUES = 1_000_000      # values that may be sorted in one task
+CELL_PARTS = 4096            # parts into which a larger cell is cut
 
 
-def exact_percentiles(df: DataFrame, value: str, ps: Mapping[str, float],
-                      by: Sequence[str] = ()) -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, ps: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact linearly interpolated percentiles per group (position p * (n - 1), NULL values ignored).
 
     Returns the group keys, ``n`` (non-NULL values) and one column per entry
-    of ``ps`` (name -> fraction).  Groups with no value do not appear.
+    of ``ps`` (name -> fraction).  Groups with no value do not appear.  ``df`` is
+    computed once, down to the columns needed.
+    """
+    return stored_percentiles(computed_once(df.where(F.col(value).isNotNull()).select(*by, value)), value, ps, by)
+
+
+def stored_percentiles(df: DataFrame, value: str, ps: Mapping[str, float], by: Sequence[str] = (),
+                       weight: str | None = None) -> DataFrame:
+    """:func:`exact_percentiles` of rows that are cheap to read several times.
 
-    Approximate percentiles bracket each exact one.  Values outside a bracket
-    are only counted, before any shuffle, so of each group only the few
-    thousandths of its values inside a bracket are sorted.
+    A group starts as one cell.  Cells with more than ``CELL_VALUES`` values are
+    cut into parts, of which only those with a wanted position stay, until all
+    cells are small enough to sort.  ``weight`` names a column that says how often a
+    row counts.
     """
-    keys, margin = list(by), 2 / BRACKET_ACCURACY
-    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    edges = [e for p in ps.values() for e in (max(p - margin, 0.0), min(p + margin, 1.0))]
-    brackets = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.percentile_approx("_v", edges, BRACKET_ACCURACY).alias("_edges"))
-    if keys:
-        renamed = brackets.withColumnsRenamed({k: f"_of_{k}" for k in keys})
-        same = [rows[k].eqNullSafe(renamed[f"_of_{k}"]) for k in keys]
-        rows = rows.join(renamed, same).drop(*[f"_of_{k}" for k in keys])
-    else:
-        rows = attach_scalars(rows, brackets)
-
-    def zone(i: int) -> Column:
-        low, high = F.col("_edges")[2 * i], F.col("_edges")[2 * i + 1]
-        side = F.when(F.col("_v") < low, -1).when(F.col("_v") > high, 1).otherwise(0)
-        return F.struct(F.lit(i).alias("i"), side.alias("side"), F.when(side == 0, F.col("_v")).alias("inner"))
-
-    zones = rows.select(*keys, "n", "_v", F.explode(F.array(*[zone(i) for i in range(len(ps))])).alias("z"))
-    counted = zones.groupBy(*keys, "n", "z.i", "z.side", "z.inner").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("low"), F.max("_v").alias("high"))
-    earlier = Window.partitionBy(*keys, "i").orderBy("side", "inner").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counted.withColumn("before", F.coalesce(F.sum("cnt").over(earlier), F.lit(0)))
-
-    def at(i: int, position: Column) -> Column:
-        """The value at a position; outside a bracket only the value next to it is known."""
-        last = F.col("before") + F.col("cnt") - 1
-        found = (F.when((F.col("side") <= 0) & (position == last), F.col("high"))
-                 .when((F.col("side") >= 0) & (position == F.col("before")), F.col("low"))
-                 .when((F.col("side") == 0) & position.between(F.col("before"), last), F.col("low")))
-        return F.max(F.when(F.col("i") == i, found.cast("double")))
-
-    out = []
-    for i, (name, p) in enumerate(ps.items()):
-        position = F.lit(float(p)) * (F.col("n") - 1)
-        out += [at(i, F.floor(position)).alias(f"_{name}_lo"), at(i, F.ceil(position)).alias(f"_{name}_hi")]
-    grouped = ranked.groupBy(*keys, "n").agg(*out)
+    keys, v = list(by), F.col(value).cast("double")
+    # Ascends with the value and spreads values of all magnitudes over the grid.
+    place = F.signum(v) * F.log1p(F.abs(v))
+    rows = df.where(v.isNotNull()).select(
+        *keys, v.alias("_v"), place.alias("_s"), (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_w"))
+    size = [F.sum("_w").alias("size"), F.min("_s").alias("low"), F.max("_s").alias("high")]
+    cells = computed_once(rows.groupBy(*keys).agg(*size).where("size > 0")
+                          .select("*", F.col("size").alias("n"), F.lit(0).cast("bigint").alias("before")))
     position = lambda p: F.lit(float(p)) * (F.col("n") - 1)
-    return grouped.select(*keys, "n", *[
+    wanted = F.array(*[edge(position(p)) for p in ps.values() for edge in (F.floor, F.ceil)])
+
+    def inside() -> DataFrame:
+        """The rows of the cells, with each one's ``n`` and ``before``."""
+        own = cells.drop("size").withColumnsRenamed({k: f"_of_{k}" for k in keys})
+        held = (rows["_s"] >= own["low"]) & (rows["_s"] <= own["high"])
+        for k in keys:
+            held &= rows[k].eqNullSafe(own[f"_of_{k}"])
+        return rows.join(own, held)
+
+    def from_before(order: str, count: str) -> Column:
+        """Values of the group in front of a row, for rows sorted within their cell."""
+        earlier = Window.partitionBy(*keys, "before").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.col("before") + F.coalesce(F.sum(count).over(earlier), F.lit(0))
+
+    while not cells.where((F.col("size") > CELL_VALUES) & (F.col("low") < F.col("high"))).isEmpty():
+        share = F.try_divide(F.col("_s") - F.col("low"), F.col("high") - F.col("low"))
+        part = F.coalesce(F.least(F.floor(share * CELL_PARTS), F.lit(CELL_PARTS - 1)), F.lit(0))
+        parts = (inside().groupBy(*keys, "n", "before", part.alias("part")).agg(*size)
+                 .withColumn("before", from_before("part", "size")))
+        holds = F.exists(wanted, lambda at: (at >= F.col("before")) & (at < F.col("before") + F.col("size")))
+        cells = computed_once(parts.where(holds).select(*keys, "size", "low", "high", "n", "before"))
+
+    ranked = (inside().groupBy(*keys, "n", "before", "_v").agg(F.sum("_w").alias("count"))
+              .withColumn("before", from_before("_v", "count")))
+    at = lambda place: F.max(F.when((place >= F.col("before")) & (place < F.col("before") + F.col("count")), F.col("_v")))
+    found = ranked.groupBy(*keys, "n").agg(*[
+        at(edge(position(p))).alias(f"_{name}_{end}") for name, p in ps.items() for end, edge in (("lo", F.floor), ("hi", F.ceil))])
+    return found.select(*keys, "n", *[
         _lerp(F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), position(p) - F.floor(position(p))).alias(name)
         for name, p in ps.items()])
 
@@ -156,10 +161,15 @@ def positions(ranks: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def dense_codes(df: DataFrame, value: str, code: str = "code") -> DataFrame:
-    """Number the distinct non-NULL labels of a column from 0 in sorted order."""
-    distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
-    return distinct.withColumn(code, (F.row_number().over(Window.orderBy(value)) - 1).cast("bigint"))
+def dense_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number the distinct non-NULL labels of each column from 0 in sorted order: ``column_name``, ``label``, ``code``.
+
+    One scan serves all columns, and distinct labels are few.
+    """
+    labels = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in columns])
+    distinct = df.select(F.inline(labels)).where("label IS NOT NULL").distinct()
+    order = Window.partitionBy("column_name").orderBy("label")
+    return distinct.withColumn("code", (F.row_number().over(order) - 1).cast("bigint"))
 
 
 def sorted_array_percentile(sorted_values: Column, p: float) -> Column:

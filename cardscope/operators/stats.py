@@ -9,15 +9,18 @@ except one-row results.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.functions.numeric import chi2_sf, erfc, norm_ppf, normal_pdf
+from cardscope.functions.numeric import chi2_sf, erfc, norm_ppf
 from cardscope.operators.aggregates import safe_corr, zero_filled_grid
 from cardscope.operators.joins import attach_scalars
-from cardscope.operators.ranks import exact_percentiles, positions, value_ranks
+from cardscope.operators.ranks import positions, stored_percentiles, value_ranks
+from cardscope.session import computed_once
 
 SUMMARY_PERCENTILES = {"p1": 0.01, "p5": 0.05, "p10": 0.10, "p25": 0.25, "p50": 0.50,
                        "p75": 0.75, "p90": 0.90, "p95": 0.95, "p99": 0.99}
@@ -26,14 +29,15 @@ SUMMARY_PERCENTILES = {"p1": 0.01, "p5": 0.05, "p10": 0.10, "p25": 0.25, "p50":
 def distribution_summary(df: DataFrame, col: str) -> DataFrame:
     """Count, mean, median, sample std, cv, population skewness and excess kurtosis, percentiles."""
     x = F.col(col)
-    moments = df.where(x.isNotNull()).agg(
+    values = computed_once(df.select(col).where(x.isNotNull()))
+    moments = values.agg(
         F.count(x).alias("count"),
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.when(F.var_pop(x) > 0, F.skewness(x)).alias("skewness"),
         F.when(F.var_pop(x) > 0, F.kurtosis(x)).alias("kurtosis"),
     )
-    pct = exact_percentiles(df, col, SUMMARY_PERCENTILES).drop("n")
+    pct = stored_percentiles(values, col, SUMMARY_PERCENTILES).drop("n")
     joined = attach_scalars(moments, pct)
     return joined.select(
         F.col("count").cast("bigint").alias("count"), "mean",
@@ -75,47 +79,35 @@ def histogram(series: DataFrame, bins: int = 50, density: bool = False) -> DataF
                     *([share] if density else [])))
 
 
-# Beyond this many bandwidths the Gaussian kernel underflows to exactly 0.0 in
-# double precision (exp(-z^2/2) < 4.9e-324), so such terms add nothing.
-KERNEL_REACH = 39.0
+KERNEL_VALUES = 4096     # values compared with all grid points at a time
 
 
 def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density (Scott's bandwidth) on an even grid from min to max.
 
-    Rows are reduced to distinct values with counts.  Each distinct value is
-    paired only with the grid points within ``KERNEL_REACH`` bandwidths, the
-    only points its kernel reaches in double precision, and the per-point
-    sums are combined map-side.  The result equals the sum over all pairs.
+    Each task adds up the kernels of its own values at every grid point, so only
+    one number per task and point is shuffled.  Densities are NULL without a
+    spread of values.
     """
-    x = F.col(col)
-    present = df.where(x.isNotNull())
-    values = present.groupBy(col).agg(F.count(F.lit(1)).alias("cnt"))
-    stats = present.agg(
-        F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-        F.stddev_samp(x).alias("s"))
-    stats = stats.withColumns({
-        "h": F.col("s") * F.pow(F.col("n").cast("double"), -0.2),
-        "step": (F.col("hi") - F.col("lo")) / (points - 1),
-    })
-    reach = F.lit(KERNEL_REACH) * F.col("h")
-    first = F.when(F.col("step") > 0, F.greatest(F.lit(0), F.ceil((x - reach - F.col("lo")) / F.col("step"))))
-    last = F.when(F.col("step") > 0,
-                  F.least(F.lit(points - 1), F.floor((x + reach - F.col("lo")) / F.col("step"))))
-    pairs = (attach_scalars(values, stats)
-             .select("cnt", "h", "lo", "step", col,
-                     F.explode(F.sequence(F.coalesce(first, F.lit(0)).cast("int"),
-                                          F.coalesce(last, F.lit(points - 1)).cast("int"))).alias("point"))
-             .where(F.col("point") >= 0))
-    grid_x = F.col("lo") + F.col("point") * F.col("step")
-    sums = (pairs.select("point", (normal_pdf((grid_x - x) / F.col("h")) / F.col("h") * F.col("cnt")).alias("k"))
-            .groupBy("point").agg(F.sum("k").alias("k")))
-    grid = stats.select("n", "lo", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    return grid.join(sums, "point", "left").select(
-        F.col("point").cast("int").alias("point"),
-        (F.col("lo") + F.col("point") * F.col("step")).alias("x"),
-        (F.coalesce(F.col("k"), F.lit(0.0)) / F.col("n")).alias("density"),
-    )
+    values = computed_once(df.select(F.col(col).cast("double").alias("v")).where("v IS NOT NULL"))
+    n, low, high, spread = values.agg(F.count("v"), F.min("v"), F.max("v"), F.stddev_samp("v")).first()
+    if not n:
+        return values.sparkSession.createDataFrame([], "point int, x double, density double")
+    x, width = low + np.arange(points) * ((high - low) / (points - 1)), (spread or 0.0) * n ** -0.2
+
+    def kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(points)
+        for batch in batches:
+            v = batch.column(0).to_numpy()
+            for at in range(0, len(v), KERNEL_VALUES):
+                sums += np.exp(-((x[:, None] - v[at:at + KERNEL_VALUES]) / width) ** 2 / 2).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(points), pa.int32()), pa.array(x), pa.array(sums)],
+                                         names=["point", "x", "sum"])
+
+    if not width:
+        return values.sparkSession.createDataFrame([(k, float(p), None) for k, p in enumerate(x)], "point int, x double, density double")
+    return (values.mapInArrow(kernels, "point int, x double, sum double").groupBy("point", "x")
+            .agg((F.sum("sum") / (n * width * math.sqrt(2 * math.pi))).alias("density")))
 
 
 def normality_test(df: DataFrame, col: str) -> DataFrame:
@@ -195,8 +187,8 @@ def box_stats(groups: DataFrame) -> DataFrame:
 
     ``groups`` has columns ``group_name`` and ``value``.
     """
-    groups = groups.where(F.col("value").isNotNull())
-    q = exact_percentiles(groups, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["group_name"])
+    groups = computed_once(groups.where(F.col("value").isNotNull()))
+    q = stored_percentiles(groups, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["group_name"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")

@@ -18,8 +18,9 @@ from cardscope.functions.money import rate_value
 from cardscope.functions.numeric import round_half_even
 from cardscope.operators.aggregates import flag_share, rolling_mean, safe_corr, zero_filled_grid
 from cardscope.operators.joins import attach_scalars
-from cardscope.operators.ranks import exact_percentiles, sorted_array_percentile
+from cardscope.operators.ranks import sorted_array_percentile, stored_percentiles
 from cardscope.plans.frames import NOTEBOOK_FRAME_SQL
+from cardscope.session import computed_once
 
 
 
@@ -169,21 +170,26 @@ def country_rankings(metrics: DataFrame) -> DataFrame:
         F.when(F.col("usd_mean").isNotNull(), place("usd_mean")).alias("amount_rank"))
 
 
-def country_metrics(frame: DataFrame, min_count: int = 100) -> DataFrame:
-    """Per country with at least ``min_count`` rows: rates and USD sum, mean and median."""
+def country_rates(frame: DataFrame, min_count: int = 100) -> DataFrame:
+    """Per country with at least ``min_count`` rows: rates and USD sum and mean."""
     usd = F.col("amount_usd")
-    rows = frame.where(F.col("country").isNotNull())
-    grouped = rows.groupBy("country").agg(
+    grouped = frame.where(F.col("country").isNotNull()).groupBy("country").agg(
         F.count(F.lit(1)).alias("txn_count"),
         flag_share(_accepted()).alias("acceptance_rate"),
         flag_share(_declined()).alias("decline_rate"),
         F.coalesce(F.sum(usd), F.lit(0.0)).alias("usd_sum"),
         F.avg(usd).alias("usd_mean"),
     ).where(F.col("txn_count") >= min_count)
-    medians = exact_percentiles(rows, "amount_usd", {"usd_median": 0.5}, by=["country"]).drop("n")
-    return grouped.join(medians, "country", "left").select(
-        "country", "txn_count",
-        *[_r3(c).alias(c) for c in ("acceptance_rate", "decline_rate", "usd_sum", "usd_mean", "usd_median")])
+    return grouped.select("country", "txn_count",
+                          *[_r3(c).alias(c) for c in ("acceptance_rate", "decline_rate", "usd_sum", "usd_mean")])
+
+
+def country_metrics(frame: DataFrame, min_count: int = 100) -> DataFrame:
+    """:func:`country_rates` with the median USD amount."""
+    rows = computed_once(frame.where(F.col("country").isNotNull()).select("country", "state", "amount_usd"))
+    medians = stored_percentiles(rows, "amount_usd", {"usd_median": 0.5}, by=["country"])
+    return country_rates(rows, min_count).join(medians, "country", "left").select(
+        "country", "txn_count", "acceptance_rate", "decline_rate", "usd_sum", "usd_mean", _r3("usd_median").alias("usd_median"))
 
 
 def high_risk_countries(metrics: DataFrame, volume_q: float = 0.6, rate_q: float = 0.4) -> DataFrame:
@@ -315,16 +321,16 @@ def fx_rate_stability(raw: DataFrame, top: int = 5) -> DataFrame:
     """Variation of each payment's own rate for the ``top`` most used currencies."""
     top_cur = (currency_counts(raw).orderBy(F.desc("row_count"), F.asc("currency")).limit(top)
                .select("currency"))
-    rates = (raw.join(F.broadcast(top_cur), "currency", "left_semi")
-             .select("currency", rate_value("rates", "currency").alias("r"))
-             .where(F.col("r").isNotNull()))
+    rates = computed_once(raw.join(F.broadcast(top_cur), "currency", "left_semi")
+                          .select("currency", rate_value("rates", "currency").alias("r"))
+                          .where(F.col("r").isNotNull()))
     stats = rates.groupBy("currency").agg(
         F.count(F.lit(1)).alias("rate_count"),
         F.avg("r").alias("mean_rate"),
         F.stddev_samp("r").alias("std_rate"),
         F.count_distinct("r").alias("distinct_rates"),
     )
-    med = exact_percentiles(rates, "r", {"median_rate": 0.5}, by=["currency"]).drop("n")
+    med = stored_percentiles(rates, "r", {"median_rate": 0.5}, by=["currency"]).drop("n")
     out = top_cur.join(stats, "currency", "left").join(med, "currency", "left")
     return out.select(
         "currency", F.coalesce("rate_count", F.lit(0)).cast("bigint").alias("rate_count"),

@@ -16,9 +16,10 @@ from cardscope.functions.dates import elapsed_days
 from cardscope.functions.numeric import round_half_even
 from cardscope.operators.aggregates import flag_share, rolling_mean, safe_corr
 from cardscope.operators.joins import attach_scalars
-from cardscope.operators.ranks import exact_percentiles
+from cardscope.operators.ranks import exact_percentiles, stored_percentiles
 from cardscope.operators.stats import linear_fit
 from cardscope.plans.frames import CHARGEBACK_FRAME_SQL, NOTEBOOK_FRAME_SQL
+from cardscope.session import computed_once
 
 
 
@@ -131,13 +132,15 @@ def chargeback_by_key(cb_frame: DataFrame, key: str, min_count: int = 50, k: int
 
 def chargeback_amounts(cb_frame: DataFrame) -> DataFrame:
     """USD mean and median with and without a chargeback, and the overall 95th percentile."""
-    rows = cb_frame.where(F.col("amount_usd").isNotNull())
-    per = rows.groupBy("has_chargeback").agg(F.count(F.lit(1)).alias("row_count"),
-                                             F.avg("amount_usd").alias("mean_usd"))
-    med = exact_percentiles(rows, "amount_usd", {"median_usd": 0.5}, by=["has_chargeback"]).drop("n")
-    p95 = exact_percentiles(rows, "amount_usd", {"p95_all": 0.95}).drop("n")
-    return attach_scalars(per.join(med, "has_chargeback", "left"), p95).select(
-        "has_chargeback", "row_count", "mean_usd", "median_usd", "p95_all")
+    rows = computed_once(cb_frame.where(F.col("amount_usd").isNotNull()).select("has_chargeback", "amount_usd"))
+    per = rows.groupBy("has_chargeback").agg(F.avg("amount_usd").alias("mean_usd"))
+    # Each amount counts in its own group and in the whole, whose flag is NULL.
+    both = F.explode(F.array("has_chargeback", F.lit(None))).alias("has_chargeback")
+    found = computed_once(stored_percentiles(rows.select(both, "amount_usd"), "amount_usd", {"median_usd": 0.5, "p95_all": 0.95},
+                                             by=["has_chargeback"]))
+    overall = found.where("has_chargeback IS NULL").agg(F.first("p95_all").alias("p95_all"))
+    return attach_scalars(per.join(found.drop("p95_all"), "has_chargeback"), overall).select(
+        "has_chargeback", F.col("n").alias("row_count"), "mean_usd", "median_usd", "p95_all")
 
 
 def daily_chargeback_trend(counts: DataFrame, projection: DataFrame,

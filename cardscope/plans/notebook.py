@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cardscope.operators import isolation, outliers, profiling, quality, stats
 from cardscope.operators.ranks import dense_codes
 from cardscope.plans import analyses, chargebacks, frames, staging
+from cardscope.session import computed_once
 from cardscope.sources.schemas import ACCEPTANCE_COLUMNS
 from cardscope.sources.store import TableStore
 
@@ -54,8 +55,8 @@ class Inputs:
         return chargebacks.counts_by_age(self.aged)
 
     @cached_property
-    def metrics(self) -> DataFrame:
-        return analyses.country_metrics(self.frame)
+    def rates(self) -> DataFrame:
+        return analyses.country_rates(self.frame)
 
     @cached_property
     def projection(self) -> DataFrame:
@@ -96,11 +97,12 @@ def amount_distributions(i: Inputs) -> DataFrame:
 
 def encoded_frame(frame: DataFrame) -> DataFrame:
     """The frame with state, country and currency label-encoded (NULL as ``Unknown``)."""
-    encoded = frame
-    for name in ("state", "country", "currency"):
-        encoded = encoded.withColumn(f"__{name}", F.coalesce(F.col(name), F.lit("Unknown")))
-        codes = dense_codes(encoded, f"__{name}", f"{name}_encoded")
-        encoded = encoded.join(codes, f"__{name}", "left")
+    names = ["state", "country", "currency"]
+    encoded = frame.withColumns({name: F.coalesce(F.col(name), F.lit("Unknown")) for name in names})
+    codes = computed_once(dense_codes(encoded, names))
+    for name in names:
+        own = codes.where(F.col("column_name") == name).select(F.col("label").alias(name), F.col("code").alias(f"{name}_encoded"))
+        encoded = encoded.join(own, name, "left")
     return encoded
 
 
@@ -144,7 +146,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
         i.acceptance.sparkSession, {"acceptance_report": i.acceptance, "chargeback_report": i.chargebacks}),
     "missing_values": lambda i: profiling.missing_values(i.acceptance),
     "completeness_summary": lambda i: profiling.completeness_summary(i.acceptance),
-    "country_rankings": lambda i: analyses.country_rankings(analyses.country_metrics(i.frame)),
+    "country_rankings": lambda i: analyses.country_rankings(i.rates),
     "currency_cumulative_share": lambda i: analyses.currency_cumulative_share(i.acceptance),
     "missing_patterns": lambda i: profiling.missing_patterns(i.acceptance),
     "missing_correlation": lambda i: profiling.missing_correlation(i.acceptance),
@@ -206,11 +208,11 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "daily_moving_average": lambda i: analyses.daily_moving_average(i.frame),
     "peak_hours": lambda i: analyses.peak_hours(analyses.hourly_pattern(i.acceptance)),
     # countries and currencies
-    "country_metrics": lambda i: i.metrics,
-    "high_risk_countries": lambda i: analyses.high_risk_countries(i.metrics),
+    "country_metrics": lambda i: analyses.country_metrics(i.frame),
+    "high_risk_countries": lambda i: analyses.high_risk_countries(i.rates),
     "multi_currency_countries": lambda i: analyses.multi_currency_countries(i.acceptance),
     "revenue_loss": lambda i: analyses.revenue_loss(i.frame),
-    "country_summary": lambda i: analyses.country_summary(i.acceptance, i.metrics),
+    "country_summary": lambda i: analyses.country_summary(i.acceptance, i.rates),
     "currency_performance": lambda i: analyses.currency_performance(i.frame),
     "fx_rate_stability": lambda i: analyses.fx_rate_stability(i.acceptance),
     "currency_concentration": lambda i: analyses.currency_concentration(i.acceptance),
@@ -225,7 +227,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "daily_chargeback_trend": lambda i: chargebacks.daily_chargeback_trend(i.age_counts, i.projection),
     "monthly_chargeback_trend": lambda i: chargebacks.monthly_chargeback_trend(i.age_counts, i.projection),
     "acceptance_chargeback_correlation": lambda i: chargebacks.acceptance_chargeback_correlation(
-        i.frame, i.cb_frame, i.metrics),
+        i.frame, i.cb_frame, i.rates),
 }
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.functions.money import JSON_NUMBER, to_usd
-from cardscope.operators.ranks import exact_percentiles
+from cardscope.operators.ranks import stored_percentiles
+from cardscope.session import computed_once
 
 REQUIRED = ["transaction_datetime", "transaction_state", "transaction_amount", "transaction_currency", "card_country"]
 OUTCOMES = ["no_payment", "no_record", "contradictory", "charged_back", "not_charged_back", "unknown"]
@@ -56,11 +57,14 @@ def report_reconciliation(payments: DataFrame, records: DataFrame) -> DataFrame:
 
 def daily_rates(staged: DataFrame) -> DataFrame:
     """Median exchange rate per date and currency over the rates that all payments of the date carry."""
-    quoted = (staged.where("txn_date IS NOT NULL AND fx_rates IS NOT NULL")
-              .select("txn_date", F.explode("fx_rates").alias("currency", "text")))
+    # Many payments carry the same rates, so equal ones are counted before they are taken apart.
+    snapshots = (staged.where("txn_date IS NOT NULL AND fx_rates IS NOT NULL")
+                 .groupBy("txn_date", F.map_entries("fx_rates").alias("rates")).agg(F.count(F.lit(1)).alias("payments")))
+    quoted = snapshots.select("txn_date", "payments", F.inline("rates").alias("currency", "text"))
     rate = F.when(F.col("text").rlike(rf"^\s*{JSON_NUMBER}\s*$"), F.col("text").try_cast("double"))
-    rates = quoted.select("txn_date", "currency", rate.alias("rate")).where("rate > 0 AND rate < double('Infinity')")
-    return exact_percentiles(rates, "rate", {"daily_rate": 0.5}, by=["txn_date", "currency"]).drop("n")
+    rates = quoted.select("txn_date", "currency", "payments", rate.alias("rate")).where("rate > 0 AND rate < double('Infinity')")
+    counted = computed_once(rates.groupBy("txn_date", "currency", "rate").agg(F.sum("payments").alias("payments")))
+    return stored_percentiles(counted, "rate", {"daily_rate": 0.5}, by=["txn_date", "currency"], weight="payments").drop("n")
 
 
 def complete_usd_amounts(staged: DataFrame, rates: DataFrame) -> DataFrame:

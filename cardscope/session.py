@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results.  Timestamps in the reports
 # carry no zone and are documented as UTC.
@@ -48,6 +48,16 @@ def local_session(cores: int = 8, app_name: str = "cardscope",
     return configure(spark)
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that later steps read it instead of computing it again.
+
+    The files outlive lost executors.  Spark removes them with the last use of the
+    result if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 

@@ -81,6 +81,25 @@ def test_percentiles_of_skewed_and_tied_values(spark):
         assert r.n == len(groups[r.g]) and np.allclose([r[name] for name in ps], expected, rtol=1e-12)
 
 
+def test_percentiles_of_cells_that_are_cut_repeatedly(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "CELL_VALUES", 20)
+    monkeypatch.setattr(ranks, "CELL_PARTS", 4)
+    rng = np.random.default_rng(12)
+    groups = {"wide": rng.normal(size=900) * 10.0 ** rng.integers(-8, 12, 900), "tied": np.repeat([-2.0, 0.0, 5.0], [300, 1, 299]), None: np.arange(3.0)}
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double")
+    ps = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99}
+    for r in ranks.exact_percentiles(df, "v", ps, by=["g"]).collect():
+        assert np.allclose([r[name] for name in ps], np.percentile(groups[r.g], [100 * p for p in ps.values()]), rtol=1e-12)
+    whole = np.concatenate(list(groups.values()))
+    assert math.isclose(ranks.exact_percentiles(df, "v", {"p90": 0.9}).first().p90, np.percentile(whole, 90), rel_tol=1e-12)
+
+
+def test_percentiles_of_weighted_values(spark):
+    df = spark.createDataFrame([(1.0, 3), (2.0, 1), (9.0, 4)], "v double, times int")
+    r = ranks.stored_percentiles(df, "v", {"median": 0.5, "p90": 0.9}, weight="times").first()
+    assert (r.n, r.median, r.p90) == (8, 5.5, 9.0)
+
+
 def test_chi_square_matches_numpy(spark, small_dir):
     raw = jobs.reports(spark, small_dir).acceptance.where("date_time IS NOT NULL AND state IS NOT NULL")
     pdf = raw.select(F.hour("date_time").alias("h"), "state").toPandas()

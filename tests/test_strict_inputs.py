@@ -27,6 +27,18 @@ def test_rates_keep_their_text_and_reject_what_is_no_number(spark):
         '{"EUR":NaN}': (None, None),
         '{"EUR":0.5': (None, None),
         "{}": ({}, None),
+        '{"EUR":0.5,"meta":{"v":1}}': ({"EUR": "0.5", "meta": '{"v":1}'}, 2.0),
+        '{"EUR":0.5,"note":"a}b"}': ({"EUR": "0.5", "note": "a}b"}, 2.0),
+        '{"EUR":"0.5","n":"at: 5,x"}': ({"EUR": "0.5", "n": "at: 5,x"}, 2.0),
+        '{"a":"x","b":" : 5.0,","EUR" : 12345678.50}': ({"a": "x", "b": " : 5.0,", "EUR": "12345678.50"}, 1 / 12345678.5),
+        r'{"a\"b":1.0,"EUR":0.00005}': ({'a"b': "1.0", "EUR": "0.00005"}, 20000.0),
+        '{"EUR":null,"USD":-0}': ({"EUR": None, "USD": "-0"}, None),
+        '{"EUR":0.5}}': (None, None),
+        '{"EUR":0.5},{"EUR":0.5}': (None, None),
+        '[{"EUR":0.5}]': (None, None),
+        '{"EUR":0.5,}': (None, None),
+        "0.5": (None, None),
+        "": (None, None),
     }
     df = spark.createDataFrame([(r,) for r in expected], "r string").select(
         "r", money.parse_rates("r").alias("m"), money.to_usd_unrounded(F.lit(1.0), "r", F.lit("EUR")).alias("usd"))
