@@ -3,10 +3,15 @@
 Lines are compared as sets of words by Jaccard similarity, exactly.  Each set's
 words are ordered from rare to common.  Two similar sets must share a word in
 their prefixes, the few rarest words of each, so only sets that meet in such a
-word are looked at.  Length and position filters drop pairs that cannot reach
-the similarity, and so does the parity of each set's words over 64 bits: every
-differing bit stands for at least one word that only one of the sets holds.  The
-whole sets of the remaining pairs are read from the texts again and compared.
+word are looked at.  The sets of a word are compared in tiles of bounded size.
+Length and position filters drop pairs that cannot reach the similarity, and so
+does the parity of each set's words over 64 bits: every differing bit stands for at
+least one word that only one of the sets holds.  Sets with any pair left are
+read from the texts again and compared in tiles once more, word by word.
+
+A group of near copies has very many similar pairs, so pairs are never listed:
+tasks pass on how many each set has, and the earliest line among them.  A pair
+that meets in several words counts at the first word that both sets share.
 
 Frequencies are counted over all texts, in a table of fixed size shared by words
 with equal hashes.  Its counts are never too low, so a word counted once needs no
@@ -37,6 +42,10 @@ SIMILARITY = (4, 5)      # Jaccard similarity of at least 4/5
 COUNTED = 1 << 20        # entries of the frequency table
 SLICES = 32              # parts in which the table is summed
 CHUNK = 1 << 19          # bytes of text handled at once, unless one line is longer
+TILE_SETS = 1024         # sets of a tile
+TILE_WORDS = 1 << 17     # words of a tile, unless one set has more
+PAIRS = 1 << 20          # pairs, or words of pairs, compared at a time
+HELD_ROWS = 1 << 20      # results that a task adds up before it passes them on
 NO_ID = (1 << 63) - 1
 
 _LINE_BYTES = bytes(10 if b == 10 else WORD_BYTES[b] for b in range(256))
@@ -200,37 +209,89 @@ def line_sets(texts: DataFrame, rarity: np.ndarray, similarity: tuple[int, int])
         each, "doc bigint, home bigint, line bigint, size int, set_name bigint, parity bigint, prefix array<int>")
 
 
-def _reaches(shared: Column, a: Column, b: Column, similarity: tuple[int, int]) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` with ``shared`` common words are similar enough."""
+def _tile_pairs(posted: DataFrame, fields: list[str]) -> DataFrame:
+    """Pairs of tiles of the rows ``posted`` under the same word: ``word``, ``same``, and the ``fields`` of both as ``a`` and ``b``.
+
+    ``posted`` has a ``size``, which is its number of words and bounds the memory of a tile.
+    """
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("size") / TILE_WORDS))
+    large = posted.groupBy("word").agg(parts.alias("slices")).where("slices > 1")
+    tiles = (posted.join(large, "word", "left")
+             .groupBy("word", F.pmod(F.xxhash64("set_name"), F.coalesce("slices", F.lit(1))).alias("slice"),
+                      F.col("slices").isNotNull().alias("cut"))
+             .agg(F.collect_list(F.struct(*fields)).alias("a")).where("cut OR size(a) > 1"))
+    other = tiles.select("word", F.col("slice").alias("other"), F.col("a").alias("b"))
+    return tiles.join(other, "word").where("slice <= other").select("word", (F.col("slice") == F.col("other")).alias("same"), "a", "b")
+
+
+def _index_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For pairs of rows in the tiles of a batch: the pair of tiles, and the places of both rows among all of ``a`` and of ``b``.
+
+    The first field of a row is its name.
+    """
+    same = batch.column(1).to_numpy(zero_copy_only=False)
+    (p, m), (q, n) = ((c.offsets.to_numpy()[:-1], np.diff(c.offsets.to_numpy()).astype(np.int64)) for c in batch.columns[2:])
+    names, other_names = (c.flatten().flatten()[0].to_numpy() for c in batch.columns[2:])
+    p, q = p - batch.column(2).offsets[0].as_py(), q - batch.column(3).offsets[0].as_py()
+    ends, start = np.cumsum(m * n), 0
+    while start < len(m):
+        before = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, before + PAIRS, "right")), start + 1)
+        k = np.repeat(np.arange(start, end), (m * n)[start:end])
+        within = np.arange(len(k)) - (ends - m * n)[k] + before
+        i, j = within // n[k], within % n[k]
+        i, j = p[k] + i, q[k] + j
+        once = ~same[k] | (names[i] < other_names[j])       # the rows of a tile come in any order
+        yield k[once], i[once], j[once]
+        start = end
+
+
+def _near(a: list[np.ndarray], b: list[np.ndarray], similarity: tuple[int, int]) -> np.ndarray:
+    """Whether sets may be similar by their ``size``, ``place`` of the common word, and ``parity``."""
     num, den = similarity
-    return shared * (num + den) >= (a + b) * num
+    (size, place, parity), (other_size, other_place, other_parity) = a, b
+    both = size.astype(np.int64) + other_size
+    return ((np.minimum(size, other_size) * den >= np.maximum(size, other_size) * num)
+            & (np.minimum(size - place, other_size - other_place) * (num + den) >= both * num)
+            & (np.bitwise_count((parity ^ other_parity).view(np.uint64)) * np.int64(num + den) <= both * (den - num)))
 
 
 def meeting_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Pairs (``x``, ``y``) of names of different ``sets`` that may be similar."""
-    num, den = similarity
+    """``word`` and ``set_name`` of the ``sets`` that may be similar to another one with that word in its prefix."""
     posted = sets.select("set_name", "size", "parity", F.posexplode("prefix").alias("place", "word")).where("word IS NOT NULL")
-    a = posted.select("word", *[F.col(c).alias(f"x_{c}") for c in ("set_name", "size", "parity", "place")])
-    b = posted.select("word", *[F.col(c).alias(f"y_{c}") for c in ("set_name", "size", "parity", "place")])
-    xs, ys = F.col("x_size"), F.col("y_size")
-    ordered = (xs < ys) | ((xs == ys) & (F.col("x_set_name") < F.col("y_set_name")))
-    left = F.least(xs - F.col("x_place"), ys - F.col("y_place"))
-    differing = F.bit_count(F.col("x_parity").bitwiseXOR(F.col("y_parity")))
-    return (a.join(b, "word")
-            .where(ordered & (xs * den >= ys * num) & (differing * (num + den) <= (xs + ys) * (den - num))
-                   & _reaches(left, xs, ys, similarity))
-            .select(F.col("x_set_name").alias("x"), F.col("y_set_name").alias("y")).distinct())
-
-
-def words_of_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_name`` and ``words`` of the ``wanted`` sets (``doc`` and ``home`` of a text that has it, ``set_name``)."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [np.zeros((2, 0), np.int64)], 0
+        for batch in batches:
+            words = batch.column(0).to_numpy().astype(np.int64)
+            (names, *a), (other_names, *b) = ([f.to_numpy() for f in c.flatten().flatten()] for c in batch.columns[2:])
+            for k, i, j in _index_pairs(batch):
+                near = _near([c[i] for c in a], [c[j] for c in b], similarity)
+                k, i, j = k[near], i[near], j[near]
+                found.append(np.unique(np.stack([np.append(words[k], words[k]), np.append(names[i], other_names[j])]), axis=1))
+                held += found[-1].shape[1]
+            if held > HELD_ROWS:
+                found = [np.unique(np.concatenate(found, axis=1), axis=1)]
+                held = found[0].shape[1]
+                if held > HELD_ROWS // 2:
+                    yield rows(found[0])
+                    found, held = [found[0][:, :0]], 0
+        yield rows(np.unique(np.concatenate(found, axis=1), axis=1))
+
+    rows = lambda found: pa.RecordBatch.from_arrays([pa.array(found[0].astype(np.int32)), pa.array(found[1])], names=["word", "set_name"])
+    return _tile_pairs(posted, ["set_name", "size", "place", "parity"]).mapInArrow(each, "word int, set_name bigint").distinct()
+
+
+def words_of_sets(texts: DataFrame, wanted: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """``set_name`` and ``words``, from rare to common, of the ``wanted`` sets (``doc`` and ``home`` of a text that has it, ``set_name``)."""
+    shared_rarity = texts.sparkSession.sparkContext.broadcast(rarity)
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = np.zeros(COUNTED, np.uint8)
         for batch in batches:
             for text, names in zip(_bytes(batch.column(0)), batch.column(1)):
                 names = np.sort(names.values.to_numpy().view(np.uint64))
                 for piece, *_ in _chunks([text]):
-                    _, first, found, words = word_sets(piece, level)
+                    _, first, found, words = word_sets(piece, shared_rarity.value)
                     size = np.diff(np.append(first, len(words)))
                     kept = np.isin(found, names)
                     lists = pa.ListArray.from_arrays(
@@ -244,15 +305,91 @@ def words_of_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             .groupBy("set_name").agg(F.first("words").alias("words")))
 
 
-def similar_sets(texts: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Pairs (``x``, ``y``) of names of different ``sets`` of the ``texts`` that are similar."""
+class _SharedWords:
+    """The words that sets of ``a`` share with sets of ``b``."""
+
+    def __init__(self, a: pa.ListArray, b: pa.ListArray):
+        self.edges, self.sizes = a.offsets.to_numpy() - a.offsets[0].as_py(), np.diff(a.offsets.to_numpy())
+        both = np.concatenate([a.flatten().to_numpy(), b.flatten().to_numpy()])
+        self.words, self.numbers = np.unique(both, return_inverse=True)
+        held = np.repeat(np.arange(len(b)), np.diff(b.offsets.to_numpy())) * len(self.words)
+        self.held = np.sort(held + self.numbers[self.edges[-1]:])
+
+    def places(self, uppers: np.ndarray) -> np.ndarray:
+        """Where in each set of ``a`` the first word with a given upper half stands."""
+        at = np.arange(self.edges[-1]) - np.repeat(self.edges[:-1], self.sizes)
+        own = (self.words.view(np.uint64) >> _HALF).astype(np.uint32).view(np.int32)[self.numbers[:self.edges[-1]]]
+        return np.minimum.reduceat(np.where(own == np.repeat(uppers, self.sizes), at, len(at)), self.edges[:-1])
+
+    def of(self, i: np.ndarray, j: np.ndarray, size: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For slices of the pairs (``i``, ``j``): how many of the ``size`` rarest words of ``a[i]`` are in ``b[j]``, and the rarest."""
+        ends, start = np.cumsum(size), 0
+        while start < len(i):
+            before = ends[start - 1] if start else 0
+            end = max(int(np.searchsorted(ends, before + PAIRS, "right")), start + 1)
+            n = size[start:end]
+            first = np.cumsum(n) - n
+            number = self.numbers[np.repeat(self.edges[i[start:end]] - first, n) + np.arange(n.sum())]
+            wanted = np.repeat(j[start:end], n) * len(self.words) + number
+            common = self.held[np.minimum(np.searchsorted(self.held, wanted), len(self.held) - 1)] == wanted
+            place = np.where(common, np.arange(len(common)), len(common) - 1)
+            yield slice(start, end), np.add.reduceat(common.astype(np.int64), first), self.words[number[np.minimum.reduceat(place, first)]]
+            start = end
+
+
+def similar_sets(texts: DataFrame, sets: DataFrame, rarity: np.ndarray, similarity: tuple[int, int]) -> DataFrame:
+    """``set_name``, its number of similar other ``sets`` (``links``) and their earliest place (``other``), if it has any."""
+    num, den = similarity
     met = stored(meeting_sets(sets, similarity))
-    named = met.select(F.explode(F.array("x", "y")).alias("set_name")).distinct()
-    words = stored(words_of_sets(texts, sets.join(named, "set_name").select("first.doc", "first.home", "set_name")))
-    side = lambda name: words.select(F.col("set_name").alias(name), F.col("words").alias(f"{name}w"))
-    both = met.join(side("x"), "x").join(side("y"), "y")
-    return both.where(_reaches(F.size(F.array_intersect("xw", "yw")), F.size("xw"), F.size("yw"), similarity)
-                      ).select("x", "y")
+    first = sets.join(met.select("set_name").distinct(), "set_name").select("set_name", "size", "first.*")
+    words = words_of_sets(texts, first, rarity)
+    posted = met.join(stored(first.join(words, "set_name")), "set_name")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((5, 0), np.int64)
+        for whole in batches:
+            for row in range(0, whole.num_rows, 64):
+                batch = whole.slice(row, 64)
+                word = batch.column(0).to_numpy()
+                (*a, words), (*b, other_words) = (c.flatten().flatten() for c in batch.columns[2:])
+                a, b = np.stack([c.to_numpy() for c in a]), np.stack([c.to_numpy() for c in b])
+                shared, other_size = _SharedWords(words, other_words), np.diff(other_words.offsets.to_numpy())
+                size = shared.sizes
+                place = shared.places(np.repeat(word, np.diff(batch.column(2).offsets.to_numpy())))
+                for k, i, j in _index_pairs(batch):
+                    near = np.minimum(size[i], other_size[j]) * den >= np.maximum(size[i], other_size[j]) * num
+                    k, i, j = k[near], i[near], j[near]
+                    first = place[i] == 0
+                    later = np.nonzero(~first)[0]       # pairs that share a rarer word meet there
+                    for some, common, _ in shared.of(i[later], j[later], place[i[later]]):
+                        first[later[some]] = common == 0
+                    k, i, j = k[first], i[first], j[first]
+                    for some, common, rarest in shared.of(i, j, size[i]):
+                        x, y = i[some], j[some]
+                        counts = ((common * (num + den) >= (size[x].astype(np.int64) + other_size[y]) * num)
+                                  & ((rarest.view(np.uint64) >> _HALF).astype(np.uint32).view(np.int32) == word[k[some]]))
+                        x, y = a[:, x[counts]], b[:, y[counts]]
+                        one = np.ones((1, x.shape[1]), np.int64)
+                        held = _summed(np.concatenate([held, np.concatenate([x[:1], one, y[1:]]), np.concatenate([y[:1], one, x[1:]])], axis=1))
+                if held.shape[1] > HELD_ROWS:
+                    yield rows(held)
+                    held = held[:, :0]
+        yield rows(held)
+
+    names = ["set_name", "links", "doc", "home", "line"]
+    rows = lambda held: pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=names)
+    return (_tile_pairs(posted, ["set_name", "doc", "home", "line", "words"])
+            .mapInArrow(each, ", ".join(f"{n} bigint" for n in names))
+            .groupBy("set_name").agg(F.sum("links").alias("links"), F.min(F.struct("doc", "home", "line")).alias("other")))
+
+
+def _summed(held: np.ndarray) -> np.ndarray:
+    """One column for each set name in the first row: the sum of its second row and the smallest place in the others."""
+    if not held.shape[1]:
+        return held
+    held = held[:, np.lexsort((held[4], held[3], held[2], held[0]))]
+    first = np.nonzero(np.diff(held[0], prepend=held[0, 0] - 1))[0]
+    return np.concatenate([held[:1, first], np.add.reduceat(held[1:2], first, axis=1), held[2:, first]])
 
 
 def _row_key(id_col: str, text_col: str) -> list[Column]:
@@ -266,15 +403,13 @@ def _found_lines(docs: DataFrame, id_col: str, text_col: str, similarity: tuple[
     Rows equal in id and text share a key.  All their lines with words are matched.
     """
     texts = docs.select(*_row_key(id_col, text_col), F.col(text_col).cast("binary").alias("text"))
-    lines = stored(line_sets(texts, word_rarity(texts), similarity))
+    rarity = word_rarity(texts)
+    lines = stored(line_sets(texts, rarity, similarity))
     place = F.struct("doc", "home", "line")
     sets = stored(lines.groupBy("set_name", "size", "parity").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("prefix").alias("prefix")))
-    pairs = stored(similar_sets(texts, sets, similarity))
-    both = pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y")))
     places = sets.select("set_name", "n", "first")
-    linked = (both.join(places.select(F.col("set_name").alias("y"), "first"), "y")
-              .groupBy(F.col("x").alias("set_name")).agg(F.min("first").alias("other"), F.count(F.lit(1)).alias("links")))
+    linked = similar_sets(texts, sets, rarity, similarity)
     settled = (places.join(linked, "set_name", "left").where("n > 1 OR links > 0")
                .select("set_name", F.least("first", "other").alias("earliest"), F.coalesce("links", F.lit(0)).alias("links")))
     found = (lines.select("doc", "home", "line", "set_name").join(settled, "set_name")
