@@ -172,13 +172,14 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
 
 
 def line_sets(texts: DataFrame, rarity: np.ndarray, similarity: tuple[int, int]) -> DataFrame:
-    """Each line with words: ``doc``, ``home``, ``line``, ``size``, ``set_name``, ``parity`` and ``prefix``.
+    """Each line with words: ``doc``, ``home``, ``line``, ``size``, ``set_name``, ``parity``, ``prefix`` and ``rare``.
 
-    ``prefix`` holds NULL in place of words that no other line has.
+    ``prefix`` holds NULL in place of words that no other line has, and starts with
+    ``rare`` words that all lines together have less than TILE_SETS times.
     """
     num, den = similarity
     shared_rarity = texts.sparkSession.sparkContext.broadcast(rarity)
-    names = ["doc", "home", "line", "size", "set_name", "parity", "prefix"]
+    names = ["doc", "home", "line", "size", "set_name", "parity", "prefix", "rare"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared_rarity.value
@@ -199,29 +200,34 @@ def line_sets(texts: DataFrame, rarity: np.ndarray, similarity: tuple[int, int])
                 prefix = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(length)).astype(np.int32)),
                     pa.array(upper.astype(np.uint32).view(np.int32), mask=alone))
+                rare = np.add.reduceat(table[upper % np.uint64(COUNTED)] < 8 * np.log2(TILE_SETS),
+                                       np.cumsum(length) - length, dtype=np.int32)
                 piece = np.searchsorted(before, line, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(docs[rows[piece]]), pa.array(homes[rows[piece]]), pa.array(line - before[piece] + lines[piece]),
                      pa.array(size.astype(np.int32)), pa.array(set_names.view(np.int64)), pa.array(parity.view(np.int64)),
-                     prefix], names=names)
+                     prefix, pa.array(rare)], names=names)
 
     return texts.select("doc", "home", "text").mapInArrow(
-        each, "doc bigint, home bigint, line bigint, size int, set_name bigint, parity bigint, prefix array<int>")
+        each, "doc bigint, home bigint, line bigint, size int, set_name bigint, parity bigint, prefix array<int>, rare int")
 
 
 def _tile_pairs(posted: DataFrame, fields: list[str]) -> DataFrame:
     """Pairs of tiles of the rows ``posted`` under the same word: ``word``, ``same``, and the ``fields`` of both as ``a`` and ``b``.
 
-    ``posted`` has a ``size``, which is its number of words and bounds the memory of a tile.
+    ``posted`` has a ``size``, which is its number of words and bounds the memory of a
+    tile, and tells with ``common`` whether a word may need more than one tile.
     """
     parts = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("size") / TILE_WORDS))
-    large = posted.groupBy("word").agg(parts.alias("slices")).where("slices > 1")
-    tiles = (posted.join(large, "word", "left")
-             .groupBy("word", F.pmod(F.xxhash64("set_name"), F.coalesce("slices", F.lit(1))).alias("slice"),
-                      F.col("slices").isNotNull().alias("cut"))
-             .agg(F.collect_list(F.struct(*fields)).alias("a")).where("cut OR size(a) > 1"))
-    other = tiles.select("word", F.col("slice").alias("other"), F.col("a").alias("b"))
-    return tiles.join(other, "word").where("slice <= other").select("word", (F.col("slice") == F.col("other")).alias("same"), "a", "b")
+    cut = stored(posted.where("common").groupBy("word").agg(parts.alias("parts")).where("parts > 1"))
+    tiles = (posted.join(cut, "word", "left")
+             .groupBy("word", F.pmod(F.xxhash64("set_name"), F.coalesce("parts", F.lit(1))).alias("part"))
+             .agg(F.max("parts").alias("parts"), F.collect_list(F.struct(*fields)).alias("a")))
+    whole = tiles.where("parts IS NULL AND size(a) > 1").select("word", F.lit(True).alias("same"), "a", F.col("a").alias("b"))
+    some = tiles.where("parts > 1").select("word", "part", "a")
+    other = some.select("word", F.col("part").alias("other"), F.col("a").alias("b"))
+    return whole.unionByName(some.join(other, "word").where("part <= other").select(
+        "word", (F.col("part") == F.col("other")).alias("same"), "a", "b"))
 
 
 def _index_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -246,6 +252,14 @@ def _index_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
         start = end
 
 
+def _distinct(columns: np.ndarray) -> np.ndarray:
+    """The distinct columns of two rows of numbers."""
+    columns = columns[:, np.lexsort(columns)]
+    new = np.ones(columns.shape[1], bool)
+    new[1:] = (columns[:, 1:] != columns[:, :-1]).any(axis=0)
+    return columns[:, new]
+
+
 def _near(a: list[np.ndarray], b: list[np.ndarray], similarity: tuple[int, int]) -> np.ndarray:
     """Whether sets may be similar by their ``size``, ``place`` of the common word, and ``parity``."""
     num, den = similarity
@@ -258,7 +272,8 @@ def _near(a: list[np.ndarray], b: list[np.ndarray], similarity: tuple[int, int])
 
 def meeting_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """``word`` and ``set_name`` of the ``sets`` that may be similar to another one with that word in its prefix."""
-    posted = sets.select("set_name", "size", "parity", F.posexplode("prefix").alias("place", "word")).where("word IS NOT NULL")
+    posted = (sets.select("set_name", "size", "parity", "rare", F.posexplode("prefix").alias("place", "word"))
+              .where("word IS NOT NULL").withColumn("common", F.col("place") >= F.col("rare")))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [np.zeros((2, 0), np.int64)], 0
@@ -268,15 +283,15 @@ def meeting_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
             for k, i, j in _index_pairs(batch):
                 near = _near([c[i] for c in a], [c[j] for c in b], similarity)
                 k, i, j = k[near], i[near], j[near]
-                found.append(np.unique(np.stack([np.append(words[k], words[k]), np.append(names[i], other_names[j])]), axis=1))
+                found.append(_distinct(np.stack([np.append(words[k], words[k]), np.append(names[i], other_names[j])])))
                 held += found[-1].shape[1]
             if held > HELD_ROWS:
-                found = [np.unique(np.concatenate(found, axis=1), axis=1)]
+                found = [_distinct(np.concatenate(found, axis=1))]
                 held = found[0].shape[1]
                 if held > HELD_ROWS // 2:
                     yield rows(found[0])
                     found, held = [found[0][:, :0]], 0
-        yield rows(np.unique(np.concatenate(found, axis=1), axis=1))
+        yield rows(_distinct(np.concatenate(found, axis=1)))
 
     rows = lambda found: pa.RecordBatch.from_arrays([pa.array(found[0].astype(np.int32)), pa.array(found[1])], names=["word", "set_name"])
     return _tile_pairs(posted, ["set_name", "size", "place", "parity"]).mapInArrow(each, "word int, set_name bigint").distinct()
@@ -343,7 +358,7 @@ def similar_sets(texts: DataFrame, sets: DataFrame, rarity: np.ndarray, similari
     met = stored(meeting_sets(sets, similarity))
     first = sets.join(met.select("set_name").distinct(), "set_name").select("set_name", "size", "first.*")
     words = words_of_sets(texts, first, rarity)
-    posted = met.join(stored(first.join(words, "set_name")), "set_name")
+    posted = met.join(stored(first.join(words, "set_name")), "set_name").withColumn("common", F.lit(True))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((5, 0), np.int64)
@@ -407,7 +422,7 @@ def _found_lines(docs: DataFrame, id_col: str, text_col: str, similarity: tuple[
     lines = stored(line_sets(texts, rarity, similarity))
     place = F.struct("doc", "home", "line")
     sets = stored(lines.groupBy("set_name", "size", "parity").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("prefix").alias("prefix")))
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("prefix").alias("prefix"), F.first("rare").alias("rare")))
     places = sets.select("set_name", "n", "first")
     linked = similar_sets(texts, sets, rarity, similarity)
     settled = (places.join(linked, "set_name", "left").where("n > 1 OR links > 0")
