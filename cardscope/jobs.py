@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardscope.plans import data_tests, enrichment, frames, marts, models, notebook, reviews, staging
+from cardscope.plans import data_tests, enrichment, frames, marts, models, monitoring, notebook, reviews, staging
 from cardscope.session import configure
 from cardscope.sources.calendar import validate_calendar
 from cardscope.sources.store import TableStore
@@ -129,6 +129,30 @@ def complete_usd_amounts(spark: SparkSession, tables_dir: str, store: TableStore
     return reviews.complete_usd_amounts(staged, rates)
 
 
+def misconverted_payments(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Payments whose own exchange rate strays from the published rate of their day."""
+    staged = staging.stage_acceptance(reports(spark, tables_dir).acceptance)
+    rates = (store or TableStore(spark)).publish(reviews.daily_rates(staged), "staging", "daily_exchange_rates")
+    return monitoring.misconverted_payments(staged, rates)
+
+
+def acceptance_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.acceptance_change_drivers(enriched_plan(reports(spark, tables_dir)))
+
+
+def acceptance_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.acceptance_drop_alerts(staging.stage_acceptance(reports(spark, tables_dir).acceptance))
+
+
+def chargeback_risk_scores(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the risk model learned from mature payments, and score the young ones with it."""
+    txns = enriched_plan(reports(spark, tables_dir))
+    model = monitoring.fit_chargeback_risk(txns)
+    (store or TableStore(spark)).publish(
+        spark.createDataFrame(list(model.items()), "factor string, coefficient double"), "analysis", "chargeback_risk_model")
+    return monitoring.chargeback_risk_scores(txns, model)
+
+
 def conversion_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.conversion_failure_reasons(reports(spark, tables_dir).acceptance)
 
