@@ -220,12 +220,13 @@ def _tile_pairs(posted: DataFrame, fields: list[str]) -> DataFrame:
     """
     parts = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("size") / TILE_WORDS))
     cut = stored(posted.where("common").groupBy("word").agg(parts.alias("parts")).where("parts > 1"))
-    tiles = stored(posted.join(cut, "word", "left")
-                   .groupBy("word", F.pmod(F.xxhash64("set_name"), F.coalesce("parts", F.lit(1))).alias("part"))
-                   .agg(F.max("parts").alias("parts"), F.collect_list(F.struct(*fields)).alias("a"))
-                   .where("parts > 1 OR size(a) > 1"))
-    whole = tiles.where("parts IS NULL").select("word", F.lit(True).alias("same"), "a", F.col("a").alias("b"))
-    some = tiles.where("parts > 1").select("word", "part", "a")
+    tiles = lambda rows, part: (rows.repartition("word", part).groupBy("word", part.alias("part"))
+                                .agg(F.collect_list(F.struct(*fields)).alias("a")))
+    whole = (tiles(posted.join(cut, "word", "left_anti"), F.pmod("word", F.lit(1))).where("size(a) > 1")
+             .select("word", F.lit(True).alias("same"), "a", F.col("a").alias("b")))
+    if cut.isEmpty():
+        return whole
+    some = tiles(posted.join(cut, "word"), F.pmod(F.xxhash64("set_name"), "parts"))
     other = some.select("word", F.col("part").alias("other"), F.col("a").alias("b"))
     return whole.unionByName(some.join(other, "word").where("part <= other").select(
         "word", (F.col("part") == F.col("other")).alias("same"), "a", "b"))
