@@ -12,7 +12,7 @@ wordless texts have no words and no matches; repeated rows give equal results.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -58,13 +58,22 @@ MATCHES = ("id bigint, n_words bigint, matches array<struct<label:string,exact:b
            "first_word:bigint,last_word:bigint,errors:int,similarity:double>>")
 
 
+def spaces_before(joined: bytes, places: Iterable[int]) -> Iterator[int]:
+    """How many spaces stand before each of the ascending ``places``, counted on from one to the next."""
+    spaces = last = 0
+    for place in places:
+        spaces += joined.count(b" ", last, place)
+        last = place
+        yield spaces
+
+
 def phrase_places(joined: bytes, phrase: bytes) -> list[int]:
     """Word numbers at which a phrase starts; ``joined`` has a space before and after each word."""
     found, at = [], joined.find(phrase)
     while at >= 0:
-        found.append(joined.count(b" ", 0, at))
+        found.append(at)
         at = joined.find(phrase, at + 1)
-    return found
+    return list(spaces_before(joined, found))
 
 
 def notice_spans(joined: bytes, notice: Notice, pattern: regex.Pattern) -> Iterator[tuple[int, int, int]]:
@@ -96,7 +105,7 @@ def license_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exact = [(b" %s " % p.encode(), label, p.count(" ")) for p, label in phrases.items()]
-        fuzzy = [(n, regex.compile(b"(?:%s){e<=%d}" % (n.text.encode(), n.errors), regex.BESTMATCH))
+        fuzzy = [(n, regex.compile(b"(?:%s){e<=%d}" % (n.text.encode(), n.errors), regex.ENHANCEMATCH))
                  for n in notices]
         for batch in batches:
             counts, matches = [], []
@@ -106,10 +115,11 @@ def license_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 found = [(label, True, w, w + more, 0, 1.0)
                          for p, label, more in exact for w in phrase_places(joined, p)]
                 for notice, pattern in fuzzy:
-                    for start, end, edits in notice_spans(joined, notice, pattern):
-                        first = joined.count(b" ", 0, start + 1) - 1
-                        found.append((notice.label, False, max(first, 0), joined.count(b" ", 0, end - 1) - 1,
-                                      edits, 1 - edits / len(notice.text)))
+                    spans = list(notice_spans(joined, notice, pattern))
+                    first = spaces_before(joined, [start + 1 for start, _, _ in spans])
+                    last = spaces_before(joined, [end - 1 for _, end, _ in spans])
+                    found += [(notice.label, False, max(a - 1, 0), b - 1, edits, 1 - edits / len(notice.text))
+                              for a, b, (_, _, edits) in zip(first, last, spans)]
                 counts.append(len(words))
                 matches.append([dict(zip(("label", "exact", "first_word", "last_word", "errors", "similarity"), m))
                                 for m in found])

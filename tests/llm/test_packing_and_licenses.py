@@ -96,3 +96,12 @@ def test_license_notices_with_errors(spark):
     assert {m.label for m in found[6].matches} == {"cc-by-nc"}
     assert {m.label for m in found[7].matches} == {"apache"}
     assert found[8].matches[0].first_word == 100_000
+
+
+def test_adjacent_notices_and_long_texts_full_of_phrases(spark):
+    notice = "licensed under the apache license version 2 0 "
+    docs = spark.createDataFrame([(1, notice.replace("apache", "apche") + notice)], "doc_id bigint, text string")
+    spans = [(m.first_word, m.last_word, m.errors) for m in licenses.license_matches(docs).first().matches if not m.exact]
+    assert spans == [(0, 7, 1), (8, 15, 0)]
+    joined = b" " + b"mit license or " * 300_000        # 4.5 MB; counting from the start each time would take hours
+    assert licenses.phrase_places(joined, b" mit license ") == list(range(0, 900_000, 3))
