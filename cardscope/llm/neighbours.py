@@ -34,6 +34,7 @@ HIDDEN_UNITS = 64
 PROBES = 14              # parts that each query is compared with; clustered vectors need far fewer
 TOP = 20
 BLOCK_VECTORS = 2048     # vectors of a block, which bounds the memory of a comparison
+PAIRS = 1 << 18          # products added up at a time
 
 
 def nearest_in_sample(x: np.ndarray, k: int) -> np.ndarray:
@@ -138,6 +139,31 @@ def _blocks(routed: DataFrame) -> DataFrame:
             .agg(F.collect_list("id").alias("ids"), F.flatten(F.collect_list("vector")).alias("values")))
 
 
+def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+                  top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of each query and its ``top`` best other vectors, and their products; ties go to smaller ids.
+
+    A matrix product may round equal vectors differently.  It only selects what can
+    be among the best; those products are added up again in the order of the components.
+    """
+    rough = queries @ vectors.T
+    own = query_ids[:, None] == ids[None, :]
+    rough[own] = -np.inf
+    last = np.partition(rough, -top, axis=1)[:, -top] if len(ids) > top else np.full(len(queries), -np.inf)
+    error = (4 * vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(queries, axis=1)
+             * np.linalg.norm(vectors, axis=1).max(initial=0))
+    i, j = np.nonzero(~(rough < (last - error)[:, None]) & ~own)
+    scores = np.zeros(len(i))
+    for start in range(0, len(i), PAIRS):
+        some = slice(start, start + PAIRS)
+        for q, v in zip(queries.T, vectors.T):
+            scores[some] += q[i[some]] * v[j[some]]
+    order = np.lexsort((ids[j], -scores, i))
+    i, j, scores = i[order], j[order], scores[order]
+    kept = np.arange(len(i)) - np.searchsorted(i, i) < top
+    return i[kept], j[kept], scores[kept]
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, probes: int = PROBES,
             id_col: str = "vec_id", vector_col: str = "embedding",
             sample_vectors: int = SAMPLE_VECTORS, levels: int = LEVELS) -> DataFrame:
@@ -156,16 +182,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, probes: int
         for batch in batches:
             for row in range(batch.num_rows):
                 q, qv, ids, values = (c[row].values.to_numpy(zero_copy_only=False) for c in batch.columns)
-                order = np.argsort(ids, kind="stable")          # ties go to the smaller id
-                ids, x = ids[order], values.reshape(len(ids), -1)[order]
-                scores = qv.reshape(len(q), -1) @ x.T
-                scores[q[:, None] == ids[None, :]] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-                found = np.take_along_axis(scores, best, axis=1)
-                i, j = np.nonzero(found > -np.inf)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(q[i]), pa.array(ids[best[i, j]]), pa.array(found[i, j])],
-                    names=["query_id", "id", "score"])
+                i, j, scores = best_products(q, qv.reshape(len(q), -1), ids, values.reshape(len(ids), -1), top)
+                yield pa.RecordBatch.from_arrays([pa.array(q[i]), pa.array(ids[j]), pa.array(scores)],
+                                                 names=["query_id", "id", "score"])
 
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (pairs.mapInArrow(each, "query_id bigint, id bigint, score double").distinct()

@@ -45,3 +45,17 @@ def test_parts_are_balanced():
     rng = np.random.default_rng(1)
     parts = neighbours.balanced_parts(neighbours.nearest_in_sample(rng.normal(size=(1003, 8)), 10), 3)
     assert np.ptp(np.bincount(parts)) <= 3
+
+
+def test_equal_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(3)
+    hot, others = rng.normal(size=48), rng.normal(size=(300, 48))
+    rows = [(i, (hot if i % 4 else others[i // 4]).tolist()) for i in range(1200)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found: dict = {}
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 21 = 0"), probes=4, levels=2).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((-r.score, r.id))
+    assert len(found) == 58 and all(len(f) == 20 and f == sorted(f) for f in found.values())
+    copies = [i for i in range(1200) if i % 4]
+    for q in (q for q in found if q % 4):
+        assert [i for _, i in found[q]] == [i for i in copies if i != q][:20]
