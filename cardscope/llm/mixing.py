@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from cardscope.llm.corpus import materialise, read_table
 
 SAMPLE_ROWS = 8000       # labelled documents that the classifier is fitted on
-FEATURES = 1 << 13
-MAX_STEPS = 15
-TOLERANCE = 1e-4         # of all tokens, by which a domain may miss its target; steps also end when they gain little
+FEATURES = 1 << 14
+MAX_STEPS = 40
+TOLERANCE = 1e-4         # of all tokens, by which a domain may miss its target
+LEAST_GAIN = 1e-3        # steps also end when they lower the whole weighted squared miss by less than this share
 
 #: Language and quality label of the tokens to train on.
 TARGETS = {"en 1": 0.38, "de 1": 0.14, "fr 1": 0.14, "es 1": 0.14,
@@ -43,7 +44,7 @@ TARGETS = {"en 1": 0.38, "de 1": 0.14, "fr 1": 0.14, "es 1": 0.14,
 
 
 def _words(text: str = "text") -> Column:
-    return F.split(F.coalesce(F.col(text), F.lit("")), " ")
+    return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), " "), "")
 
 
 def domain_probabilities(docs: DataFrame, labelled: DataFrame, domains: list[str],
@@ -86,13 +87,13 @@ def domain_rates(members: DataFrame, targets: np.ndarray, min_rate: float, max_r
         overlap[i, j] = overlap[j, i] = value
     inverse = np.linalg.pinv(overlap, rcond=1e-9)
     wanted = targets / targets.sum() * total * passes
-    missed = np.inf
+    squared = np.inf
     for _ in range(MAX_STEPS):
         held = np.array(members.agg(*[F.sum(rate * F.col("tokens") * q) for q in p]).first(), float)
-        last, missed = missed, np.abs(held - wanted).max()
-        if missed <= TOLERANCE * total or missed > 0.98 * last:
-            break
         move = inverse @ (held - wanted)
+        last, squared = squared, (held - wanted) @ move
+        if np.abs(held - wanted).max() <= TOLERANCE * total or squared > (1 - LEAST_GAIN) * last:
+            break
         step = sum((q * float(m) for q, m in zip(p, move)), F.lit(0.0))
         rate = F.least(F.greatest(rate - step, F.lit(float(min_rate))), F.lit(float(max_rate)))
     return rate
@@ -123,12 +124,26 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
 
 
 def mixed(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with each document repeated as often as its rate says."""
-    counts = rates.where("copies <> 1").select(F.col("id").alias("_id"), "copies").distinct()
+    """``docs`` with each document repeated as often as its rate says.
+
+    Rows that share an id follow the highest rate among them; rows without one stay once.
+    """
+    counts = rates.groupBy("id").agg(F.max("copies").alias("copies")).where("copies <> 1")
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     times = F.coalesce(F.col("copies"), F.lit(1))
-    repeated = docs.join(counts, docs[id_col] == counts["_id"], "left").withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(True), times)))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    return (rows.join(counts, "id", "left").select("row", F.explode(F.array_repeat(F.lit(True), times)))
+            .select("row.*"))
+
+
+def missed_targets(rates: DataFrame, targets: Mapping[str, float] = TARGETS, passes: float = 1.0) -> DataFrame:
+    """``domain``, its expected ``share`` of the mixture, its ``target``, and what it ``missed`` (above zero: too little)."""
+    size = rates.agg((F.sum("tokens") * passes).alias("size"))
+    whole = sum(targets.values())
+    target = F.element_at(F.create_map(*[F.lit(x) for d, t in targets.items() for x in (d, t / whole)]), F.col("domain"))
+    return (rates.select(F.explode("p").alias("domain", "part"), (F.col("rate") * F.col("tokens")).alias("read"))
+            .groupBy("domain").agg(F.sum(F.col("part") * F.col("read")).alias("held"))
+            .join(F.broadcast(size)).select("domain", (F.col("held") / F.col("size")).alias("share"), target.alias("target"))
+            .withColumn("missed", F.col("target") - F.col("share")))
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -138,7 +153,7 @@ def labelled_domains(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMP
     """
     known = materialise(labels.where("quality IS NOT NULL").select("doc_id", "quality")
                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    return docs.join(F.broadcast(known), "doc_id").select("text", F.concat_ws(" ", "lang", "quality").alias("domain"))
+    return docs.select("doc_id", "text", "lang").join(F.broadcast(known), "doc_id").select("text", F.concat_ws(" ", "lang", "quality").alias("domain"))
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,3 +91,36 @@ def test_mixture_of_stored_documents(spark, odd_dir):
                                         for d in mixing.TARGETS]).first()
     for got, wanted in zip(held[1:], mixing.TARGETS.values()):
         assert abs(got / held[0] - wanted) < 0.01
+
+
+def test_columns_with_clashing_names_pass_through_mixing(spark):
+    docs, labelled = _weather(spark)
+    docs = docs.withColumns({"copies": F.lit("a"), "quality": F.lit("b"), "row": F.lit("c"), "lang": F.lit("en")})
+    rates = mixing.mixing_rates(docs, labelled, TWO)
+    out = mixing.mixed(docs, rates)
+    assert out.columns == docs.columns and out.select("copies", "quality", "row").distinct().collect() == [("a", "b", "c")]
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, None)], "doc_id bigint, quality int")
+    assert sorted(r.domain for r in mixing.labelled_domains(docs, labels).collect()) == ["en 0", "en 1"]
+
+
+def test_rates_equal_a_plain_solution(spark):
+    """Projected gradient steps with numpy over the same memberships reach the same totals."""
+    docs, labelled = _weather(spark)
+    wanted = {"warm": 0.3, "cold": 0.7}
+    rates = mixing.mixing_rates(docs, labelled, wanted, max_rate=2.0)
+    rows = rates.select("tokens", "p", "rate").collect()
+    p = np.array([[r.p[d] for d in wanted] for r in rows])
+    tokens, found = np.array([r.tokens for r in rows], float), np.array([r.rate for r in rows])
+    goal, rate = np.array(list(wanted.values())) * tokens.sum(), np.ones(len(rows))
+    inverse = np.linalg.inv((p * tokens[:, None]).T @ p)
+    for _ in range(2000):
+        rate = np.clip(rate - p @ (inverse @ ((rate * tokens) @ p - goal)), 0, 2)
+    assert np.abs((found * tokens) @ p - (rate * tokens) @ p).max() < 0.005 * tokens.sum()
+    missed = {r.domain: r.missed for r in mixing.missed_targets(rates, wanted).collect()}
+    assert np.allclose([missed[d] for d in wanted], (goal - (found * tokens) @ p) / tokens.sum())
+
+
+def test_texts_without_words_hold_no_tokens(spark):
+    docs, labelled = _weather(spark)
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "  "), (4, "a  b")], "doc_id bigint, text string")
+    assert {r.id: r.tokens for r in mixing.mixing_rates(odd, labelled, TWO).collect()} == {1: 0, 2: 0, 3: 0, 4: 2}
