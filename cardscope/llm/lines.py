@@ -11,7 +11,9 @@ read from the texts again and compared in tiles once more, word by word.
 
 A group of near copies has very many similar pairs, so pairs are never listed:
 tasks pass on how many each set has, and the earliest line among them.  A pair
-that meets in several words counts at the first word that both sets share.
+that meets in several words counts at the first word that both sets share.  The
+rarest words of each set go along with the first comparison, so that sets are read
+and compared again only under words where a pair may count.
 
 Frequencies are counted over all texts, in a table of fixed size shared by words
 with equal hashes.  Its counts are never too low, so a word counted once needs no
@@ -46,7 +48,9 @@ TILE_SETS = 1024         # sets of a tile
 TILE_WORDS = 1 << 17     # words of a tile, unless one set has more
 PAIRS = 1 << 20          # pairs, or words of pairs, compared at a time
 HELD_ROWS = 1 << 20      # results that a task adds up before it passes them on
+HEADS = 4                # rarest words that tell whether two sets meet in an earlier word already
 NO_ID = (1 << 63) - 1
+NO_WORD = 1 << 40        # no word's name, which has 32 bits
 
 _LINE_BYTES = bytes(10 if b == 10 else WORD_BYTES[b] for b in range(256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -272,19 +276,39 @@ def _near(a: list[np.ndarray], b: list[np.ndarray], similarity: tuple[int, int])
             & (np.bitwise_count((parity ^ other_parity).view(np.uint64)) * np.int64(num + den) <= both * (den - num)))
 
 
+def _heads(columns: list[pa.Array]) -> list[np.ndarray]:
+    return [c.cast(pa.int64()).fill_null(NO_WORD).to_numpy() for c in columns]
+
+
 def meeting_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """``word`` and ``set_name`` of the ``sets`` that may be similar to another one with that word in its prefix."""
-    posted = (sets.select("set_name", "size", "parity", "rare", F.posexplode("prefix").alias("place", "word"))
-              .where("word IS NOT NULL").withColumn("common", F.col("place") >= F.col("rare")))
+    """``word`` and ``set_name`` of the ``sets`` that may be similar to another one and may share no rarer word with it.
+
+    Near copies nearly always share one of their rarest words, so most sets are
+    named under few words, whatever the length of their prefixes.
+    """
+    heads = [f"head{k}" for k in range(HEADS)]
+    shared = F.filter("prefix", lambda word: word.isNotNull())
+    posted = (sets.withColumn("shared", F.slice(shared, 1, HEADS))
+              .select("set_name", "size", "parity", "rare", "shared", F.posexplode("prefix").alias("place", "word"))
+              .where("word IS NOT NULL").withColumn("common", F.col("place") >= F.col("rare"))
+              .withColumn("at", F.array_position("shared", F.col("word")))       # 0 behind all heads
+              .select("*", *[F.when((F.col("at") == 0) | (F.col("at") > k + 1), F.get("shared", F.lit(k))).alias(h)
+                             for k, h in enumerate(heads)]))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [np.zeros((2, 0), np.int64)], 0
         for batch in batches:
             words = batch.column(0).to_numpy().astype(np.int64)
-            (names, *a), (other_names, *b) = ([f.to_numpy() for f in c.flatten().flatten()] for c in batch.columns[2:])
+            (names, *a), (other_names, *b) = (c.flatten().flatten() for c in batch.columns[2:])
+            names, other_names = names.to_numpy(), other_names.to_numpy()
+            (a, own), (b, other) = (([f.to_numpy() for f in c[:3]], _heads(c[3:])) for c in (a, b))
             for k, i, j in _index_pairs(batch):
                 near = _near([c[i] for c in a], [c[j] for c in b], similarity)
                 k, i, j = k[near], i[near], j[near]
+                for x in own:                        # pairs that share a rarer word meet there
+                    for y in other:
+                        new = (x[i] != y[j]) | (x[i] == NO_WORD)
+                        k, i, j = k[new], i[new], j[new]
                 found.append(_distinct(np.stack([np.append(words[k], words[k]), np.append(names[i], other_names[j])])))
                 held += found[-1].shape[1]
             if held > HELD_ROWS:
@@ -296,7 +320,7 @@ def meeting_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
         yield rows(_distinct(np.concatenate(found, axis=1)))
 
     rows = lambda found: pa.RecordBatch.from_arrays([pa.array(found[0].astype(np.int32)), pa.array(found[1])], names=["word", "set_name"])
-    return _tile_pairs(posted, ["set_name", "size", "place", "parity"]).mapInArrow(each, "word int, set_name bigint").distinct()
+    return _tile_pairs(posted, ["set_name", "size", "place", "parity", *heads]).mapInArrow(each, "word int, set_name bigint").distinct()
 
 
 def words_of_sets(texts: DataFrame, wanted: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -327,31 +351,35 @@ class _SharedWords:
 
     def __init__(self, a: pa.ListArray, b: pa.ListArray):
         self.edges, self.sizes = a.offsets.to_numpy() - a.offsets[0].as_py(), np.diff(a.offsets.to_numpy())
-        both = np.concatenate([a.flatten().to_numpy(), b.flatten().to_numpy()])
-        self.words, self.numbers = np.unique(both, return_inverse=True)
-        held = np.repeat(np.arange(len(b)), np.diff(b.offsets.to_numpy())) * len(self.words)
-        self.held = np.sort(held + self.numbers[self.edges[-1]:])
+        words, numbers = np.unique(np.concatenate([a.flatten().to_numpy(), b.flatten().to_numpy()]), return_inverse=True)
+        self.uppers = (words.view(np.uint64) >> _HALF).astype(np.uint32).view(np.int32)
+        self.n, self.numbers = len(words), numbers[:self.edges[-1]]
+        self.held = np.sort(np.repeat(np.arange(len(b)), np.diff(b.offsets.to_numpy())) * self.n + numbers[self.edges[-1]:])
+        # Words with equal upper halves are neighbours, so numbers of upper halves keep the order.
+        of_upper = np.cumsum(np.diff(self.uppers, prepend=self.uppers[:1]) != 0)
+        self.upper_numbers = of_upper[self.numbers]
+        self.upper_held = self.held // self.n * self.n + of_upper[self.held % self.n]
 
     def places(self, uppers: np.ndarray) -> np.ndarray:
         """Where in each set of ``a`` the first word with a given upper half stands."""
         at = np.arange(self.edges[-1]) - np.repeat(self.edges[:-1], self.sizes)
-        own = (self.words.view(np.uint64) >> _HALF).astype(np.uint32).view(np.int32)[self.numbers[:self.edges[-1]]]
-        return np.minimum.reduceat(np.where(own == np.repeat(uppers, self.sizes), at, len(at)), self.edges[:-1])
+        return np.minimum.reduceat(np.where(self.uppers[self.numbers] == np.repeat(uppers, self.sizes), at, len(at)), self.edges[:-1])
 
-    def of(self, i: np.ndarray, j: np.ndarray, size: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For slices of the pairs (``i``, ``j``): how many of the ``size`` rarest words of ``a[i]`` are in ``b[j]``, and the rarest."""
-        ends, start = np.cumsum(size), 0
+    def count(self, i: np.ndarray, j: np.ndarray, size: np.ndarray, upper: bool = False) -> np.ndarray:
+        """For each pair (``i``, ``j``), how many of the ``size`` rarest words of ``a[i]``, or their upper halves, are in ``b[j]``."""
+        numbers, held = (self.upper_numbers, self.upper_held) if upper else (self.numbers, self.held)
+        counts, ends, start = np.zeros(len(i), np.int64), np.cumsum(size), 0
         while start < len(i):
             before = ends[start - 1] if start else 0
             end = max(int(np.searchsorted(ends, before + PAIRS, "right")), start + 1)
             n = size[start:end]
             first = np.cumsum(n) - n
-            number = self.numbers[np.repeat(self.edges[i[start:end]] - first, n) + np.arange(n.sum())]
-            wanted = np.repeat(j[start:end], n) * len(self.words) + number
-            common = self.held[np.minimum(np.searchsorted(self.held, wanted), len(self.held) - 1)] == wanted
-            place = np.where(common, np.arange(len(common)), len(common) - 1)
-            yield slice(start, end), np.add.reduceat(common.astype(np.int64), first), self.words[number[np.minimum.reduceat(place, first)]]
+            number = numbers[np.repeat(self.edges[i[start:end]] - first, n) + np.arange(n.sum())]
+            wanted = np.repeat(j[start:end], n) * self.n + number
+            common = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+            counts[start:end] = np.add.reduceat(common.astype(np.int64), first)
             start = end
+        return counts
 
 
 def similar_sets(texts: DataFrame, sets: DataFrame, rarity: np.ndarray, similarity: tuple[int, int]) -> DataFrame:
@@ -378,16 +406,13 @@ def similar_sets(texts: DataFrame, sets: DataFrame, rarity: np.ndarray, similari
                     k, i, j = k[near], i[near], j[near]
                     first = place[i] == 0
                     later = np.nonzero(~first)[0]       # pairs that share a rarer word meet there
-                    for some, common, _ in shared.of(i[later], j[later], place[i[later]]):
-                        first[later[some]] = common == 0
-                    k, i, j = k[first], i[first], j[first]
-                    for some, common, rarest in shared.of(i, j, size[i]):
-                        x, y = i[some], j[some]
-                        counts = ((common * (num + den) >= (size[x].astype(np.int64) + other_size[y]) * num)
-                                  & ((rarest.view(np.uint64) >> _HALF).astype(np.uint32).view(np.int32) == word[k[some]]))
-                        x, y = a[:, x[counts]], b[:, y[counts]]
-                        one = np.ones((1, x.shape[1]), np.int64)
-                        held = _summed(np.concatenate([held, np.concatenate([x[:1], one, y[1:]]), np.concatenate([y[:1], one, x[1:]])], axis=1))
+                    first[later] = shared.count(i[later], j[later], place[i[later]], upper=True) == 0
+                    i, j = i[first], j[first]
+                    common = shared.count(i, j, size[i])
+                    similar = common * (num + den) >= (size[i].astype(np.int64) + other_size[j]) * num
+                    x, y = a[:, i[similar]], b[:, j[similar]]
+                    one = np.ones((1, x.shape[1]), np.int64)
+                    held = _summed(np.concatenate([held, np.concatenate([x[:1], one, y[1:]]), np.concatenate([y[:1], one, x[1:]])], axis=1))
                 if held.shape[1] > HELD_ROWS:
                     yield rows(held)
                     held = held[:, :0]
