@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardscope.session import computed_once
 from cardscope.sources.schemas import ACCEPTANCE_COLUMNS, CHARGEBACK_COLUMNS, all_text
 
 CSV_OPTIONS = {
@@ -50,15 +51,39 @@ def read_chargeback_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_text_csv(spark, path, CHARGEBACK_COLUMNS, ",")
 
 
+#: Column types by preference, each with the text its values must have.  A value must also survive the cast.
+VALUE_PATTERNS = {
+    "boolean": r"(?i)\A(true|false)\z",
+    "bigint": r"\A[+-]?[0-9]+\z",
+    "double": r"(?i)\A([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|[+-]?inf(inity)?)\z",
+    "timestamp_ntz": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z",
+}
+
+
+def infer_column_types(texts: DataFrame) -> dict[str, str]:
+    """The first type of VALUE_PATTERNS that all values of a text column fit, else ``string``.
+
+    One aggregation over all rows decides; a column without values is text.
+    """
+    def fits(name: str, kind: str) -> Column:
+        value = F.col(f"`{name}`")
+        return F.bool_and(F.when(value.isNotNull(), value.rlike(VALUE_PATTERNS[kind]) & value.try_cast(kind).isNotNull()))
+
+    fitting = texts.agg(*[F.array(*[fits(name, kind) for kind in VALUE_PATTERNS]) for name in texts.columns]).first()
+    return {name: next((kind for kind, fit in zip(VALUE_PATTERNS, fits_kind) if fit), "string")
+            for name, fits_kind in zip(texts.columns, fitting)}
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sep: str,
                       timestamp_columns: Sequence[str] = ()) -> DataFrame:
-    """Read CSV files with a header, inferring numbers and booleans from the data.
+    """Read CSV files with a header, each column with the type that all of its values fit.
 
-    The exploratory read path: column types come from a sampling pass over the
-    files, then the named columns are parsed as timestamps without zone.  The
-    staging models use the all-text readers above instead, so nothing is lost
-    to inference there.
+    The exploratory read path, for files whose types nobody has declared.  Empty
+    fields are NULL, quoted or not.  The files are parsed once, into the shared
+    checkpoint folder.  Values of ``timestamp_columns`` that are no timestamps
+    become NULL; in all other columns no value is lost.
     """
-    df = (spark.read.options(**CSV_OPTIONS).option("sep", sep).option("inferSchema", "true")
-          .option("mode", "PERMISSIVE").csv(path))
-    return df.withColumns({c: F.col(c).try_cast("timestamp_ntz") for c in timestamp_columns})
+    texts = spark.read.options(**CSV_OPTIONS).option("sep", sep).csv(path)
+    texts = computed_once(texts.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in texts.columns]))
+    types = infer_column_types(texts) | dict.fromkeys(timestamp_columns, "timestamp_ntz")
+    return texts.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in texts.columns])
