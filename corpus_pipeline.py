@@ -2,8 +2,9 @@
 
 Each stage takes the documents that the one before it kept and returns
 documents with the same columns; the last one returns their places in training
-sequences.  Stages are written to shared storage and read again, so a run can
-go on from the last complete stage after a failure.
+sequences.  Stages are written to shared storage and read again, so a run that
+was given a folder goes on from its last complete stage after a failure.  The
+folders of finished runs stay until their owner deletes them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardscope.llm import exact_dedup, mixing, packing, simhash, toxicity
 from cardscope.llm.corpus import read_table
 from cardscope.session import shared_dir
+from cardscope.sources.store import list_dir, path_exists
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +59,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the stored documents.
+
+    Stages that an earlier run over the same documents completed in ``folder`` are
+    read instead of computed.  Without a folder, a new one is taken and all stages run.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    root = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = folder or f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    tried = list_dir(spark, folder)
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{root}/{number}")
-        docs = spark.read.parquet(f"{root}/{number}")
+        complete = [name for name in tried
+                    if name.startswith(f"{number}-") and path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+        name = complete[0] if complete else f"{number}-{uuid.uuid4().hex}"
+        if not complete:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
