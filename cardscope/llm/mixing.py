@@ -35,6 +35,7 @@ from cardscope.llm.corpus import materialise, read_table
 SAMPLE_ROWS = 8000       # labelled documents that the classifier is fitted on
 FEATURES = 1 << 14
 MAX_STEPS = 40
+STORED_STEPS = 6
 TOLERANCE = 1e-4         # of all tokens, by which a domain may miss its target
 LEAST_GAIN = 1e-3        # steps also end when they lower the whole weighted squared miss by less than this share
 
@@ -72,8 +73,12 @@ def domain_probabilities(docs: DataFrame, labelled: DataFrame, domains: list[str
 
 
 def domain_rates(members: DataFrame, targets: np.ndarray, min_rate: float, max_rate: float,
-                 passes: float) -> Column:
-    """The rate of each row of ``members`` (``tokens``, ``p``) as an expression over its columns."""
+                 passes: float) -> DataFrame:
+    """``members`` (``tokens``, ``p``) with the ``rate`` of each row.
+
+    Rates are stored every STORED_STEPS steps, so that their expression, which the
+    driver compiles for each step, doesn't grow with the number of steps.
+    """
     n = len(targets)
     p = [F.col("p")[k] for k in range(n)]
     pairs = [(i, j) for i in range(n) for j in range(i, n)]
@@ -81,22 +86,24 @@ def domain_rates(members: DataFrame, targets: np.ndarray, min_rate: float, max_r
     rate = F.least(F.greatest(F.lit(float(passes)), F.lit(float(min_rate))), F.lit(float(max_rate)))
     total = sums[0] or 0.0
     if not total:
-        return rate
+        return members.withColumn("rate", rate)
     overlap = np.zeros((n, n))
     for (i, j), value in zip(pairs, sums[1:]):
         overlap[i, j] = overlap[j, i] = value
     inverse = np.linalg.pinv(overlap, rcond=1e-9)
     wanted = targets / targets.sum() * total * passes
     squared = np.inf
-    for _ in range(MAX_STEPS):
+    for step in range(MAX_STEPS):
+        if step and step % STORED_STEPS == 0:
+            members, rate = materialise(members.withColumn("rate", rate)), F.col("rate")
         held = np.array(members.agg(*[F.sum(rate * F.col("tokens") * q) for q in p]).first(), float)
         move = inverse @ (held - wanted)
         last, squared = squared, (held - wanted) @ move
         if np.abs(held - wanted).max() <= TOLERANCE * total or squared > (1 - LEAST_GAIN) * last:
             break
-        step = sum((q * float(m) for q, m in zip(p, move)), F.lit(0.0))
-        rate = F.least(F.greatest(rate - step, F.lit(float(min_rate))), F.lit(float(max_rate)))
-    return rate
+        along = sum((q * float(m) for q, m in zip(p, move)), F.lit(0.0))
+        rate = F.least(F.greatest(rate - along, F.lit(float(min_rate))), F.lit(float(max_rate)))
+    return members.withColumn("rate", rate)
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS,
@@ -113,13 +120,13 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     domains = sorted(targets)
     members = materialise(domain_probabilities(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), labelled, domains))
-    rate = domain_rates(members, np.array([targets[d] for d in domains], float), min_rate, max_rate, passes)
+    rated = domain_rates(members, np.array([targets[d] for d in domains], float), min_rate, max_rate, passes)
     names = F.array([F.lit(d) for d in domains])
     chance = F.pmod(F.xxhash64("id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
-    return members.select(
+    return rated.select(
         "id", F.col("tokens").cast("bigint").alias("tokens"),
         names[(F.array_position("p", F.array_max("p")) - 1).cast("int")].alias("domain"),
-        F.map_from_arrays(names, "p").alias("p"), rate.alias("rate"),
+        F.map_from_arrays(names, "p").alias("p"), "rate",
     ).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
