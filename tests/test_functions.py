@@ -33,6 +33,17 @@ def test_parse_rates_keeps_last_duplicate_and_text(spark):
     assert got[1] is None and got[2] == {} and got[3] is None and got[4] is None
 
 
+def test_plain_rate_objects_parse_like_all_others(spark, monkeypatch):
+    # Made-up objects, plain and nearly plain.
+    texts = ['{"USD":1,"EUR":0.80,"EUR":0.90}', '{"A":0}', '{"A":10.5000,"B":007}', '{"A":1,}', '{"A":1}x', '{"A":1}\n',
+             '{"A":1.}', '{"A":1,"B":"2,3"}', '{"A:B":1}', '{"A":-1e3,"B":2}', '{"A":1,"B":2', '{"":1}', '{"A":1"B":2}']
+    rows = [(t,) for t in texts]
+    got = one(spark, money.parse_rates("r"), rows, "r string")
+    monkeypatch.setattr(money, "PLAIN_OBJECT", "(?!)")
+    assert got == one(spark, money.parse_rates("r"), rows, "r string")
+    assert got[0] == {"USD": "1", "EUR": "0.90"} and got[2] is None
+
+
 def test_lookup_and_usd(spark):
     rows = [
         (1000.0, "USD", '{"USD":1}'),
