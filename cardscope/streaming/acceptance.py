@@ -94,6 +94,17 @@ def read_daily_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(latest) if latest else None
 
 
+def write_version(days: DataFrame, table_dir: str, batch_id: int) -> str:
+    """Write a batch's table, of one row per day, as one file; returns its folder.
+
+    The rows move to one task after they are computed.  Coalescing instead would
+    compute all partitions, with their state, one after another in that task.
+    """
+    target = f"{table_dir}/batch={batch_id:020d}-{uuid.uuid4().hex[:8]}"
+    days.repartition(1).write.mode("errorifexists").parquet(target)
+    return target
+
+
 def upsert_daily(table_dir: str):
     """A ``foreachBatch`` function merging changed days into a new table version.
 
@@ -111,10 +122,8 @@ def upsert_daily(table_dir: str):
             current = spark.read.parquet(previous)
             keys = changed.select(F.col("txn_date").alias("__d"))
             merged = current.join(keys, current["txn_date"].eqNullSafe(keys["__d"]), "left_anti").unionByName(changed)
-        target = f"{table_dir}/batch={batch_id:020d}-{uuid.uuid4().hex[:8]}"
-        merged.coalesce(1).write.mode("errorifexists").parquet(target)
+        written.append(write_version(merged, table_dir, batch_id))
         changed.unpersist()
-        written.append(target)
         while len(written) > KEPT_VERSIONS:
             remove_dir(spark, written.pop(0))
 

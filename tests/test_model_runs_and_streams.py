@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cardscope import jobs
@@ -101,3 +102,10 @@ def test_streams_match_batch_across_restart(spark, odd_dir, tmp_path):
     batch = streams.daily_totals(staging.stage_acceptance(raw))
     assert_rows_match([tuple(r) for r in daily.select(*streams.DAILY_COLUMNS).collect()],
                       [tuple(r) for r in batch.select(*streams.DAILY_COLUMNS).collect()])
+
+
+def test_table_versions_are_computed_in_parallel(spark, tmp_path):
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "bigint").asNondeterministic()
+    days = spark.range(0, 8, numPartitions=4).select("id", task().alias("task"))
+    written = spark.read.parquet(streams.write_version(days, str(tmp_path), 0))
+    assert written.select("task").distinct().count() == 4 and len(written.inputFiles()) == 1
