@@ -90,6 +90,7 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
 
 CELL_VALUES = 1_000_000      # values that may be sorted in one task
 CELL_PARTS = 4096            # parts into which a larger cell is cut
+SENT_CELLS = 500_000         # cells that are sent to the rows; with more, rows and cells meet by group
 
 
 def exact_percentiles(df: DataFrame, value: str, ps: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
@@ -125,6 +126,8 @@ def stored_percentiles(df: DataFrame, value: str, ps: Mapping[str, float], by: S
     def inside() -> DataFrame:
         """The rows of the cells, with each one's ``n`` and ``before``."""
         own = cells.drop("size").withColumnsRenamed({k: f"_of_{k}" for k in keys})
+        # A shuffle on the group would gather the rows of a large group in one task.
+        own = F.broadcast(own) if found["cells"] <= SENT_CELLS else own
         held = (rows["_s"] >= own["low"]) & (rows["_s"] <= own["high"])
         for k in keys:
             held &= rows[k].eqNullSafe(own[f"_of_{k}"])
@@ -135,7 +138,9 @@ def stored_percentiles(df: DataFrame, value: str, ps: Mapping[str, float], by: S
         earlier = Window.partitionBy(*keys, "before").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.col("before") + F.coalesce(F.sum(count).over(earlier), F.lit(0))
 
-    while not cells.where((F.col("size") > CELL_VALUES) & (F.col("low") < F.col("high"))).isEmpty():
+    large = (F.col("size") > CELL_VALUES) & (F.col("low") < F.col("high"))
+    state = [F.count(F.lit(1)).alias("cells"), F.count_if(large).alias("large")]
+    while (found := cells.agg(*state).first())["large"]:
         share = F.try_divide(F.col("_s") - F.col("low"), F.col("high") - F.col("low"))
         part = F.coalesce(F.least(F.floor(share * CELL_PARTS), F.lit(CELL_PARTS - 1)), F.lit(0))
         parts = (inside().groupBy(*keys, "n", "before", part.alias("part")).agg(*size)
@@ -146,9 +151,9 @@ def stored_percentiles(df: DataFrame, value: str, ps: Mapping[str, float], by: S
     ranked = (inside().groupBy(*keys, "n", "before", "_v").agg(F.sum("_w").alias("count"))
               .withColumn("before", from_before("_v", "count")))
     at = lambda place: F.max(F.when((place >= F.col("before")) & (place < F.col("before") + F.col("count")), F.col("_v")))
-    found = ranked.groupBy(*keys, "n").agg(*[
+    ends = ranked.groupBy(*keys, "n").agg(*[
         at(edge(position(p))).alias(f"_{name}_{end}") for name, p in ps.items() for end, edge in (("lo", F.floor), ("hi", F.ceil))])
-    return found.select(*keys, "n", *[
+    return ends.select(*keys, "n", *[
         _lerp(F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), position(p) - F.floor(position(p))).alias(name)
         for name, p in ps.items()])
 

@@ -32,6 +32,12 @@ def test_percentiles_match_numpy_with_ties_and_null_groups(spark, rows):
         assert np.allclose([p10, p50, p95], np.percentile(x, [10, 50, 95]), rtol=0, atol=1e-12)
 
 
+def test_percentiles_do_not_gather_a_group_in_one_task(spark, capsys):
+    df = spark.range(1000).selectExpr("'all' AS g", "double(id) AS v").localCheckpoint()
+    ranks.stored_percentiles(df, "v", {"p50": .5}, by=["g"]).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_value_ranks_are_exact_across_partitions(spark):
     # A hot group spanning many range partitions.
     rows = [("hot", i % 97) for i in range(3000)] + [("cold", i) for i in range(10)]
