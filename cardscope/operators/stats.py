@@ -193,7 +193,8 @@ def box_stats(groups: DataFrame) -> DataFrame:
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("value").cast("double")
-    whiskers = groups.join(q, "group_name").groupBy("group_name").agg(
+    # One row per group goes to the values; a shuffle on the group would gather a large group in one task.
+    whiskers = groups.join(F.broadcast(q), "group_name").groupBy("group_name").agg(
         F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"),
         F.count_if((v < lo_fence) | (v > hi_fence)).alias("outlier_count"),

@@ -38,6 +38,13 @@ def test_percentiles_do_not_gather_a_group_in_one_task(spark, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_box_whiskers_do_not_gather_a_group_in_one_task(spark, capsys):
+    df = spark.range(1000).selectExpr("'all' AS group_name", "double(id) AS value")
+    stats.box_stats(df).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") <= 1          # of two tables with one row per group
+
+
 def test_value_ranks_are_exact_across_partitions(spark):
     # A hot group spanning many range partitions.
     rows = [("hot", i % 97) for i in range(3000)] + [("cold", i) for i in range(10)]
