@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardscope.functions.money import rate_pct
 
@@ -37,9 +38,18 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
 
 
 def duplicate_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """Rows beyond the first of each group of identical rows (NULL equals NULL)."""
-    cols = [c for c in df.columns if c not in set(ignore)]
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    """Rows beyond the first of each group of identical rows (NULL equals NULL).
+
+    All texts of a row are compared by one SHA-256 digest of 32 bytes, so that
+    memory and shuffles do not grow with their length.  Each text is preceded by its
+    length in bytes, which tells ("ab", "c") from ("a", "bc").
+    """
+    fields = [f for f in df.schema.fields if f.name not in set(ignore)]
+    texts = [F.col(f"`{f.name}`") for f in fields if f.dataType == T.StringType()]
+    others = [F.col(f"`{f.name}`") for f in fields if f.dataType != T.StringType()]
+    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    digest = [F.unhex(F.sha2(F.concat(*marked), 256)).alias("__texts")] if texts else []
+    return (df.select(*digest, *others).groupBy(*[c.alias(f"__{k}") for k, c in enumerate(others)], *["__texts"] * len(digest)).agg(F.count(F.lit(1)).alias("n"))
             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")))
 
 

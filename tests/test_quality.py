@@ -34,6 +34,14 @@ def test_duplicates_and_conflicts(spark):
     assert [(r.external_ref, r.distinct_states) for r in conflicts] == [("k1", 2)]
 
 
+def test_duplicates_compare_short_digests(spark, capsys):
+    rows = [("ab", "c", 0.0), ("a", "bc", 0.0), ("ab", "c", -0.0), (None, "", 1.0), ("", None, 1.0), (None, "", 1.0)]
+    df = spark.createDataFrame(rows, "x string, y string, amount double")
+    assert quality.duplicate_rows(df).first()[0] == 2
+    quality.duplicate_rows(df).explain()
+    assert "hashpartitioning(x" not in capsys.readouterr().out      # long texts would be shuffled whole
+
+
 def test_value_anomalies_and_invalid_codes(spark):
     rows = [BASE[:7] + (-1.0,) + BASE[8:], BASE[:7] + (0.0,) + BASE[8:],
             BASE[:4] + (dt.datetime(2024, 11, 2),) + BASE[5:], BASE[:9] + ("EURO",) + BASE[10:]]
