@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscope.session import computed_once
+from cardscope.session import stored
 from cardscope.sources.schemas import ACCEPTANCE_COLUMNS, CHARGEBACK_COLUMNS, all_text
 
 CSV_OPTIONS = {
@@ -79,11 +79,12 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str,
     """Read CSV files with a header, each column with the type that all of its values fit.
 
     The exploratory read path, for files whose types nobody has declared.  Empty
-    fields are NULL, quoted or not.  The files are parsed once, into the shared
-    checkpoint folder.  Values of ``timestamp_columns`` that are no timestamps
+    fields are NULL, quoted or not.  The files are parsed once, into a compressed
+    table in the shared folder.  Values of ``timestamp_columns`` that are no timestamps
     become NULL; in all other columns no value is lost.
     """
     texts = spark.read.options(**CSV_OPTIONS).option("sep", sep).csv(path)
-    texts = computed_once(texts.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in texts.columns]))
+    numbered = texts.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(f"c{i}") for i, c in enumerate(texts.columns)])
+    texts = stored(numbered).toDF(*texts.columns)
     types = infer_column_types(texts) | dict.fromkeys(timestamp_columns, "timestamp_ntz")
     return texts.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in texts.columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cardscope.plans.first_look import first_look
+from cardscope.sources.csv import read_csv_inferred
 
 HEADER = "flag;whole;large;number;moment;padded;late;none;quoted"
 ROWS = ["true;1;9223372036854775807;1.5;2024-01-02 03:04:05; True ;1;;",
@@ -24,6 +25,13 @@ def test_one_value_decides_the_type_of_its_column(spark, tmp_path):
     assert view.columns == list(found) and view.selectExpr("sum(whole)").first()[0] == -16
 
 
+def test_parsed_files_are_kept_as_a_compressed_table(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x y,X Z\n1,\n2,b\n")
+    read = read_csv_inferred(spark, str(tmp_path), ",")
+    assert sorted(tuple(r) for r in read.collect()) == [(1, None), (2, "b")] and read.columns == ["x y", "X Z"]
+    assert all(f.endswith(".parquet") for f in read.inputFiles()) and read.inputFiles()
+
+
 def test_files_without_rows(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER + "\n")
     look = first_look(spark, str(tmp_path), ";", "first_look_empty")
