@@ -42,6 +42,14 @@ def test_duplicates_compare_short_digests(spark, capsys):
     assert "hashpartitioning(x" not in capsys.readouterr().out      # long texts would be shuffled whole
 
 
+def test_duplicates_but_for_a_key_compare_short_digests(spark, capsys):
+    df = spark.createDataFrame([("k1", "a", "b"), ("k2", "a", "b"), ("k3", "ab", "")], "key string, x string, y string")
+    found = quality.duplicate_rows(df, ignore=["key"])
+    assert found.first()[0] == 1
+    found.explain()
+    assert "hashpartitioning(x" not in capsys.readouterr().out
+
+
 def test_value_anomalies_and_invalid_codes(spark):
     rows = [BASE[:7] + (-1.0,) + BASE[8:], BASE[:7] + (0.0,) + BASE[8:],
             BASE[:4] + (dt.datetime(2024, 11, 2),) + BASE[5:], BASE[:9] + ("EURO",) + BASE[10:]]
