@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cardscope import jobs
-from cardscope.plans import staging
+from cardscope.plans import data_tests, staging
 from cardscope.sources import csv as csv_source
 from cardscope.sources.schemas import ACCEPTANCE_COLUMNS
 from cardscope.streaming import acceptance as streams
@@ -109,3 +109,12 @@ def test_table_versions_are_computed_in_parallel(spark, tmp_path):
     days = spark.range(0, 8, numPartitions=4).select("id", task().alias("task"))
     written = spark.read.parquet(streams.write_version(days, str(tmp_path), 0))
     assert written.select("task").distinct().count() == 4 and len(written.inputFiles()) == 1
+
+
+def test_performance_tests_join_the_reports_once(spark, small_dir, store, monkeypatch):
+    seen = []
+    run = data_tests.run_tests
+    monkeypatch.setattr(data_tests, "run_tests", lambda s, tests, *rest: seen.extend(tests) or run(s, tests, *rest))
+    jobs.performance_consistency_tests(spark, small_dir, store)
+    assert len(seen) == 4
+    assert not any("Join" in t.failing_rows._jdf.queryExecution().optimizedPlan().toString() for t in seen)
