@@ -87,3 +87,18 @@ def test_analysis_matches_sql(spark, tables, name):
 def test_frame_matches_sql(spark, tables, name):
     df = getattr(jobs, name)(spark, tables)
     assert_matches_sql(df, tables, FRAMES[name])
+
+
+def test_wide_payments_are_joined_without_sorting(spark):
+    """Sorted payment rows would spill, as they carry their exchange rates."""
+    payments = spark.range(2000).selectExpr("cast(id as string) as external_ref", "repeat('x', 100) as rates")
+    records = spark.range(0, 4000, 2).selectExpr("cast(id as string) as external_ref", "'true' as chargeback")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = frames.chargeback_frame(payments, records)
+        assert sum(r.has_chargeback for r in joined.collect()) == 1000
+        final = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
