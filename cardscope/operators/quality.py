@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from cardscope.functions.money import rate_pct
 
 
+ROWS_PER_TASK = 1 << 18      # rows that one task compares for duplicates
+
+
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows where the column is NULL."""
     return df.where(F.col(col).isNull())
@@ -42,14 +45,18 @@ def duplicate_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
 
     All texts of a row are compared by one SHA-256 digest of 32 bytes, so that
     memory and shuffles do not grow with their length.  Each text is preceded by its
-    length in bytes, which tells ("ab", "c") from ("a", "bc").
+    length in bytes, which tells ("ab", "c") from ("a", "bc").  Rows are dealt out by
+    digest over as many tasks as their number needs, which bounds the groups of a task.
     """
     fields = [f for f in df.schema.fields if f.name not in set(ignore)]
     texts = [F.col(f"`{f.name}`") for f in fields if f.dataType == T.StringType()]
     others = [F.col(f"`{f.name}`") for f in fields if f.dataType != T.StringType()]
     marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
     digest = [F.unhex(F.sha2(F.concat(*marked), 256)).alias("__texts")] if texts else []
-    return (df.select(*digest, *others).groupBy(*[c.alias(f"__{k}") for k, c in enumerate(others)], *["__texts"] * len(digest)).agg(F.count(F.lit(1)).alias("n"))
+    rows = df.select(*digest, *others)
+    if texts:
+        rows = rows.repartition(df.count() // ROWS_PER_TASK + 1, "__texts")
+    return (rows.groupBy(*[c.alias(f"__{k}") for k, c in enumerate(others)], *["__texts"] * len(digest)).agg(F.count(F.lit(1)).alias("n"))
             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")))
 
 

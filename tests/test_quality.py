@@ -139,3 +139,12 @@ def test_run_data_tests_reports_thirty(spark, small_dir, store):
     by_name = {r.test_name: r for r in out}
     assert by_name["data_freshness"].status == "pass"
     assert by_name["unique_int_transactions_with_chargeback_transaction_ref"].status == "fail"
+
+
+def test_duplicate_search_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("cast(id % 900 as string) as name", "cast(id % 900 as double) as amount")
+    found = quality.duplicate_rows(rows)
+    assert found.first()[0] == 100
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(__texts" in plan and ", 11)" in plan
