@@ -3,11 +3,14 @@
 Lines are compared as sets of words by Jaccard similarity, exactly.  Each set's
 words are ordered from rare to common.  Two similar sets must share a word in
 their prefixes, the few rarest words of each, so only sets that meet in such a
-word are looked at.  The sets of a word are compared in tiles of bounded size.
-Length and position filters drop pairs that cannot reach the similarity, and so
-does the parity of each set's words over 64 bits: every differing bit stands for at
-least one word that only one of the sets holds.  Sets with any pair left are
-read from the texts again and compared in tiles once more, word by word.
+word are looked at.  The sets of a word are compared in tiles of bounded size, each only with
+those of similar length.  Position filters drop pairs that cannot reach the similarity, and
+so does the parity of each set's words over 64 bits, or more for long lines: every differing
+bit stands for at least one word that only one of the sets holds.  Lines with any pair left
+are read from the texts again and compared in tiles once more, word by word.
+
+Each of these steps handles a part of the words or texts at a time, so that only that
+part's shuffle files take up disk space.
 
 A group of near copies has very many similar pairs, so pairs are never listed:
 tasks pass on how many each set has, and the earliest line among them.  A pair
@@ -29,8 +32,8 @@ that has words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +52,10 @@ TILE_WORDS = 1 << 17     # words of a tile, unless one set has more
 PAIRS = 1 << 20          # pairs, or words of pairs, compared at a time
 HELD_ROWS = 1 << 20      # results that a task adds up before it passes them on
 HEADS = 4                # rarest words that tell whether two sets meet in an earlier word already
+LONG = 64                # words from which on a set's parity has three further numbers
+PART_SETS = 1 << 20      # sets handled at a time, as long as that takes at most PARTS parts
+PARTS = 6
 NO_ID = (1 << 63) - 1
-NO_WORD = 1 << 40        # no word's name, which has 32 bits
 
 _LINE_BYTES = bytes(10 if b == 10 else WORD_BYTES[b] for b in range(256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -176,14 +181,15 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
 
 
 def line_sets(texts: DataFrame, rarity: np.ndarray, similarity: tuple[int, int]) -> DataFrame:
-    """Each line with words: ``doc``, ``home``, ``line``, ``size``, ``set_name``, ``parity``, ``prefix`` and ``rare``.
+    """Each line with words: ``doc``, ``home``, ``line``, ``size``, ``set_name``, ``parity``, ``wide``, ``prefix`` and ``rare``.
 
+    ``wide`` is the parity of a long line over three times as many bits, else NULL.
     ``prefix`` holds NULL in place of words that no other line has, and starts with
     ``rare`` words that all lines together have less than TILE_SETS times.
     """
     num, den = similarity
     shared_rarity = texts.sparkSession.sparkContext.broadcast(rarity)
-    names = ["doc", "home", "line", "size", "set_name", "parity", "prefix", "rare"]
+    names = ["doc", "home", "line", "size", "set_name", "parity", "wide", "prefix", "rare"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared_rarity.value
@@ -194,7 +200,10 @@ def line_sets(texts: DataFrame, rarity: np.ndarray, similarity: tuple[int, int])
                 if not len(line):
                     continue
                 size = np.diff(np.append(first, len(words)))
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), first)
+                bits, lane = np.uint64(1) << (words & np.uint64(63)), (words >> np.uint64(6)) & np.uint64(3)
+                parity = np.bitwise_xor.reduceat(bits, first)
+                wide = np.stack([np.bitwise_xor.reduceat(np.where(lane == k, bits, np.uint64(0)), first) for k in range(3)], axis=1)
+                wide = pa.array([w.tobytes() if n >= LONG else None for w, n in zip(wide, size.tolist())], pa.binary())
                 length = size + -(num * size // den) - (num * size % den > 0) + 1
                 place = np.arange(len(words)) - np.repeat(first, size)
                 inside = place < np.repeat(length, size)
@@ -210,51 +219,63 @@ def line_sets(texts: DataFrame, rarity: np.ndarray, similarity: tuple[int, int])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(docs[rows[piece]]), pa.array(homes[rows[piece]]), pa.array(line - before[piece] + lines[piece]),
                      pa.array(size.astype(np.int32)), pa.array(set_names.view(np.int64)), pa.array(parity.view(np.int64)),
-                     prefix, pa.array(rare)], names=names)
+                     wide, prefix, pa.array(rare)], names=names)
 
     return texts.select("doc", "home", "text").mapInArrow(
-        each, "doc bigint, home bigint, line bigint, size int, set_name bigint, parity bigint, prefix array<int>, rare int")
+        each, "doc bigint, home bigint, line bigint, size int, set_name bigint, parity bigint, wide binary, prefix array<int>, rare int")
 
 
-def _tile_pairs(posted: DataFrame, fields: list[str]) -> DataFrame:
-    """Pairs of tiles of the rows ``posted`` under the same word: ``word``, ``same``, and the ``fields`` of both as ``a`` and ``b``.
+def _cut_words(posted: DataFrame) -> DataFrame:
+    """Words of the rows ``posted`` that need more than one tile, and into how many ``parts`` their rows go.
 
-    ``posted`` has a ``size``, which is its number of words and bounds the memory of a
-    tile, and tells with ``common`` whether a word may need more than one tile.
+    A row's ``size`` is its number of words and bounds the memory of a tile.
     """
     parts = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("size") / TILE_WORDS))
-    cut = stored(posted.where("common").groupBy("word").agg(parts.alias("parts")).where("parts > 1"))
+    return stored(posted.groupBy("word").agg(parts.alias("parts")).where("parts > 1"))
+
+
+def _tile_pairs(posted: DataFrame, fields: list[str], cut: DataFrame) -> DataFrame:
+    """Pairs of tiles of the rows ``posted`` under the same word: ``word``, ``same``, and the ``fields`` of both as ``a`` and ``b``."""
     tiles = lambda rows, part: (rows.repartition("word", part).groupBy("word", part.alias("part"))
                                 .agg(F.collect_list(F.struct(*fields)).alias("a")))
-    whole = (tiles(posted.join(cut, "word", "left_anti"), F.pmod("word", F.lit(1))).where("size(a) > 1")
-             .select("word", F.lit(True).alias("same"), "a", F.col("a").alias("b")))
+    whole = lambda rows: (tiles(rows, F.pmod("word", F.lit(1))).where("size(a) > 1")
+                          .select("word", F.lit(True).alias("same"), "a", F.col("a").alias("b")))
     if cut.isEmpty():
-        return whole
+        return whole(posted)
     some = tiles(posted.join(cut, "word"), F.pmod(F.xxhash64("set_name"), "parts"))
     other = some.select("word", F.col("part").alias("other"), F.col("a").alias("b"))
-    return whole.unionByName(some.join(other, "word").where("part <= other").select(
+    return whole(posted.join(cut, "word", "left_anti")).unionByName(some.join(other, "word").where("part <= other").select(
         "word", (F.col("part") == F.col("other")).alias("same"), "a", "b"))
 
 
-def _index_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _index_pairs(batch: pa.RecordBatch, size: np.ndarray, place: np.ndarray, other_size: np.ndarray,
+                 similarity: tuple[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For pairs of rows in the tiles of a batch: the pair of tiles, and the places of both rows among all of ``a`` and of ``b``.
 
-    The first field of a row is its name.
+    Only pairs of similar ``size`` are made, and only if enough words follow the common
+    word, at ``place``, where the row of ``a`` is the shorter one.  The first field of
+    a row is its name.
     """
+    num, den = similarity
     same = batch.column(1).to_numpy(zero_copy_only=False)
-    (p, m), (q, n) = ((c.offsets.to_numpy()[:-1], np.diff(c.offsets.to_numpy()).astype(np.int64)) for c in batch.columns[2:])
+    tile, other_tile = (np.repeat(np.arange(len(c)), np.diff(c.offsets.to_numpy())) for c in batch.columns[2:])
     names, other_names = (c.flatten().flatten()[0].to_numpy() for c in batch.columns[2:])
-    p, q = p - batch.column(2).offsets[0].as_py(), q - batch.column(3).offsets[0].as_py()
-    ends, start = np.cumsum(m * n), 0
-    while start < len(m):
+    size, other_size = size.astype(np.int64), other_size.astype(np.int64)
+    width = int(other_size.max(initial=0)) + 2
+    order = np.argsort(other_tile * width + other_size)
+    keys = (other_tile * width + other_size)[order]
+    least = np.where(same[tile], size, -(-size * num // den))        # within a tile the shorter row comes first
+    most = np.where((size - place) * (num + den) >= 2 * num * size, size * den // num, size - 1)
+    first = np.searchsorted(keys, tile * width + np.minimum(least, width - 1))
+    n = np.maximum(np.searchsorted(keys, tile * width + np.minimum(most, width - 1), "right") - first, 0)
+    ends, start = np.cumsum(n), 0
+    while start < len(n):
         before = ends[start - 1] if start else 0
         end = max(int(np.searchsorted(ends, before + PAIRS, "right")), start + 1)
-        k = np.repeat(np.arange(start, end), (m * n)[start:end])
-        within = np.arange(len(k)) - (ends - m * n)[k] + before
-        i, j = within // n[k], within % n[k]
-        i, j = p[k] + i, q[k] + j
-        once = ~same[k] | (names[i] < other_names[j])       # the rows of a tile come in any order
-        yield k[once], i[once], j[once]
+        i = np.repeat(np.arange(start, end), n[start:end])
+        j = order[np.arange(len(i)) + before + (first - ends + n)[i]]
+        once = ~same[tile[i]] | (size[i] < other_size[j]) | (names[i] < other_names[j])
+        yield tile[i[once]], i[once], j[once]
         start = end
 
 
@@ -276,39 +297,69 @@ def _near(a: list[np.ndarray], b: list[np.ndarray], similarity: tuple[int, int])
             & (np.bitwise_count((parity ^ other_parity).view(np.uint64)) * np.int64(num + den) <= both * (den - num)))
 
 
-def _heads(columns: list[pa.Array]) -> list[np.ndarray]:
-    return [c.cast(pa.int64()).fill_null(NO_WORD).to_numpy() for c in columns]
+def _postings(sets: DataFrame, part: int, parts: int) -> DataFrame:
+    """A row for each word of a prefix, of the given part of all words.
+
+    ``spot`` holds the size of the set and the place of the word in it, ``heads`` and
+    ``more_heads`` the set's rarest shared words before this one, two in each number.
+    """
+    names = ["word", "set_name", "spot", "parity", "wide", "heads", "more_heads"]
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            set_names, size, parity = (batch.column(k).to_numpy() for k in range(3))
+            wide, prefix = batch.columns[3:]
+            n, words = np.diff(prefix.offsets.to_numpy()), prefix.flatten()
+            shared, words = words.is_valid().to_numpy(zero_copy_only=False), words.fill_null(0).to_numpy()
+            row, place = np.repeat(np.arange(len(n)), n), np.arange(len(words)) - np.repeat(np.cumsum(n) - n, n)
+            row, place, words = row[shared], place[shared], words[shared]
+            nth = np.arange(len(row)) - np.searchsorted(row, row)
+            heads = np.zeros((len(n), HEADS), np.int32)
+            heads[row[nth < HEADS], nth[nth < HEADS]] = words[nth < HEADS]
+            wanted = words % parts == part
+            row, place, words, nth = row[wanted], place[wanted], words[wanted], nth[wanted]
+            own = np.where(np.arange(HEADS) < nth[:, None], heads[row], 0).astype(np.int32).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words), pa.array(set_names[row]), pa.array((size[row].astype(np.int64) << 32) | place),
+                 pa.array(parity[row]), wide.take(pa.array(row)), pa.array(own[:, 0]), pa.array(own[:, 1])], names=names)
+
+    return sets.select("set_name", "size", "parity", "wide", "prefix").mapInArrow(
+        each, "word int, set_name bigint, spot bigint, parity bigint, wide binary, heads bigint, more_heads bigint")
+
 
+def _parity_differs(a: pa.Array, b: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many bits the parities of long sets differ; 0 if one of the two sets is short."""
+    numbers = lambda wide: np.frombuffer(b"".join(w or bytes(24) for w in wide.to_pylist()), np.uint64).reshape(-1, 3)
+    x, y = numbers(a.take(pa.array(i))), numbers(b.take(pa.array(j)))
+    return np.where(x.any(axis=1) & y.any(axis=1), np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64), 0)
 
-def meeting_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+
+def meeting_sets(sets: DataFrame, similarity: tuple[int, int], parts: int = 1) -> DataFrame:
     """``word`` and ``set_name`` of the ``sets`` that may be similar to another one and may share no rarer word with it.
 
     Near copies nearly always share one of their rarest words, so most sets are
     named under few words, whatever the length of their prefixes.
     """
-    heads = [f"head{k}" for k in range(HEADS)]
-    shared = F.filter("prefix", lambda word: word.isNotNull())
-    posted = (sets.withColumn("shared", F.slice(shared, 1, HEADS))
-              .select("set_name", "size", "parity", "rare", "shared", F.posexplode("prefix").alias("place", "word"))
-              .where("word IS NOT NULL").withColumn("common", F.col("place") >= F.col("rare"))
-              .withColumn("at", F.array_position("shared", F.col("word")))       # 0 behind all heads
-              .select("*", *[F.when((F.col("at") == 0) | (F.col("at") > k + 1), F.get("shared", F.lit(k))).alias(h)
-                             for k, h in enumerate(heads)]))
+    num, den = similarity
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [np.zeros((2, 0), np.int64)], 0
         for batch in batches:
             words = batch.column(0).to_numpy().astype(np.int64)
-            (names, *a), (other_names, *b) = (c.flatten().flatten() for c in batch.columns[2:])
+            (names, spot, parity, wide, *own), (other_names, other_spot, other_parity, other_wide, *other) = (
+                c.flatten().flatten() for c in batch.columns[2:])
             names, other_names = names.to_numpy(), other_names.to_numpy()
-            (a, own), (b, other) = (([f.to_numpy() for f in c[:3]], _heads(c[3:])) for c in (a, b))
-            for k, i, j in _index_pairs(batch):
+            a, b = ([s.to_numpy() >> 32, s.to_numpy() & 0xFFFFFFFF, p.to_numpy()] for s, p in ((spot, parity), (other_spot, other_parity)))
+            own, other = ([h for c in heads for h in c.to_numpy().view(np.int32).reshape(-1, 2).T] for heads in (own, other))
+            for k, i, j in _index_pairs(batch, a[0], a[1], b[0], similarity):
                 near = _near([c[i] for c in a], [c[j] for c in b], similarity)
                 k, i, j = k[near], i[near], j[near]
                 for x in own:                        # pairs that share a rarer word meet there
                     for y in other:
-                        new = (x[i] != y[j]) | (x[i] == NO_WORD)
+                        new = (x[i] != y[j]) | (x[i] == 0)
                         k, i, j = k[new], i[new], j[new]
+                near = _parity_differs(wide, other_wide, i, j) * (num + den) <= (a[0][i] + b[0][j]) * (den - num)
+                k, i, j = k[near], i[near], j[near]
                 found.append(_distinct(np.stack([np.append(words[k], words[k]), np.append(names[i], other_names[j])])))
                 held += found[-1].shape[1]
             if held > HELD_ROWS:
@@ -320,32 +371,53 @@ def meeting_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
         yield rows(_distinct(np.concatenate(found, axis=1)))
 
     rows = lambda found: pa.RecordBatch.from_arrays([pa.array(found[0].astype(np.int32)), pa.array(found[1])], names=["word", "set_name"])
-    return _tile_pairs(posted, ["set_name", "size", "place", "parity", *heads]).mapInArrow(each, "word int, set_name bigint").distinct()
+    fields = ["set_name", "spot", "parity", "wide", "heads", "more_heads"]
+    common = sets.select("size", "rare", F.posexplode("prefix").alias("place", "word")).where("word IS NOT NULL AND place >= rare")
+    cut = _cut_words(common)
+    return _union(stored(_tile_pairs(_postings(sets, part, parts), fields, cut)
+                         .mapInArrow(each, "word int, set_name bigint").distinct()) for part in range(parts))
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
 
 
 def words_of_sets(texts: DataFrame, wanted: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """``set_name`` and ``words``, from rare to common, of the ``wanted`` sets (``doc`` and ``home`` of a text that has it, ``set_name``)."""
+    """``set_name`` and ``words``, from rare to common, of the ``wanted`` sets (``doc``, ``home`` and ``line`` of a place that has it)."""
     shared_rarity = texts.sparkSession.sparkContext.broadcast(rarity)
 
+    def chosen(text: bytes, numbers: list[int]) -> bytes:
+        lines = text.split(b"\n")
+        return b"\n".join([lines[n] for n in numbers])
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, names in zip(_bytes(batch.column(0)), batch.column(1)):
-                names = np.sort(names.values.to_numpy().view(np.uint64))
-                for piece, *_ in _chunks([text]):
-                    _, first, found, words = word_sets(piece, shared_rarity.value)
-                    size = np.diff(np.append(first, len(words)))
-                    kept = np.isin(found, names)
-                    lists = pa.ListArray.from_arrays(
-                        pa.array(np.append(0, np.cumsum(size[kept])).astype(np.int32)),
-                        pa.array(words[np.repeat(kept, size)].view(np.int64)))
-                    yield pa.RecordBatch.from_arrays([pa.array(found[kept].view(np.int64)), lists], names=["set_name", "words"])
-
-    by_text = wanted.groupBy("doc", "home").agg(F.collect_set("set_name").alias("names"))
-    return (texts.join(by_text, ["doc", "home"]).select("text", "names")
+            for text, *_ in _chunks([chosen(*row) for row in zip(_bytes(batch.column(0)), batch.column(1).to_pylist())]):
+                _, first, found, words = word_sets(text, shared_rarity.value)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(words)).astype(np.int32)), pa.array(words.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), lists], names=["set_name", "words"])
+
+    by_text = wanted.groupBy("doc", "home").agg(F.collect_list("line").alias("lines"))
+    return (texts.join(by_text, ["doc", "home"]).select("text", "lines")
             .mapInArrow(each, "set_name bigint, words array<bigint>")
             .groupBy("set_name").agg(F.first("words").alias("words")))
 
 
+def _places(words: pa.ListArray, uppers: np.ndarray) -> np.ndarray:
+    """Where in each set of ``words`` the first word with a given upper half stands."""
+    sizes = np.diff(words.offsets.to_numpy())
+    first = np.cumsum(sizes) - sizes
+    at = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    found = (words.flatten().to_numpy().view(np.uint64) >> _HALF).astype(np.uint32).view(np.int32) == np.repeat(uppers, sizes)
+    return np.minimum.reduceat(np.where(found, at, len(at)), first)
+
+
+def _parity(words: pa.ListArray) -> np.ndarray:
+    sizes = np.diff(words.offsets.to_numpy())
+    bits = np.uint64(1) << (words.flatten().to_numpy().view(np.uint64) & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, np.cumsum(sizes) - sizes).view(np.int64)
+
+
 class _SharedWords:
     """The words that sets of ``a`` share with sets of ``b``."""
 
@@ -360,11 +432,6 @@ class _SharedWords:
         self.upper_numbers = of_upper[self.numbers]
         self.upper_held = self.held // self.n * self.n + of_upper[self.held % self.n]
 
-    def places(self, uppers: np.ndarray) -> np.ndarray:
-        """Where in each set of ``a`` the first word with a given upper half stands."""
-        at = np.arange(self.edges[-1]) - np.repeat(self.edges[:-1], self.sizes)
-        return np.minimum.reduceat(np.where(self.uppers[self.numbers] == np.repeat(uppers, self.sizes), at, len(at)), self.edges[:-1])
-
     def count(self, i: np.ndarray, j: np.ndarray, size: np.ndarray, upper: bool = False) -> np.ndarray:
         """For each pair (``i``, ``j``), how many of the ``size`` rarest words of ``a[i]``, or their upper halves, are in ``b[j]``."""
         numbers, held = (self.upper_numbers, self.upper_held) if upper else (self.numbers, self.held)
@@ -385,10 +452,12 @@ class _SharedWords:
 def similar_sets(texts: DataFrame, sets: DataFrame, rarity: np.ndarray, similarity: tuple[int, int]) -> DataFrame:
     """``set_name``, its number of similar other ``sets`` (``links``) and their earliest place (``other``), if it has any."""
     num, den = similarity
-    met = stored(meeting_sets(sets, similarity))
-    first = sets.join(met.select("set_name").distinct(), "set_name").select("set_name", "size", "first.*")
-    words = words_of_sets(texts, first, rarity)
-    posted = met.join(stored(first.join(words, "set_name")), "set_name").withColumn("common", F.lit(True))
+    parts = min(1 + sets.count() // PART_SETS, PARTS)
+    met = meeting_sets(sets, similarity, parts)
+    first = stored(sets.join(met.select("set_name").distinct(), "set_name").select("set_name", "size", "first.*"))
+    of_part = lambda rows, column, part: rows.where(F.pmod(F.col(column), F.lit(parts)) == part)
+    words = _union(stored(words_of_sets(of_part(texts, "home", part), of_part(first, "home", part), rarity)) for part in range(parts))
+    cut = _cut_words(met.join(first, "set_name"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((5, 0), np.int64)
@@ -400,10 +469,12 @@ def similar_sets(texts: DataFrame, sets: DataFrame, rarity: np.ndarray, similari
                 a, b = np.stack([c.to_numpy() for c in a]), np.stack([c.to_numpy() for c in b])
                 shared, other_size = _SharedWords(words, other_words), np.diff(other_words.offsets.to_numpy())
                 size = shared.sizes
-                place = shared.places(np.repeat(word, np.diff(batch.column(2).offsets.to_numpy())))
-                for k, i, j in _index_pairs(batch):
-                    near = np.minimum(size[i], other_size[j]) * den >= np.maximum(size[i], other_size[j]) * num
-                    k, i, j = k[near], i[near], j[near]
+                place, other_place = (_places(w, np.repeat(word, np.diff(c.offsets.to_numpy())))
+                                      for w, c in zip((words, other_words), batch.columns[2:]))
+                own, other = [size, place, _parity(words)], [other_size, other_place, _parity(other_words)]
+                for _, i, j in _index_pairs(batch, size, place, other_size, similarity):
+                    near = _near([c[i] for c in own], [c[j] for c in other], similarity)
+                    i, j = i[near], j[near]
                     first = place[i] == 0
                     later = np.nonzero(~first)[0]       # pairs that share a rarer word meet there
                     first[later] = shared.count(i[later], j[later], place[i[later]], upper=True) == 0
@@ -420,8 +491,9 @@ def similar_sets(texts: DataFrame, sets: DataFrame, rarity: np.ndarray, similari
 
     names = ["set_name", "links", "doc", "home", "line"]
     rows = lambda held: pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=names)
-    return (_tile_pairs(posted, ["set_name", "doc", "home", "line", "words"])
-            .mapInArrow(each, ", ".join(f"{n} bigint" for n in names))
+    posted = lambda part: of_part(met, "word", part).join(first, "set_name").join(words, "set_name")
+    return (_union(stored(_tile_pairs(posted(part), ["set_name", "doc", "home", "line", "words"], cut)
+                          .mapInArrow(each, ", ".join(f"{n} bigint" for n in names))) for part in range(parts))
             .groupBy("set_name").agg(F.sum("links").alias("links"), F.min(F.struct("doc", "home", "line")).alias("other")))
 
 
@@ -449,7 +521,8 @@ def _found_lines(docs: DataFrame, id_col: str, text_col: str, similarity: tuple[
     lines = stored(line_sets(texts, rarity, similarity))
     place = F.struct("doc", "home", "line")
     sets = stored(lines.groupBy("set_name", "size", "parity").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("prefix").alias("prefix"), F.first("rare").alias("rare")))
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("wide").alias("wide"),
+        F.first("prefix").alias("prefix"), F.first("rare").alias("rare")))
     places = sets.select("set_name", "n", "first")
     linked = similar_sets(texts, sets, rarity, similarity)
     settled = (places.join(linked, "set_name", "left").where("n > 1 OR links > 0")

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from cardscope.llm import lines
 from cardscope.llm.words import words_of
 
@@ -43,6 +47,25 @@ def test_lines_match_all_pairs(spark):
     assert sum(len(r) for _, r in expected.values()) > 50
 
 
+def test_parts_and_small_tiles_find_the_same_lines(spark, monkeypatch):
+    line_sets = lines.line_sets
+    monkeypatch.setattr(lines, "line_sets", lambda *a: line_sets(*a).withColumn("rare", F.lit(0)))   # any word may need more tiles
+    monkeypatch.setattr(lines, "TILE_SETS", 6)
+    monkeypatch.setattr(lines, "PART_SETS", 100)
+    rng = random.Random(5)
+    rows = _rows() + [(200 + i, " ".join(f"w{k}" for k in range(90) if k != i and rng.random() > 0.05)) for i in range(20)]
+    found = {r.doc: (r.n_links, r.removed) for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: found.get(i, (0, [])) for i, _ in rows} == _plain(rows)
+
+
+def test_only_sets_of_similar_size_are_paired():
+    sizes = np.array([10, 20, 40, 11, 80, 160])
+    tile = pa.array([[{"set_name": k} for k in range(len(sizes))]], pa.list_(pa.struct([("set_name", pa.int64())])))
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([True]), tile, tile], names=["word", "same", "a", "b"])
+    pairs = [(i, j) for _, a, b in lines._index_pairs(batch, sizes, np.zeros(6, int), sizes, (4, 5)) for i, j in zip(a.tolist(), b.tolist())]
+    assert pairs == [(0, 3)]
+
+
 def test_text_without_repeated_lines(spark):
     rows = [(2, "same line here\nown words", "a"), (1, "Same line, here!", "b"), (3, None, "c"), (None, "own words\nx", "d"),
             (4, "plain", "e")]
