@@ -3,10 +3,11 @@
 Only the histogram of piece lengths reaches the driver, which has at most one
 entry for each length up to the sequence length.  A configuration is a set of
 lengths that fits a sequence.  The linear program that covers the histogram
-with as few configurations as possible is solved by multiplicative weights:
-scarcely covered lengths weigh more, and a knapsack program finds the heaviest
-configuration for the current weights.  The solution is rounded down, and what
-is left goes to the tightest sequence that still holds it.  The resulting plan
+with as few configurations as possible is solved in whole numbers by
+multiplicative weights: scarcely covered lengths weigh more, and a knapsack
+program finds the heaviest configurations for the current weights, until every
+piece is covered.  Where the last configurations waste room, their pieces go to
+the tightest sequence that still holds them instead.  The resulting plan
 says which ranks of each length go to which sequences, and every piece looks up
 its own place in parallel.
 
@@ -36,7 +37,10 @@ from cardscope.llm.corpus import materialise, read_table
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 TOKENIZER = "word_bpe_49k.json"
-PRICING_ROUNDS = 100     # configurations priced before rounding
+LONG_PIECES = 1.2        # above 1, one long piece is dearer than short ones of the same size, which fit anywhere later
+SCARCITY = 0.1           # how much dearer a length is while none of its pieces is covered
+NEARLY_HEAVIEST = 0.9    # configurations of at least this share of the greatest weight are used
+KEPT_PARTS = 8           # the plan keeps so many eighths of the program as serve it best
 RANK_SALTS = 32          # a length that many documents share is numbered in so many parts
 CACHED_WORDS = 600_000   # bounds the memory of a worker's word cache
 
@@ -127,66 +131,67 @@ def tokenised_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .mapInArrow(each, schema + ", ids binary" * keep_ids))
 
 
-def heaviest_configuration(lengths: np.ndarray, weights: np.ndarray, capacity: int) -> dict[int, int]:
-    """The knapsack program: indexes of lengths, with repeats, that fit and weigh most together."""
+def heaviest_configurations(lengths: np.ndarray, weights: np.ndarray, left: np.ndarray,
+                            capacity: int) -> list[tuple[float, dict[int, int]]]:
+    """The knapsack program: for each length as the longest piece, the heaviest configuration and its weight.
+
+    Configurations map length indexes to multiplicities, which never exceed ``left``.  Longest first.
+    """
+    items: list[tuple[int, int]] = []        # length index and number of pieces taken together
+    longest: list[tuple[int, int]] = []      # length index and the items that may lie beside its piece
+    for k in np.flatnonzero(left).tolist():
+        more, together = min(int(left[k]), capacity // int(lengths[k])) - 1, 1
+        while more > 0:
+            items.append((k, min(together, more)))
+            more, together = more - together, 2 * together
+        longest.append((k, len(items)))
+        items.append((k, 1))
     best = np.zeros(capacity + 1)
-    taken = np.full(capacity + 1, -1)
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
-    for c in range(1, capacity + 1):
-        best[c], taken[c] = best[c - 1], -1
-        if n := fitting[c]:
-            totals = best[c - lengths[:n]] + weights[:n]
-            k = totals.argmax()
-            if totals[k] > best[c]:
-                best[c], taken[c] = totals[k], k
-    chosen: dict[int, int] = {}
-    c = capacity
-    while c > 0:
-        if (k := taken[c]) < 0:
-            c -= 1
-        else:
-            chosen[int(k)] = chosen.get(int(k), 0) + 1
-            c -= lengths[k]
-    return chosen
-
-
-def cover_histogram(lengths: np.ndarray, counts: np.ndarray, capacity: int,
-                    rounds: int = PRICING_ROUNDS) -> list[tuple[dict[int, int], int]]:
-    """Configurations (length index to multiplicity) and how often each is used, never beyond ``counts``."""
-    covered = np.zeros(len(lengths))
-    # First prices: the room a piece takes, and a surcharge where two never share a sequence.
-    prices = lengths / capacity + (2 * lengths > capacity)
-    uses: list[tuple[dict[int, int], float]] = []
-    for _ in range(rounds):
-        weights = np.where(covered < 1, np.exp(-covered) * prices, 0)
-        chosen = heaviest_configuration(lengths, weights, capacity)
-        if not chosen:
-            break
-        k, m = np.array(list(chosen)), np.array(list(chosen.values()))
-        step = ((1 - covered[k]) * counts[k] / m).min() / 2
-        if step * m.max() < 1:
-            step = ((1 - covered[k]) * counts[k] / m).min()
-        covered[k] += step * m / counts[k]
-        covered[k[covered[k] > 1 - 1e-9]] = 1
-        uses.append((chosen, step))
-    left, rounded = counts.copy(), []
-    for chosen, use in uses:
-        n = min([int(use + 1e-9), *(int(left[k] // m) for k, m in chosen.items())])
-        if n:
-            rounded.append((chosen, n))
-            for k, m in chosen.items():
-                left[k] -= n * m
-    return rounded
+    # The last item taken for each capacity, from the first items only; row 0 is for none.
+    last = np.full((len(items) + 1, capacity + 1), -1, np.min_scalar_type(-len(items) - 1))
+    for i, (k, n) in enumerate(items):
+        size, taken = n * int(lengths[k]), last[i + 1]
+        taken[:] = last[i]
+        totals = best[:capacity + 1 - size] + n * weights[k]
+        np.putmask(taken[size:], totals > best[size:], i)
+        np.maximum(best[size:], totals, out=best[size:])
+    found = []
+    for k, i in reversed(longest):
+        chosen, room = {k: 1}, capacity - int(lengths[k])
+        while (i := int(last[i, room])) >= 0:
+            other, n = items[i]
+            chosen[other] = chosen.get(other, 0) + n
+            room -= n * int(lengths[other])
+        found.append((sum(m * weights[j] for j, m in chosen.items()), chosen))
+    return found
+
+
+def cover_histogram(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Configurations (length index to multiplicity) and how often each is used; together they cover ``counts``."""
+    left, uses = counts.copy(), []
+    # First prices: the room a piece takes, more for long ones, and a surcharge where two never share a sequence.
+    prices = (lengths / capacity) ** LONG_PIECES + (2 * lengths > capacity)
+    while left.any():
+        found = heaviest_configurations(lengths, prices * np.exp(SCARCITY * left / counts), left, capacity)
+        enough = NEARLY_HEAVIEST * max(weight for weight, _ in found)
+        for weight, chosen in found:
+            if weight >= enough and (n := min(int(left[k]) // m for k, m in chosen.items())):
+                uses.append((chosen, n))
+                for k, m in chosen.items():
+                    left[k] -= n * m
+    return uses
 
 
 def packing_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> pd.DataFrame:
-    """The plan with the fewest sequences, from the rounded program and from best fit alone.
+    """The plan with the fewest sequences that keeps most of the program.
 
-    Best fit alone wins where counts are so low that rounding leaves little of the program.
+    The last configurations are made of what the others left over.  Where they need more
+    sequences than best fit does, their pieces go by best fit.
     """
-    starts = (cover_histogram(lengths, counts, capacity), [])
-    return min((best_fit(lengths, counts, capacity, start) for start in starts),
-               key=lambda plan: (plan["sequence"] + (plan["beyond"] - plan["first"]) // plan["repeats"]).max())
+    uses = cover_histogram(lengths, counts, capacity)
+    plans = (best_fit(lengths, counts, capacity, uses[:len(uses) * kept // KEPT_PARTS])
+             for kept in range(KEPT_PARTS, -1, -1))
+    return min(plans, key=lambda plan: (plan["sequence"] + (plan["beyond"] - plan["first"]) // plan["repeats"]).max())
 
 
 def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int,

@@ -57,6 +57,18 @@ def test_packing_plan_near_the_bound():
         assert used <= 1.02 * bound + 2
 
 
+def test_program_covers_every_piece():
+    rng = np.random.default_rng(5)
+    for pieces in (rng.lognormal(6, 1, 3000), rng.normal(1500, 300, 3000), np.full(9, 7.0)):
+        lengths, counts = np.unique(np.clip(pieces, 1, 4096).astype(int), return_counts=True)
+        covered = np.zeros_like(counts)
+        for chosen, uses in packing.cover_histogram(lengths, counts, 4096):
+            assert sum(m * lengths[k] for k, m in chosen.items()) <= 4096
+            for k, m in chosen.items():
+                covered[k] += m * uses
+        assert (covered == counts).all()
+
+
 def test_packing_of_nothing(spark):
     assert packing.packed_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
