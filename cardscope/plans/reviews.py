@@ -55,12 +55,13 @@ def report_reconciliation(payments: DataFrame, records: DataFrame) -> DataFrame:
         F.coalesce("volume_usd", F.lit(0)).cast("decimal(20,2)").alias("volume_usd"))
 
 
-def daily_rates(staged: DataFrame) -> DataFrame:
-    """Median exchange rate per date and currency over the rates that all payments of the date carry."""
-    # Many payments carry the same rates, so equal ones are counted before they are taken apart.
-    snapshots = (staged.where("txn_date IS NOT NULL AND fx_rates IS NOT NULL")
-                 .groupBy("txn_date", F.map_entries("fx_rates").alias("rates")).agg(F.count(F.lit(1)).alias("payments")))
-    quoted = snapshots.select("txn_date", "payments", F.inline("rates").alias("currency", "text"))
+def daily_rates(snapshots: DataFrame) -> DataFrame:
+    """Median exchange rate per date and currency over the rates that all payments of the date carry.
+
+    ``snapshots`` are the rates as :func:`cardscope.plans.staging.rate_snapshots` counts them.
+    """
+    quoted = (snapshots.where("txn_date IS NOT NULL")
+              .select("txn_date", "payments", F.explode("fx_rates").alias("currency", "text")))
     rate = F.when(F.col("text").rlike(rf"^\s*{JSON_NUMBER}\s*$"), F.col("text").try_cast("double"))
     rates = quoted.select("txn_date", "currency", "payments", rate.alias("rate")).where("rate > 0 AND rate < double('Infinity')")
     counted = computed_once(rates.groupBy("txn_date", "currency", "rate").agg(F.sum("payments").alias("payments")))

@@ -11,7 +11,7 @@ import pytest
 
 from cardscope import jobs
 from cardscope.operators.profiling import describe_timestamp
-from cardscope.plans import reviews
+from cardscope.plans import reviews, staging
 
 
 def _sum(values):
@@ -165,3 +165,17 @@ def test_event_times_are_summarised(spark, tables):
 def test_event_times_of_an_empty_report(spark):
     (r,) = describe_timestamp(spark.createDataFrame([], "date_time timestamp_ntz"), "date_time").collect()
     assert tuple(r) == ("date_time", 0, None, None, None, None, None, None)
+
+
+def test_equal_rates_are_counted_before_they_are_parsed(spark):
+    day, other = dt.datetime(2024, 5, 1, 9), dt.datetime(2024, 5, 2)
+    low, high = '{"EUR":0.5,"CAD":1.5}', '{"EUR": "2.5"}'
+    rows = [("a", day, low), ("b", day, low), ("b", day, low), ("c", day, high), (None, day, high), ("d", None, low),
+            ("e", day, None), ("f", day, "no rates"), ("g", other, high)]
+    raw = spark.createDataFrame(rows, "external_ref string, date_time timestamp_ntz, rates string")
+    snapshots = staging.rate_snapshots(raw)
+    assert sorted((str(r.txn_date), str(r.fx_rates), r.payments) for r in snapshots.collect()) == sorted([
+        ("2024-05-01", "{'EUR': '0.5', 'CAD': '1.5'}", 3), ("2024-05-01", "{'EUR': '2.5'}", 1), ("2024-05-01", "None", 1),
+        ("None", "{'EUR': '0.5', 'CAD': '1.5'}", 1), ("2024-05-02", "{'EUR': '2.5'}", 1)])
+    assert sorted((str(r.txn_date), r.currency, r.daily_rate) for r in reviews.daily_rates(snapshots).collect()) == [
+        ("2024-05-01", "CAD", 1.5), ("2024-05-01", "EUR", 0.5), ("2024-05-02", "EUR", 2.5)]
